@@ -48,7 +48,3 @@ def parse_integer(text: Column) -> Column:
 def parse_amount(text: Column) -> Column:
     """A signed amount of money that needs no rounding."""
     return _matching(text, r"-?[0-9]{1,14}(?:\.[0-9]{1,4})?").cast(MONEY)
-
-
-# The parser for each numeric type that a delivered file can hold.
-NUMBER_PARSERS = {"bigint": parse_integer, MONEY: parse_amount}

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runrate.functions import text
-from runrate.functions.parsing import NUMBER_PARSERS
+from runrate.functions.money import MONEY
+from runrate.functions.parsing import parse_amount, parse_integer
 from runrate.rules import NULL_TEXT
 from runrate.sources.schemas import EXTRACTS
 
@@ -26,6 +27,7 @@ UNIQUE_KEYS = {"customers": "client_id", "products": "product_id", "subscription
 
 # A field is wholly quoted with inner quotes doubled, or has no quotes at all.
 _FIELD = '(?:"(?:[^"]++|"")*+"|[^";]*+)'
+_NUMBER_PARSERS = {"bigint": parse_integer, MONEY: parse_amount}
 
 
 def _kind() -> Column:
@@ -101,11 +103,11 @@ def _first_bad_number(columns: dict[str, str]) -> Column:
     values = F.col("values")
     faults = (
         F.when(
-            values[index].isNotNull() & NUMBER_PARSERS[data_type](values[index]).isNull(),
+            values[index].isNotNull() & _NUMBER_PARSERS[data_type](values[index]).isNull(),
             f"bad number in {name}",
         )
         for index, (name, data_type) in enumerate(columns.items())
-        if data_type in NUMBER_PARSERS
+        if data_type in _NUMBER_PARSERS
     )
     return F.coalesce(*faults, F.lit(None))
 

@@ -5,39 +5,40 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runrate.operators import marts
+from runrate.operators import cleaning, marts
 from runrate.operators.frames import matching, without
-from runrate.plans.order_lines import LINES, land
+from runrate.plans.order_lines import land
 from runrate.sources.scratch import staged
 from runrate.sources.warehouse import Draft, Warehouse, months_in
 
-MONTHLY = "fct_mrr_monthly"
+MONTHLY = "mrr_monthly"
 
+# The valid lines behind the monthly table, each with the run in which it first arrived.
+REVENUE_LINES = "revenue_lines"
 
-def _monthly(lines: DataFrame, products: DataFrame) -> DataFrame:
-    facts = marts.fct_orders(lines, products, "first_run")
+
+def _monthly(lines: DataFrame, raw_products: DataFrame) -> DataFrame:
+    facts = marts.fct_orders(lines, cleaning.clean_products(raw_products), "first_run")
     return marts.mrr_monthly(facts, F.max("first_run").alias("last_run"))
 
 
-def take_in(draft: Draft, raw_rows: DataFrame, products: DataFrame, run: int) -> None:
-    """Land a batch of raw order rows and update the monthly table where it brought revenue.
+def take_in(draft: Draft, raw_rows: DataFrame, raw_products: DataFrame, run: int) -> None:
+    """Store the new valid lines of a batch of raw order rows, and update the monthly table.
 
-    Distinct counts do not add up, so the cells of each client and month with a new valid line are
-    worked out again from all their stored lines. ``last_run`` is the run of the newest of them.
+    Distinct counts do not add up, so the cells of each client and month with a new line are worked
+    out again from all their stored lines. ``last_run`` is the run of the newest of them.
     """
-    landed = land(draft, raw_rows, run)
+    valid = cleaning.clean_orders(raw_rows).where("is_revenue_valid")
+    landed = land(draft, REVENUE_LINES, raw_rows, valid.withColumn("first_run", F.lit(run)))
     if MONTHLY not in draft:
-        draft.replace(MONTHLY, _monthly(draft.read(LINES, private=True), products))
-        return
-    if landed is None:
-        return
-
-    touched = landed.where("is_revenue_valid").select("client_id", "order_month").distinct()
-    if months := months_in(touched, "order_month"):
-        lines = matching(draft.read(LINES, months, private=True), touched, touched.columns)
+        draft.replace(MONTHLY, _monthly(draft.read(REVENUE_LINES), raw_products))
+    elif landed is not None:
+        months = months_in(landed, "order_month")
+        touched = landed.select("client_id", "order_month").distinct()
+        lines = matching(draft.read(REVENUE_LINES, months), touched, touched.columns)
         cells = touched.withColumnRenamed("order_month", "month_date")
         unchanged = without(draft.read(MONTHLY, months), cells, cells.columns)
-        draft.replace_months(MONTHLY, unchanged.unionByName(_monthly(lines, products)), months)
+        draft.replace_months(MONTHLY, unchanged.unionByName(_monthly(lines, raw_products)), months)
 
 
 def _just_after_latest(raw_orders: DataFrame) -> datetime:
@@ -46,7 +47,10 @@ def _just_after_latest(raw_orders: DataFrame) -> datetime:
 
 
 def ingest(
-    warehouse: Warehouse, raw_orders: DataFrame, products: DataFrame, until: datetime | None = None
+    warehouse: Warehouse,
+    raw_orders: DataFrame,
+    raw_products: DataFrame,
+    until: datetime | None = None,
 ) -> None:
     """Take in the rows loaded since the last run and before ``until``, or all that there are.
 
@@ -59,11 +63,11 @@ def ingest(
         arrived = raw_orders.where(F.col("loaded_at") < until)
         if last is None:
             run = 0
-            take_in(draft, arrived, products, run)
+            take_in(draft, arrived, raw_products, run)
         elif (since := datetime.fromisoformat(last["loaded_before"])) < until:
             run = last["run"] + 1
             with staged(warehouse.spark, arrived.where(F.col("loaded_at") >= since)) as batch:
-                take_in(draft, batch, products, run)
+                take_in(draft, batch, raw_products, run)
         else:
             return
         draft.progress["intake"] = {"run": run, "loaded_before": until.isoformat()}

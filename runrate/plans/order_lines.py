@@ -1,4 +1,4 @@
-"""The stored table of clean order lines, which arriving rows and corrections are merged into."""
+"""Stored tables of clean order lines, which arriving rows and corrections are merged into."""
 
 from dataclasses import dataclass
 from datetime import date
@@ -13,12 +13,12 @@ from runrate.operators import changes, cleaning
 from runrate.operators.conversion import rejected_rows
 from runrate.operators.frames import matching, without
 from runrate.plans.branches import side_by_side
-from runrate.plans.feeds import ORDER_FEED, log_of, record_changes, start_over
-from runrate.plans.quarantine import quarantine, quarantine_of
+from runrate.plans.feeds import ORDER_FEED, log_of, record_changes
+from runrate.plans.quarantine import quarantine_of
 from runrate.sources.schemas import ORDER_LINE
 from runrate.sources.warehouse import Draft, Warehouse, months_in
 
-LINES = "clean_orders"
+CLEAN_ORDERS = "clean_orders"
 
 
 @dataclass(frozen=True)
@@ -35,8 +35,31 @@ def _order_months(raw_rows: DataFrame) -> set[date | None]:
     return months_in(raw_rows.select(month.alias("month")), "month")
 
 
-def _as_stored(lines: DataFrame, run: int = 0) -> DataFrame:
-    return lines.withColumns({"order_month": month_start("orderdate"), "first_run": F.lit(run)})
+def land(draft: Draft, table: str, raw_rows: DataFrame, lines: DataFrame) -> DataFrame | None:
+    """Append those ``lines`` of a batch of ``raw_rows`` that a table lacks, and give them, if any.
+
+    The table is the only memory, so a copy is recognised however late it comes. Only the batch's
+    own months are searched, and only stored lines with one of its order codes are compared. The
+    batch's unreadable rows are added to the table's quarantine.
+    """
+
+    def append_new_lines() -> DataFrame | None:
+        new = lines.withColumn("order_month", month_start("orderdate"))
+        if table in draft:
+            stored = draft.read(table, _order_months(raw_rows))
+            similar = matching(stored, raw_rows.select("ordercode").distinct(), ["ordercode"])
+            new = without(new, similar, ORDER_LINE)
+        return draft.append(table, new)
+
+    rejected = rejected_rows(raw_rows, "raw_orders")
+    append_rejected = partial(draft.append, quarantine_of(table), rejected)
+    landed, _ = side_by_side(draft.spark, [append_new_lines, append_rejected])
+    return landed
+
+
+def land_orders(draft: Draft, raw_rows: DataFrame) -> None:
+    """Add the lines of raw order rows to the stored clean orders, each at most once."""
+    land(draft, CLEAN_ORDERS, raw_rows, cleaning.clean_orders(raw_rows))
 
 
 def record_order_changes(draft: Draft, table: str, delivered: DataFrame) -> PendingChanges | None:
@@ -49,43 +72,11 @@ def record_order_changes(draft: Draft, table: str, delivered: DataFrame) -> Pend
     return PendingChanges(months, new.select("client_id").distinct(), logged)
 
 
-def store_lines(warehouse: Warehouse, raw_orders: DataFrame) -> None:
-    """Replace the stored lines, and their quarantine, with those of an extract."""
-    lines = _as_stored(cleaning.clean_orders(raw_orders))
-    with warehouse.publish() as draft:
-        side_by_side(
-            warehouse.spark,
-            [
-                partial(start_over, draft, LINES, lines),
-                partial(quarantine, draft, "raw_orders", raw_orders),
-            ],
-        )
-
-
 def merge_changes(warehouse: Warehouse, order_changes: DataFrame) -> None:
-    """Merge added and withdrawn lines into the stored ones, rewriting only the months they name."""
+    """Merge added and withdrawn lines into the clean orders, rewriting only the months named."""
     with warehouse.publish() as draft:
-        if pending := record_order_changes(draft, LINES, order_changes):
-            merged = changes.merge_order_changes(draft.read(LINES, pending.months), pending.changes)
-            draft.replace_months(LINES, _as_stored(merged), pending.months)
-
-
-def land(draft: Draft, raw_rows: DataFrame, run: int) -> DataFrame | None:
-    """Append the lines of a batch that are not stored yet, and give them, if there are any.
-
-    The stored table is the only memory, so a copy is recognised however late it comes. Only the
-    batch's own months are searched, and only lines with one of its order codes are shuffled.
-    """
-
-    def append_new_lines() -> DataFrame | None:
-        lines = cleaning.clean_orders(raw_rows)
-        if LINES in draft:
-            stored = draft.read(LINES, _order_months(raw_rows))
-            known = matching(stored, raw_rows.select("ordercode").distinct(), ["ordercode"])
-            lines = without(lines, known, ORDER_LINE)
-        return draft.append(LINES, _as_stored(lines, run))
-
-    rejected = rejected_rows(raw_rows, "raw_orders")
-    append_rejected = partial(draft.append, quarantine_of("raw_orders"), rejected)
-    landed, _ = side_by_side(draft.spark, [append_new_lines, append_rejected])
-    return landed
+        if pending := record_order_changes(draft, CLEAN_ORDERS, order_changes):
+            stored = draft.read(CLEAN_ORDERS, pending.months)
+            merged = changes.merge_order_changes(stored, pending.changes)
+            merged = merged.withColumn("order_month", month_start("orderdate"))
+            draft.replace_months(CLEAN_ORDERS, merged, pending.months)

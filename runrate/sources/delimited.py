@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from runrate.functions.parsing import NUMBER_PARSERS
+from runrate.functions.money import MONEY
+from runrate.functions.parsing import parse_amount
 from runrate.rules import NULL_TEXT
 from runrate.sources.schemas import EXTRACTS, require_columns
 from runrate.sources.scratch import materialize
@@ -28,10 +29,12 @@ def repair_headers(rows: DataFrame) -> DataFrame:
 
 def _typed(name: str, data_type: str) -> Column:
     field = F.nullif(name, F.lit(""))
-    if data_type not in NUMBER_PARSERS:
+    if data_type == "string":
         return field.alias(name)
+    # A cast would round an amount with too many places instead of refusing it.
+    number = parse_amount(field) if data_type == MONEY else field.try_cast(data_type)
     failure = F.raise_error(F.format_string(f"{name} is not a number: %s", field))
-    return F.coalesce(NUMBER_PARSERS[data_type](field), F.when(field.isNotNull(), failure)).alias(name)
+    return F.coalesce(number, F.when(field.isNotNull(), failure)).alias(name)
 
 
 def read_extract(spark: SparkSession, path: str, kind: str, multiline: bool = True) -> DataFrame:

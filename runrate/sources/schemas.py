@@ -80,7 +80,7 @@ HIERARCHY = (
 
 
 class SchemaError(ValueError):
-    """An input lacks a declared column or holds it in another type."""
+    """A table is not there, lacks a declared column or holds one in another type."""
 
 
 def ddl(columns: Columns) -> str:

@@ -1,8 +1,11 @@
 """A source folder, which holds each input table as ``<table>.parquet``: a file or a folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from runrate.sources.schemas import RAW_TABLES, TABLES, ddl, require_columns
+from runrate.sources.folder import Folder
+from runrate.sources.schemas import FEEDS, RAW_TABLES, TABLES, SchemaError, ddl, require_columns
 
 
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
@@ -10,11 +13,32 @@ def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[table])).parquet(f"{source}/{table}.parquet")
 
 
+def _check_table(spark: SparkSession, source: str, table: str) -> None:
+    stored = spark.read.parquet(f"{source}/{table}.parquet")
+    require_columns(table, dict(stored.dtypes), TABLES[table])
+
+
+def _present(spark: SparkSession, source: str, tables: Sequence[str]) -> list[str]:
+    entries = Folder(spark, source).names()
+    return [table for table in tables if f"{table}.parquet" in entries]
+
+
 def check_raw_tables(spark: SparkSession, source: str) -> None:
-    """Raise ``SchemaError`` unless each of the four extracts has its declared columns and types."""
+    """Raise ``SchemaError`` unless all four extracts are there, with their declared columns."""
+    if absent := set(RAW_TABLES).difference(_present(spark, source, RAW_TABLES)):
+        raise SchemaError(f"{source} lacks {', '.join(sorted(absent))}")
     for table in RAW_TABLES:
-        stored = spark.read.parquet(f"{source}/{table}.parquet")
-        require_columns(table, dict(stored.dtypes), TABLES[table])
+        _check_table(spark, source, table)
+
+
+def read_feeds(spark: SparkSession, source: str) -> dict[str, DataFrame]:
+    """The change feeds that a folder holds, checked against their declared columns."""
+    feeds = _present(spark, source, FEEDS)
+    if not feeds:
+        raise SchemaError(f"{source} holds none of {', '.join(FEEDS)}")
+    for feed in feeds:
+        _check_table(spark, source, feed)
+    return {feed: read_table(spark, source, feed) for feed in feeds}
 
 
 def stream_table(

@@ -12,6 +12,7 @@ Nothing is ever changed or removed. There may be any number of readers, and one
 """
 
 import json
+from collections import Counter
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from runrate.sources.folder import Folder
+from runrate.sources.schemas import SchemaError
 
 Months = Collection[date | None]
 
@@ -44,13 +46,15 @@ class Layout:
 
 
 LAYOUTS = {
-    "clean_orders": Layout("order_month", ("client_id",), private=("order_month", "first_run")),
     # With its two private columns the order fact identifies each line. Changes can then be merged
     # into it without a second stored copy of the largest table.
     "fct_orders": Layout(
         "order_month", ("client_id", "product_cat_desc"), private=("renewcode", "currency")
     ),
     "fct_mrr_monthly": Layout("month_date", ("client_id", "product_cat_desc")),
+    "mrr_monthly": Layout("month_date", ("client_id", "product_cat_desc")),
+    "clean_orders": Layout("order_month", ("client_id",), private=("order_month",)),
+    "revenue_lines": Layout("order_month", ("client_id",)),
 }
 
 
@@ -88,7 +92,7 @@ class Snapshot:
     def folders(self, table: str, months: Months | None = None) -> list[str]:
         """The folders that hold a table or some months of it, relative to the table's own."""
         if table not in self:
-            raise KeyError(f"{self._root} has no table {table}")
+            raise SchemaError(f"{self._root} has no table {table}")
         folders = self._tables[table]["folders"]
         return [folder for folder in folders if months is None or _month_of(folder) in months]
 
@@ -132,6 +136,16 @@ class Draft(Snapshot):
         entry["folders"] += written
         return stored
 
+    def compact(self, table: str) -> None:
+        """Rewrite in one piece each month, or each small table, that is spread over several loads."""
+        folders = self.folders(table)
+        if table in LAYOUTS:
+            pieces = Counter(map(_month_of, folders))
+            if months := {month for month, count in pieces.items() if count > 1}:
+                self.replace_months(table, self.read(table, months, private=True), months)
+        elif len(folders) > 1:
+            self.replace(table, self.read(table).hint("rebalance"))
+
     def forget(self, *tables: str) -> None:
         """Leave tables out of the release, if they are in it."""
         for table in tables:
