@@ -1,7 +1,8 @@
 """Strict parsers for values that arrive as text. Each gives null for what it cannot read.
 
 Spark's casts are lenient: ``2024`` is a date to them and ``1e3`` a number. Every parser therefore
-matches the spelling first and only then casts.
+checks the spelling as well. Parsing takes a large part of most jobs, so the usual spelling is
+recognised by a few comparisons, and only padded or damaged values meet a regular expression.
 """
 
 from pyspark.sql import Column
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from runrate.functions.money import MONEY
 from runrate.functions.text import BLANK
 
+_DURATION = "decimal(6,2)"
+
 
 def _matching(text: Column, pattern: str) -> Column:
     return F.when(text.rlike(rf"\A(?:{pattern})\z"), text)
@@ -20,19 +23,34 @@ def _matching_trimmed(text: Column, pattern: str) -> Column:
     return F.nullif(value, F.lit(""))
 
 
+def _has_digit_at(text: Column, position: int) -> Column:
+    return text.substr(position, 1).between("0", "9")
+
+
+def _plain_digits(text: Column, at_most: int) -> Column:
+    """The number that a text of nothing but digits spells. The cast checks the inner ones."""
+    plausible = (F.octet_length(text) <= at_most) & _has_digit_at(text, 1) & _has_digit_at(text, -1)
+    return F.when(plausible, text).try_cast("bigint")
+
+
 def parse_date(text: Column) -> Column:
-    """A real ``yyyy-MM-dd`` date, possibly padded."""
-    return _matching_trimmed(text, "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}").try_cast("date")
+    """A real ``yyyy-MM-dd`` date from the year 1 on, possibly padded."""
+    dashed = (text.substr(5, 1) == "-") & (text.substr(8, 1) == "-")
+    plain = (F.octet_length(text) == 10) & dashed & _has_digit_at(text, 10) & (text > "0001")
+    trimmed = _matching_trimmed(text, "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}")
+    return F.when(plain, text).otherwise(trimmed).try_cast("date")
 
 
 def parse_id(text: Column) -> Column:
     """An id of 1 to 18 digits, possibly padded."""
-    return _matching_trimmed(text, "[0-9]{1,18}").cast("bigint")
+    trimmed = _matching_trimmed(text, "[0-9]{1,18}")
+    return F.coalesce(_plain_digits(text, 18), trimmed.cast("bigint"))
 
 
 def parse_duration(text: Column) -> Column:
     """A number of months with up to two decimals, possibly padded."""
-    return _matching_trimmed(text, r"-?[0-9]{1,4}(?:\.[0-9]{1,2})?").cast("decimal(6,2)")
+    trimmed = _matching_trimmed(text, r"-?[0-9]{1,4}(?:\.[0-9]{1,2})?")
+    return F.coalesce(_plain_digits(text, 4).cast(_DURATION), trimmed.cast(_DURATION))
 
 
 def parse_product_id(text: Column) -> Column:

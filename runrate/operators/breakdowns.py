@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from runrate.functions import money
 from runrate.operators.lifecycle import is_recoverable
-from runrate.operators.marts import client_months
+from runrate.operators.marts import client_months, holdings
 from runrate.rules import UNKNOWN
 from runrate.sources.schemas import HIERARCHY
 
@@ -111,9 +111,8 @@ def client_summary(customers: DataFrame, facts: DataFrame, subscriptions: DataFr
         "subscription_id", *(state.alias(name) for name, state in states.items())
     )
     health = (
-        facts.select("client_id", "subscription_id")
-        .distinct()
-        .join(flagged, "subscription_id", "left")
+        holdings(facts)
+        .join(flagged, "subscription_id")
         .groupBy("client_id")
         .agg(*(F.count_if(name).alias(name) for name in states))
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from runrate.functions import text
 from runrate.functions.parsing import parse_date, parse_duration, parse_id, parse_product_id
+from runrate.operators.frames import evaluated_once
 
 Parsers = Mapping[str, Callable[[Column], Column]]
 
@@ -39,13 +40,10 @@ def convert(raw: DataFrame, parsers: Parsers) -> DataFrame:
     """Replace text columns with their parsed values and add ``is_readable``. No row is dropped."""
     parsed = raw.withColumns({f"{name}_value": parse(raw[name]) for name, parse in parsers.items()})
     readable = reduce(and_, (F.isnotnull(f"{n}_value") | text.is_missing(n) for n in parsers))
-    outcome = F.struct(
-        *(F.col(f"{name}_value").alias(name) for name in parsers), readable.alias("is_readable")
-    )
-    # Spark copies a projected expression into each filter that uses it. Coming out of a one-row
-    # generator, values are parsed once, and filters on the other columns still reach the scan.
+    values = {name: F.col(f"{name}_value") for name in parsers}
     others = [name for name in raw.columns if name not in parsers]
-    return parsed.select(*others, F.inline(F.array(outcome))).select(*raw.columns, "is_readable")
+    converted = parsed.select(*others, evaluated_once(**values, is_readable=readable))
+    return converted.select(*raw.columns, "is_readable")
 
 
 def readable_rows(raw: DataFrame, parsers: Parsers) -> DataFrame:

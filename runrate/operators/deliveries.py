@@ -5,14 +5,19 @@ header, which may be damaged or list the columns in another order. Lines only ev
 header in a join, so the lines of one huge file are parsed by many tasks.
 """
 
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runrate.functions import text
 from runrate.functions.money import MONEY
 from runrate.functions.parsing import parse_amount, parse_integer
+from runrate.operators.frames import evaluated_once
 from runrate.rules import NULL_TEXT
-from runrate.sources.schemas import EXTRACTS
+from runrate.sources.schemas import EXTRACTS, Columns
 
 OUTCOMES = ("loaded", "rejected", "skipped")
 
@@ -30,16 +35,15 @@ _FIELD = '(?:"(?:[^"]++|"")*+"|[^";]*+)'
 _NUMBER_PARSERS = {"bigint": parse_integer, MONEY: parse_amount}
 
 
-def _kind() -> Column:
-    return F.substring_index("file_name", "_", 1)
-
-
 def of_kind(lines: DataFrame, *kinds: str) -> DataFrame:
     """The lines of the files whose name, up to the first underscore, is one of ``kinds``."""
-    return lines.where(_kind().isin(*kinds))
+    # Put this way, the condition lets Parquet skip the row groups of other files.
+    name = F.col("file_name")
+    return lines.where(reduce(or_, ((name == kind) | name.startswith(f"{kind}_") for kind in kinds)))
 
 
-def _by_kind(make) -> Column:
+def _by_kind(make: Callable[[Columns], Column]) -> Column:
+    """The expression that ``make`` gives for the declared columns of the row's ``kind``."""
     return F.coalesce(*(F.when(F.col("kind") == kind, make(EXTRACTS[kind])) for kind in EXTRACTS))
 
 
@@ -59,7 +63,8 @@ def file_headers(lines: DataFrame) -> DataFrame:
             F.min("line_no").alias("header_no"),
             F.min_by("line_text", "line_no").alias("header_text"),
         )
-        .withColumns({"kind": _kind(), "names": F.transform(fields, text.strip_trailing_commas)})
+        .withColumn("kind", F.substring_index("file_name", "_", 1))
+        .withColumn("names", F.transform(fields, text.strip_trailing_commas))
         .withColumn("needed", _by_kind(lambda columns: F.lit(list(columns))))
         .withColumns(
             {
@@ -99,7 +104,7 @@ def _field_value(field: Column) -> Column:
     return F.when(~absent, F.when(field.startswith('"'), inner).otherwise(field))
 
 
-def _first_bad_number(columns: dict[str, str]) -> Column:
+def _first_bad_number(columns: Columns) -> Column:
     values = F.col("values")
     faults = (
         F.when(
@@ -126,29 +131,21 @@ def judge_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
         .when(F.size(fields) != F.size("names"), "wrong field count")
         .otherwise(_by_kind(_first_bad_number))
     )
-    outcome = (
-        F.when((line == "") | (line == F.col("header_text")), "skipped")
-        .when(F.isnull("reason"), "loaded")
-        .otherwise("rejected")
+    skipped = (line == "") | (line == F.col("header_text"))
+    loaded, rejected = ~skipped & F.isnull("reason"), ~skipped & F.isnotnull("reason")
+    verdict = evaluated_once(
+        outcome=F.when(loaded, "loaded").when(rejected, "rejected").otherwise("skipped"),
+        values=F.when(loaded, F.col("values")),
+        reason=F.when(rejected, F.col("reason")),
+        line_text=F.when(rejected, line),
     )
-    judged = (
+    return (
         lines.join(headers, "file_name")
         .where(F.col("line_no") > F.col("header_no"))
         .withColumn("fields", _split_fields(line))
         .withColumn("values", values)
         .withColumn("reason", reason)
-        # Coming out of a generator, the outcome is not worked out again by filters that use it.
-        .withColumn("outcome", F.explode(F.array(outcome)))
-    )
-    loaded, rejected = F.col("outcome") == "loaded", F.col("outcome") == "rejected"
-    return judged.select(
-        "file_name",
-        "line_no",
-        "kind",
-        "outcome",
-        F.when(loaded, F.col("values")).alias("values"),
-        F.when(rejected, F.col("reason")).alias("reason"),
-        F.when(rejected, line).alias("line_text"),
+        .select("file_name", "line_no", "kind", verdict)
     )
 
 

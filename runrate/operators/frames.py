@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +16,16 @@ def from_records(spark: SparkSession, records: Sequence[tuple], schema: str) ->
     return spark.createDataFrame(pa.table(columns, names=struct.names), struct)
 
 
+def evaluated_once(**columns: Column) -> Column:
+    """Named columns for a ``select`` that later filters use without working them out again.
+
+    Spark pushes a filter below a projection by copying the projected expressions into it, which
+    doubles the cost of parsing. It does not do so with the output of a generator, here one of a
+    single row. Filters on the other columns still reach the scan.
+    """
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same columns."""
     return reduce(DataFrame.unionByName, frames)

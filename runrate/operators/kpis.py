@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from runrate.functions import money
 from runrate.functions.dates import month_start, months_from
-from runrate.operators.marts import client_months
+from runrate.operators.marts import client_months, holdings
 from runrate.rules import RETENTION_OFFSETS
 
 
@@ -47,7 +47,8 @@ def new_mrr(revenue: DataFrame) -> DataFrame:
 def active_base(subscriptions: DataFrame, orders: DataFrame) -> DataFrame:
     """One row: the active subscriptions, and the clients who ordered any of them."""
     active = subscriptions.where(F.col("subscription_status_clean") == "ACTIVE")
-    holders = orders.join(active, "subscription_id", "left_semi").select("client_id").distinct()
+    active_holdings = holdings(orders).join(active, "subscription_id", "left_semi")
+    holders = active_holdings.select("client_id").distinct()
     both = holders.unionByName(active.select("subscription_id"), allowMissingColumns=True)
     return both.agg(
         F.count("client_id").alias("active_clients"),
@@ -87,7 +88,7 @@ def customer_churn_rate(
     def clients_per_month(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("month_date").agg(F.count_distinct("client_id").alias(name))
 
-    losses = orders.join(_churn_events(subscriptions, "month_date"), "subscription_id")
+    losses = holdings(orders).join(_churn_events(subscriptions, "month_date"), "subscription_id")
     rate = money.percent(F.col("churned_clients"), F.col("active_clients"))
     return (
         clients_per_month(revenue, "active_clients")

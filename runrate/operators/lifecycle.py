@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from runrate import rules
 from runrate.functions.dates import months_from
 from runrate.operators.cleaning import class_by_expiry
-from runrate.operators.marts import dim_subscriptions
+from runrate.operators.marts import dim_subscriptions, holdings
+from runrate.sources.scratch import materialize
 
 
 def is_recoverable() -> Column:
@@ -34,20 +35,18 @@ def documented_lifecycle(subscriptions: DataFrame, as_of: date) -> DataFrame:
 
 
 def at_risk_segment(subscriptions: DataFrame, orders: DataFrame, as_of: date) -> DataFrame:
-    """The recoverable subscriptions, once for each client who ordered them."""
-    at_risk = subscriptions.where(is_recoverable())
-    holders = (
-        orders.join(at_risk, "subscription_id", "left_semi")
-        .select("subscription_id", "client_id")
-        .distinct()
-    )
-    return at_risk.join(holders, "subscription_id", "left").select(
+    """The recoverable subscriptions, once for each client who ordered them or once without any."""
+    at_risk = subscriptions.where(is_recoverable()).select(
         "subscription_id",
-        "client_id",
         "status_raw",
         "expire_date",
         F.datediff("expire_date", F.lit(as_of)).alias("days_to_expiry"),
     )
+    # Spark can split the many clients of one subscription in an inner join but not in a left one.
+    contacts = materialize(holdings(orders).join(at_risk, "subscription_id"))
+    ordered = contacts.select("subscription_id").distinct()
+    never_ordered = at_risk.join(ordered, "subscription_id", "left_anti")
+    return contacts.unionByName(never_ordered, allowMissingColumns=True)
 
 
 def roll_forward(

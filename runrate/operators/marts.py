@@ -131,6 +131,12 @@ def client_months(revenue: DataFrame) -> DataFrame:
     return revenue.groupBy("client_id", "month_date").agg(money.total("mrr").alias("mrr"))
 
 
+def holdings(orders: DataFrame) -> DataFrame:
+    """Each client and subscription that share an order line, the only link between the two."""
+    linked = orders.where(F.isnotnull("subscription_id"))
+    return linked.select("subscription_id", "client_id").distinct()
+
+
 def mrr_movements(revenue: DataFrame) -> DataFrame:
     """Classify each client's month against that client's previous month with orders.
 

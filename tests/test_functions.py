@@ -2,6 +2,8 @@
 
 import math
 import random
+import re
+from contextlib import suppress
 from datetime import date
 from decimal import Decimal
 from fractions import Fraction
@@ -55,6 +57,32 @@ def test_parsers_read_only_their_own_spelling(spark, parser, readable, unreadabl
     assert_maps(spark, parser, {**readable, **dict.fromkeys([*unreadable, None, "", "NULL"])})
 
 
+@pytest.mark.parametrize(
+    ("parser", "example", "pattern", "convert"),
+    [
+        (parsing.parse_date, "2024-02-09", r"\d{4}-\d\d-\d\d", date.fromisoformat),
+        (parsing.parse_id, "50012", r"\d{1,18}", int),
+        (parsing.parse_duration, "120", r"-?\d{1,4}(\.\d\d?)?", Decimal),
+    ],
+)
+def test_shortcuts_agree_with_the_spelling_rule(spark, parser, example, pattern, convert):
+    def expected(spelled):
+        trimmed = spelled.strip(" \t\xa0")
+        with suppress(ValueError):
+            return convert(trimmed) if re.fullmatch(pattern, trimmed) else None
+
+    # The example is damaged on purpose, by up to three random edits.
+    dice, variants = random.Random(2), set()
+    while len(variants) < 20_000:
+        spelled = example
+        for _ in range(dice.randint(1, 3)):
+            position = dice.randint(0, len(spelled))
+            inserted = dice.choice(["", *"00139-+.Te \t\xa0\x7f"])
+            spelled = spelled[:position] + inserted + spelled[position + dice.randint(0, 1) :]
+        variants.add(spelled)
+    assert_maps(spark, parser, {spelled: expected(spelled) for spelled in variants})
+
+
 def test_trim_strips_unicode_white_space_from_the_ends_only(spark):
     not_blank = "\N{ZERO WIDTH SPACE}a\x1f"
     long_gap = f"a{' ' * 200_000}b"
