@@ -161,7 +161,7 @@ _OPTIONS = {
     "--until": {"type": _utc_instant, "help": "take only the rows loaded before this UTC time"},
     "--grace-days": {"type": int, "default": GRACE_DAYS, "help": "days from expiry to churn"},
     "--strict": {"action": "store_true", "help": "fail on an unreadable value"},
-    "--single-line": {"action": "store_true", "help": "no value spans lines, so files may be split"},
+    "--single-line": {"action": "store_true", "help": "no value spans lines, so split large files"},
     "--only": {"choices": list(kpi_report.KPIS), "help": "the KPI to show"},
     "--every": {"help": "keep a stream running and look for new files this often, e.g. '1 minute'"},
     "--save": {"help": "write the whole result to this new Parquet folder instead of showing it"},

@@ -18,9 +18,9 @@ YEAR_WEIGHTS = (1.0, 0.5, 0.25, 0.125)
 
 
 def _histories(revenue: DataFrame, origins: Sequence[date]) -> DataFrame:
-    """Per origin and category: MRR by month relative to the origin, and the totals of past years."""
+    """Per origin and category: MRR by months from the origin, and the totals of past years."""
     offset, years = F.col("offset"), len(YEAR_WEIGHTS)
-    in_reach = offset.between(1 - 12 * years, 12)
+    nearby_month = F.when(offset.between(1 - 12 * years, 12), F.struct(offset, "mrr"))
     yearly = (F.sum(F.when(F.floor(-offset / 12) == year, F.col("mrr"))) for year in range(years))
     whole_years = F.floor((1 - F.min(offset)) / 12)
     return (
@@ -31,7 +31,7 @@ def _histories(revenue: DataFrame, origins: Sequence[date]) -> DataFrame:
         .withColumn("offset", months_from("origin_month", "month_date"))
         .groupBy("origin_month", "product_cat_desc")
         .agg(
-            F.map_from_entries(F.collect_list(F.when(in_reach, F.struct(offset, "mrr")))).alias("mrr"),
+            F.map_from_entries(F.collect_list(nearby_month)).alias("mrr"),
             F.array(*map(money.or_zero, yearly)).cast("array<double>").alias("yearly"),
             whole_years.alias("whole_years"),
             F.min(offset).alias("first_offset"),
@@ -52,7 +52,9 @@ def forecast_mrr(revenue: DataFrame, origins: Sequence[date], known_through: dat
     step = F.col("step")
     oldest = F.least(F.greatest(F.col("whole_years") - 1, F.lit(0)), F.lit(len(YEAR_WEIGHTS) - 1))
     growth = F.zeroifnull(F.try_divide(F.get("yearly", 0) - F.get("yearly", oldest), oldest * 12))
-    weights = [F.when(oldest >= year, weight).otherwise(0) for year, weight in enumerate(YEAR_WEIGHTS)]
+    weights = [
+        F.when(oldest >= year, weight).otherwise(0) for year, weight in enumerate(YEAR_WEIGHTS)
+    ]
     weighted = sum(
         weight * (mrr_at(step - 12 * years_ago) + growth * years_ago)
         for years_ago, weight in enumerate(weights, start=1)

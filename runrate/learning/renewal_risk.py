@@ -28,7 +28,7 @@ TRAITS = (
     "segment",
 )
 
-_HASHED_FEATURES = 4096
+_HASH_SLOTS = 4096
 _REGULARIZATION = 0.001
 
 
@@ -80,7 +80,7 @@ def _score(terms: DataFrame, history: DataFrame) -> DataFrame:
         guess = (outcomes.get(1.0, 0) + 1) / (sum(outcomes.values()) + 2)
         return terms.withColumn("lapse_probability", F.lit(guess))
 
-    hasher = FeatureHasher(inputCols=list(TRAITS), outputCol="features", numFeatures=_HASHED_FEATURES)
+    hasher = FeatureHasher(inputCols=list(TRAITS), outputCol="features", numFeatures=_HASH_SLOTS)
     regression = LogisticRegression(weightCol="terms", regParam=_REGULARIZATION, tol=1e-4)
     scored = Pipeline(stages=[hasher, regression]).fit(cells).transform(terms)
     return scored.withColumn("lapse_probability", vector_to_array("probability")[1])

@@ -72,7 +72,7 @@ def merge_subscription_updates(
 
 
 def merge_product_updates(products: DataFrame, updates: DataFrame) -> DataFrame:
-    """The product dimension after usable updates. One that takes away the code removes a product."""
+    """The product dimension after usable updates. A product that loses its code is removed."""
     decided = deciding(updates, ["product_id"], "update_id")
     replaced = cleaning.clean_products(decided.where(F.col("op") == UPSERT))
     decided_ids = decided.select(parse_product_id(F.col("product_id")).alias("product_id"))
@@ -95,7 +95,8 @@ def relabelled_products(before: DataFrame, after: DataFrame) -> DataFrame:
 def restate_waterfall(waterfall: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     """Swap some clients' share of a waterfall, given all their revenue rows before and after."""
     amounts = ("total_mrr", "mrr_change")
-    withdrawn = marts.mrr_waterfall(before).withColumns({n: -F.col(n) for n in ("clients", *amounts)})
+    negated = {name: -F.col(name) for name in ("clients", *amounts)}
+    withdrawn = marts.mrr_waterfall(before).withColumns(negated)
     return (
         union_all([waterfall, withdrawn, marts.mrr_waterfall(after)])
         .groupBy("month_date", "mrr_movement_type")

@@ -74,7 +74,9 @@ def orphan_keys(
 def check_hierarchy(products: DataFrame, levels: Sequence[str] = HIERARCHY) -> DataFrame:
     """The labels filed under several parents, once per parent. ``levels`` run from the top down."""
     filings = (
-        F.struct(F.lit(level).alias("level"), F.col(level).alias("label"), F.col(above).alias("parent"))
+        F.struct(
+            F.lit(level).alias("level"), F.col(level).alias("label"), F.col(above).alias("parent")
+        )
         for above, level in pairwise(levels)
     )
     return (

@@ -11,6 +11,7 @@ partitions of a heavily shared subscription or a heavily linked client.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runrate.operators import marts
 from runrate.sources.scratch import materialize
 
 
@@ -61,22 +62,33 @@ def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
     )
 
 
+def _linked_clients(holdings: DataFrame) -> DataFrame:
+    """The clients who share a subscription with another, with their group's id and size."""
+    members = materialize(connected_components(_links(holdings)).toDF("client_id", "leader"))
+    groups = members.groupBy("leader").agg(
+        F.min("client_id").alias("group_id"), F.count("*").alias("group_size")
+    )
+    return members.join(materialize(groups), "leader").drop("leader")
+
+
 def linked_client_groups(orders: DataFrame) -> DataFrame:
     """Each client with the smallest id and the size of their group, which may be just them."""
     holdings = materialize(orders.select("client_id", "subscription_id").distinct())
-    members = materialize(connected_components(_links(holdings)).toDF("client_id", "leader"))
-    groups = materialize(
-        members.groupBy("leader").agg(
-            F.min("client_id").alias("group_id"), F.count("*").alias("group_size")
-        )
-    )
     return (
         holdings.select("client_id")
         .distinct()
-        .join(members.join(groups, "leader"), "client_id", "left")
+        .join(_linked_clients(holdings), "client_id", "left")
         .select(
             "client_id",
             F.coalesce("group_id", "client_id").alias("group_id"),
             F.coalesce("group_size", F.lit(1)).alias("group_size"),
         )
     )
+
+
+def as_groups(rows: DataFrame, orders: DataFrame) -> DataFrame:
+    """``rows`` with each ``client_id`` replaced by that of the group which ``orders`` give it."""
+    linked = materialize(_linked_clients(materialize(marts.holdings(orders))))
+    regrouped = rows.join(linked, "client_id", "left")
+    group = F.coalesce("group_id", "client_id")
+    return regrouped.withColumn("client_id", group).select(rows.columns)

@@ -60,7 +60,8 @@ def _co_purchases(baskets: DataFrame, tile_size: int) -> DataFrame:
     tiles = (
         baskets.withColumn("own_slice", F.pmod(F.xxhash64("product"), slices))
         .withColumn("other_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-        .groupBy("client_id", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"))
+        .withColumns({"low": F.least(own, other), "high": F.greatest(own, other)})
+        .groupBy("client_id", "low", "high")
         .agg(
             F.collect_list(F.when(own <= other, item)).alias("low_items"),
             F.collect_list(F.when(own >= other, item)).alias("high_items"),

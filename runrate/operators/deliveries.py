@@ -28,7 +28,11 @@ REQUIRED_COLUMNS = {
     "products": ("product_id",),
     "subscriptions": ("subscription_id",),
 }
-UNIQUE_KEYS = {"customers": "client_id", "products": "product_id", "subscriptions": "subscription_id"}
+UNIQUE_KEYS = {
+    "customers": "client_id",
+    "products": "product_id",
+    "subscriptions": "subscription_id",
+}
 
 # A field is wholly quoted with inner quotes doubled, or has no quotes at all.
 _FIELD = '(?:"(?:[^"]++|"")*+"|[^";]*+)'
@@ -39,7 +43,8 @@ def of_kind(lines: DataFrame, *kinds: str) -> DataFrame:
     """The lines of the files whose name, up to the first underscore, is one of ``kinds``."""
     # Put this way, the condition lets Parquet skip the row groups of other files.
     name = F.col("file_name")
-    return lines.where(reduce(or_, ((name == kind) | name.startswith(f"{kind}_") for kind in kinds)))
+    matches = ((name == kind) | name.startswith(f"{kind}_") for kind in kinds)
+    return lines.where(reduce(or_, matches))
 
 
 def _by_kind(make: Callable[[Columns], Column]) -> Column:

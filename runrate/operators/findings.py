@@ -35,6 +35,19 @@ def placeholder_by_category(raw_orders: DataFrame, products: DataFrame) -> DataF
     )
 
 
+def placeholder_by_segment(raw_orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The share of each customer segment's order rows that have the placeholder price."""
+    counts = {"order_rows": F.count("*"), "placeholder_rows": F.count_if(has_placeholder_price())}
+    return (
+        raw_orders.groupBy("client_id")
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .join(customers, "client_id", "left")
+        .groupBy("segment")
+        .agg(*(F.sum(name).alias(name) for name in counts))
+        .withColumn("rate_pct", money.percent(F.col("placeholder_rows"), F.col("order_rows")))
+    )
+
+
 def _expiry_conditions(as_of: date) -> dict[str, Column]:
     expiry = parse_date(F.col("expire_date"))
     return {"unexpired": expiry >= as_of, "expired": expiry < as_of}

@@ -60,7 +60,9 @@ def overlay(spans: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> D
 def _presence(spans: DataFrame, keys: Sequence[str], member: str, name: str) -> DataFrame:
     """Spans worth 1 in ``name`` that cover each month of each distinct ``member`` exactly once."""
     earlier = (
-        Window.partitionBy(*keys, member).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*keys, member)
+        .orderBy("start")
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
         spans.groupBy(*keys, member, "start")
@@ -78,7 +80,8 @@ def in_force(line_terms: DataFrame, keys: Sequence[str], **distinct: str) -> Dat
     """
     spans = line_terms.select(*keys, "start", "end", "mrr", F.lit(1).alias("lines"))
     for name, member in distinct.items():
-        spans = spans.unionByName(_presence(line_terms, keys, member, name), allowMissingColumns=True)
+        presence = _presence(line_terms, keys, member, name)
+        spans = spans.unionByName(presence, allowMissingColumns=True)
     return (
         overlay(spans, keys, ["lines", "mrr", *distinct])
         .where(F.col("lines") > 0)
@@ -162,6 +165,7 @@ def revenue_retention(facts: DataFrame, through: date, lookback_months: int = 12
     )
     both = current.unionByName(moved, allowMissingColumns=True)
     spans = overlay(both, ["client_id"], ["mrr", "base"]).where(F.col("base") > 0)
+    capped = F.least("mrr", "base")
     return (
         by_month(spans)
         .where(F.col("month_no") <= month_number_of(through))
@@ -172,7 +176,7 @@ def revenue_retention(facts: DataFrame, through: date, lookback_months: int = 12
             money.total("base").alias("base_mrr"),
             money.total("mrr").alias("current_mrr"),
             money.percent(F.sum("mrr"), F.sum("base")).alias("net_retention_pct"),
-            money.percent(F.sum(F.least("mrr", "base")), F.sum("base")).alias("gross_retention_pct"),
+            money.percent(F.sum(capped), F.sum("base")).alias("gross_retention_pct"),
         )
     )
 

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runrate import rules
-from runrate.functions.dates import months_from
+from runrate.functions import money
+from runrate.functions.dates import month_number, month_number_of, months_from
 from runrate.operators.cleaning import class_by_expiry
+from runrate.operators.in_force import by_month, terms
 from runrate.operators.marts import dim_subscriptions, holdings
 from runrate.sources.scratch import materialize
 
@@ -49,6 +51,68 @@ def at_risk_segment(subscriptions: DataFrame, orders: DataFrame, as_of: date) ->
     return contacts.unionByName(never_ordered, allowMissingColumns=True)
 
 
+def mrr_by_lifecycle(facts: DataFrame, subscriptions: DataFrame, month: date) -> DataFrame:
+    """The MRR in force in one month, by the class of the subscription that it is paid for.
+
+    MRR never looks at statuses, so this shows how much of it is already cancelled or unpaid.
+    Lines without a subscription are ``UNLINKED``, and those of an unlisted one ``UNKNOWN``.
+    """
+    running = terms(facts, month).where(F.col("end") > month_number_of(month))
+    lifecycle_class = F.coalesce(
+        "subscription_status_clean",
+        F.when(F.isnull("subscription_id"), "UNLINKED").otherwise(rules.UNKNOWN),
+    )
+    # One row per class is all that reaches this unpartitioned window.
+    share = money.percent(F.col("mrr"), F.sum("mrr").over(Window.partitionBy()))
+    return (
+        running.groupBy("subscription_id")
+        .agg(F.sum("mrr").alias("mrr"))
+        .join(subscriptions, "subscription_id", "left")
+        .groupBy(lifecycle_class.alias("lifecycle_class"))
+        .agg(
+            F.count("subscription_id").alias("subscriptions"),
+            money.total("mrr").alias("mrr"),
+            money.or_zero(F.sum(F.when(is_recoverable(), F.col("mrr")))).alias("at_risk_mrr"),
+        )
+        .withColumn("share_pct", share)
+    )
+
+
+def base_by_month(subscriptions: DataFrame, through: date) -> DataFrame:
+    """The subscription base month by month: opening, started, churned, closing and churn rate.
+
+    A subscription is in the base from its start until it churns, which is dated by its expiry.
+    Those without a start, or starting after their expiry, are left out.
+    """
+    horizon = month_number_of(through) + 1
+    start = month_number("start_date")
+    churn = F.when(F.col("is_churned"), month_number("expire_date"))
+    lives = (
+        subscriptions.where(~(F.col("start_date") > F.col("expire_date")).eqNullSafe(True))
+        .where(start < horizon)
+        .groupBy(start.alias("start"), churn.alias("churn"))
+        .count()
+        .withColumn("end", F.least(F.col("churn") + 1, F.lit(horizon)))
+    )
+
+    def count_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    month = F.col("month_no")
+    opening, churned = count_where(month > F.col("start")), count_where(month == F.col("churn"))
+    return (
+        by_month(lives)
+        .groupBy("month_date")
+        .agg(
+            opening.alias("opening"),
+            count_where(month == F.col("start")).alias("started"),
+            churned.alias("churned"),
+            (F.sum("count") - churned).alias("closing"),
+            money.percent(churned, opening).alias("churn_rate_pct"),
+        )
+    )
+
+
 def roll_forward(
     subscriptions: DataFrame, as_of: date, grace_days: int = rules.GRACE_DAYS
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from runrate.functions import text
 from runrate.functions.parsing import parse_date
-from runrate.operators.frames import union_all
+from runrate.operators.frames import from_records
 from runrate.operators.ranges import with_running_count
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -23,7 +23,7 @@ def frequencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     Every column gets a row for null, if only with 0 occurrences, so none drops out of a profile.
     """
     values = rows.unpivot([], list(columns), "column_name", "value")
-    names = rows.sparkSession.range(1).select(F.explode(F.lit(list(columns))).alias("column_name"))
+    names = from_records(rows.sparkSession, [(name,) for name in columns], "column_name string")
     return (
         values.withColumn("is_row", F.lit(True))
         .unionByName(names, allowMissingColumns=True)
@@ -56,13 +56,13 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     """The type and completeness of every column, counting text that only spells a missing value."""
 
     def profile(name: str, data_type: str) -> Column:
-        spelled = F.isnotnull(name) & text.is_missing(name) if data_type == "string" else F.lit(False)
+        spells_missing = text.is_missing(name) if data_type == "string" else F.lit(False)
         return F.struct(
             F.lit(name).alias("column_name"),
             F.lit(data_type).alias("data_type"),
             F.count("*").alias("row_count"),
             F.count(name).alias("non_null"),
-            F.count_if(spelled).alias("missing_text"),
+            F.count_if(F.isnotnull(name) & spells_missing).alias("missing_text"),
         )
 
     profiles = F.array(*(profile(name, data_type) for name, data_type in rows.dtypes))
@@ -150,24 +150,25 @@ def profile_text(rows: DataFrame) -> DataFrame:
     )
 
 
-def value_counts(rows: DataFrame, top: Mapping[str, int | None]) -> DataFrame:
-    """Ranked frequency tables with shares, nulls left out.
+def value_counts(
+    rows: DataFrame, top: Mapping[str, int | None], keep_null: bool = False
+) -> DataFrame:
+    """Ranked frequency tables with shares; ties go to the smaller value.
 
     ``top`` maps each column to the number of its commonest values to list, or to None for all.
     """
-    counts = frequencies(rows, list(top)).where(F.isnotnull("value"))
+    occurs = F.col("occurrences") > 0 if keep_null else F.isnotnull("value")
+    counts = frequencies(rows, list(top)).where(occurs)
     ranked = with_running_count(counts, "column_name", [F.desc("occurrences"), "value"], F.lit(1))
-    totals = ranked.groupBy("column_name").agg(F.sum("occurrences").alias("non_null"))
-    listed = union_all(
-        ranked.where((F.col("column_name") == name) & (limit is None or F.col("preceding") < limit))
-        for name, limit in top.items()
-    )
+    totals = ranked.groupBy("column_name").agg(F.sum("occurrences").alias("total"))
+    limit = F.coalesce(*(F.when(F.col("column_name") == name, n) for name, n in top.items()))
+    listed = ranked.where(limit.isNull() | (F.col("preceding") < limit))
     return listed.join(totals, "column_name").select(
         "column_name",
         "value",
         (F.col("preceding") + 1).cast("int").alias("place"),
         "occurrences",
-        (F.col("occurrences") / F.col("non_null")).alias("share"),
+        (F.col("occurrences") / F.col("total")).alias("share"),
     )
 
 

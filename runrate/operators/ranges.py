@@ -15,7 +15,8 @@ from runrate.sources.scratch import materialize
 
 def cut_into_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Add ``range_no``, which never falls in sort order. Runs a job to fix the numbering."""
-    return materialize(rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id()))
+    ranges = rows.repartitionByRange(*order)
+    return materialize(ranges.withColumn("range_no", F.spark_partition_id()))
 
 
 def with_running_count(

@@ -4,6 +4,7 @@ A *term* is a subscription and an expiry date that some line pays for. Copies of
 difference, so ``orders`` need not be deduplicated.
 """
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,7 +24,7 @@ def term_lines(orders: DataFrame) -> DataFrame:
 def subscription_terms(
     orders: DataFrame, *measures: Column, grace_days: int = GRACE_DAYS
 ) -> DataFrame:
-    """One row per term with its ``first_ordered`` date, ``is_renewed`` and any ``measures``.
+    """One row per term with ``days_to_renew`` from its expiry, ``is_renewed`` and any ``measures``.
 
     A term is renewed when a later-ending one was ordered by the end of its grace period. Only the
     earliest such order matters, so a running minimum does the work of a self-join.
@@ -39,7 +40,8 @@ def subscription_terms(
         term_lines(orders)
         .groupBy("subscription_id", "expiredate")
         .agg(F.min("orderdate").alias("first_ordered"), *measures)
-        .withColumn("is_renewed", (days_to_renew <= grace_days).eqNullSafe(True))
+        .withColumn("days_to_renew", days_to_renew)
+        .withColumn("is_renewed", (F.col("days_to_renew") <= grace_days).eqNullSafe(True))
     )
 
 
@@ -61,3 +63,29 @@ def renewal_rate(orders: DataFrame, as_of: date, grace_days: int = GRACE_DAYS) -
             money.percent(renewed, due).alias("renewal_rate_pct"),
         )
     )
+
+
+def grace_sensitivity(
+    orders: DataFrame, as_of: date, candidates: Sequence[int] = (0, 7, 14, 30, 60, 90)
+) -> DataFrame:
+    """The renewal rate that each candidate grace period would give, to show what waiting is worth.
+
+    All are measured on the same terms: those decided even under the longest. ``came_back_later``
+    counts the terms that a period calls lost although a later term was ordered after all.
+    """
+    delay, grace, terms = F.col("days_to_renew"), F.col("grace_days"), F.col("count")
+    renewed = F.sum(F.when(delay <= grace, terms).otherwise(0))
+    return (
+        subscription_terms(orders)
+        .where(is_decided(as_of, max(candidates)))
+        .groupBy(delay)
+        .count()
+        .withColumn("grace_days", F.explode(F.lit(list(candidates))))
+        .groupBy(grace)
+        .agg(
+            F.sum(terms).alias("terms_due"),
+            renewed.alias("terms_renewed"),
+            F.sum(F.when(delay > grace, terms).otherwise(0)).alias("came_back_later"),
+            money.percent(renewed, F.sum(terms)).alias("renewal_rate_pct"),
+        )
+    )

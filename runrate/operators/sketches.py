@@ -1,6 +1,7 @@
 """Estimates from fixed-size summaries, for tables too large to count exactly on every look.
 
-Each task summarises its own rows and only the summaries are shuffled, so skew does no harm.
+Each task summarises its own rows and only the summaries are shuffled, so skew does no harm. They
+are merged in *lanes* first, as one task could not take in those of a million others.
 """
 
 from collections.abc import Sequence
@@ -8,7 +9,7 @@ from datetime import date
 from decimal import Decimal
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from runrate.functions.money import MONEY
@@ -16,19 +17,27 @@ from runrate.functions.money import MONEY
 # 2**14 HyperLogLog registers: at most 16 KB a sketch, with a standard error of 0.8 percent.
 _HLL_PRECISION = 14
 
-# A KLL sketch of this size misplaces a quantile by under 0.02 percent of the rows.
+# A KLL sketch of this size rarely misplaces a quantile by more than 0.02 percent of the rows.
 _KLL_SIZE = 16_384
 
+_LANES = 1024
+
 # The smallest amount of money, as a multiple of which every price is a whole number.
 _MONEY_UNIT = Decimal("0.0001")
 
 
+def _by_lane(rows: DataFrame, *keys: str) -> GroupedData:
+    return rows.withColumn("lane", F.spark_partition_id() % _LANES).groupBy(*keys, "lane")
+
+
 def client_sketches(revenue: DataFrame) -> DataFrame:
     """A sketch of the distinct clients of each month and category. Sketches can be united."""
+    cell = ("month_date", "product_cat_desc")
     return (
-        revenue.dropna(subset=["month_date"])
-        .groupBy("month_date", "product_cat_desc")
+        _by_lane(revenue.dropna(subset=["month_date"]), *cell)
         .agg(F.hll_sketch_agg("client_id", _HLL_PRECISION).alias("clients"))
+        .groupBy(*cell)
+        .agg(F.hll_union_agg("clients").alias("clients"))
     )
 
 
@@ -71,14 +80,20 @@ def price_quantiles(
         return (found * F.lit(_MONEY_UNIT)).cast(MONEY).alias(f"p{percentile}")
 
     return (
-        rows.where(F.isnotnull("productprice"))
-        .groupBy(group)
+        _by_lane(rows.where(F.isnotnull("productprice")), group)
         .agg(
             F.count("*").alias("n"),
             F.min("productprice").alias("min_price"),
             F.max("productprice").alias("max_price"),
             F.kll_sketch_agg_bigint(units, _KLL_SIZE).alias("sketch"),
         )
+        .groupBy(group)
+        .agg(
+            F.sum("n").alias("n"),
+            F.min("min_price").alias("min_price"),
+            F.max("max_price").alias("max_price"),
+            F.kll_merge_agg_bigint("sketch", _KLL_SIZE).alias("sketch"),
+        )
         .select(group, "n", "min_price", *map(price_at, percentiles), "max_price")
     )
 
@@ -93,20 +108,23 @@ def frequent_values(
     """
     threshold = min_share - max_error
     # A frequent-items sketch that tracks n values errs by at most 3.5 / n of the rows.
-    limits = F.lit(ceil(1 / (threshold - max_error))), F.lit(ceil(3.5 / max_error))
-
-    def summary(name: str) -> Column:
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("total_rows"),
-            F.call_function("approx_top_k", F.col(name), *limits)
-            .cast("array<struct<value: string, estimated_rows: bigint>>")
-            .alias("commonest"),
-        )
+    tracked = F.lit(ceil(3.5 / max_error))
+    listed = F.lit(ceil(1 / (threshold - max_error)))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
 
+    texts = rows.select(*(F.col(name).cast("string") for name in columns))
+    values = texts.unpivot([], None, "column_name", "value").where(F.isnotnull("value"))
     return (
-        rows.agg(F.array(*map(summary, columns)).alias("summaries"))
-        .select(F.inline("summaries"))
-        .select("column_name", F.inline("commonest"), "total_rows")
-        .where(F.isnotnull("value") & (F.col("estimated_rows") >= F.col("total_rows") * threshold))
+        _by_lane(values, "column_name")
+        .agg(
+            F.count("*").alias("total_rows"),
+            F.call_function("approx_top_k_accumulate", F.col("value"), tracked).alias("sketch"),
+        )
+        .groupBy("column_name")
+        .agg(
+            F.sum("total_rows").alias("total_rows"),
+            F.call_function("approx_top_k_estimate", merged, listed).alias("commonest"),
+        )
+        .select("column_name", F.inline("commonest").alias("value", "estimated_rows"), "total_rows")
+        .where(F.col("estimated_rows") >= F.col("total_rows") * threshold)
     )

@@ -105,6 +105,7 @@ def measure(models: Mapping[str, DataFrame]) -> DataFrame:
 
     def measured(name: str, rows: DataFrame) -> DataFrame:
         amount = money.or_zero(F.sum(FACT_AMOUNTS[name])) if name in FACT_AMOUNTS else F.lit(None)
-        return rows.agg(F.count("*").alias("row_count"), amount.cast(money.MONEY).alias("mrr_total"))
+        total = amount.cast(money.MONEY).alias("mrr_total")
+        return rows.agg(F.count("*").alias("row_count"), total)
 
     return stack({name: measured(name, rows) for name, rows in models.items()}, "model")

@@ -20,8 +20,9 @@ STATUSES = "build_statuses"
 _LAYERS = (STAGING, tuple(RAW_TABLE_OF), ("fct_mrr_monthly",), ("fct_mrr_waterfall",))
 
 _STATUS_SCHEMA = "model string, status string, row_count bigint, failed_checks bigint"
-_REPORT_SCHEMA = (
-    "model string, check_name string, column_name string, failures bigint, passed boolean"
+_RESULT_SCHEMA = (
+    "model string, check_name string, column_name string, failures bigint, passed boolean,"
+    " row_count bigint"
 )
 
 
@@ -41,10 +42,10 @@ class _Run:
             self.statuses.append((model, "skipped", None, None))
             return
 
-        rows = self.built[model] = self._build(model)
-        # The report has one row per declared check, whatever the size of the model.
-        report = quality.evaluate(self.built, only=[model])
-        row_count, results = side_by_side(self.draft.spark, [rows.count, report.collect])
+        self.built[model] = self._build(model)
+        # There is one result per declared check, whatever the size of the model.
+        results = quality.evaluate_model(model, self.built).collect()
+        row_count = max(result.row_count or 0 for result in results)
         failed = sum(not result.passed for result in results)
         self.results.extend(results)
         self.statuses.append((model, "failed" if failed else "passed", row_count, failed))
@@ -73,5 +74,6 @@ def checked_build(warehouse: Warehouse, models: Models) -> bool:
         for layer in _LAYERS:
             side_by_side(spark, (partial(run.build_and_test, model) for model in layer))
         draft.replace(STATUSES, from_records(spark, run.statuses, _STATUS_SCHEMA))
-        draft.replace(quality.REPORT, from_records(spark, run.results, _REPORT_SCHEMA))
+        report = from_records(spark, run.results, _RESULT_SCHEMA).drop("row_count")
+        draft.replace(quality.REPORT, report)
     return len(run.passed) == len(run.statuses)

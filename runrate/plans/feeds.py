@@ -37,7 +37,7 @@ def log_of(table: str) -> str:
 
 
 def record_changes(draft: Draft, table: str, feed: Feed, delivered: DataFrame) -> DataFrame | None:
-    """Log or quarantine the changes that ``table`` has not seen, and give the usable ones, if any."""
+    """Log or quarantine the changes that ``table`` has not seen; gives the usable ones, if any."""
     log, quarantine = log_of(table), quarantine_of(log_of(table))
     unseen = delivered.distinct()
     for seen in (log, quarantine):

@@ -14,7 +14,8 @@ from runrate.sources.warehouse import Draft, Warehouse
 
 def _load(draft: Draft, extracts: str, multiline: bool) -> None:
     def load(kind: str) -> None:
-        draft.replace(f"raw_{kind}", read_extract(draft.spark, f"{extracts}/{kind}*", kind, multiline))
+        rows = read_extract(draft.spark, f"{extracts}/{kind}*", kind, multiline)
+        draft.replace(f"raw_{kind}", rows)
 
     side_by_side(draft.spark, (partial(load, kind) for kind in EXTRACTS))
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runrate.operators import checks
-from runrate.operators.frames import stack, union_all
+from runrate.operators.frames import union_all
 from runrate.rules import LIFECYCLE_CLASSES
 from runrate.sources.warehouse import Draft
 
@@ -80,25 +80,27 @@ def _result(check: Check, failures: Column) -> Column:
     )
 
 
-def _test_model(model: str, models: Mapping[str, DataFrame]) -> DataFrame:
+def evaluate_model(model: str, models: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per check of a model. The checks that share one pass carry its ``row_count`` too.
+
+    ``client_exists`` is left out if ``models`` has no customer dimension to look in.
+    """
     rows = models[model]
-    in_one_pass, counted = [], []
+    in_one_pass, passes = [], []
     for check in CHECKS[model]:
         if check.name in _ROW_CHECKS:
             in_one_pass.append(_result(check, F.count_if(_ROW_CHECKS[check.name](check.column))))
         elif check.name != "client_exists" or "dim_customers" in models:
+            result = F.array(_result(check, F.count("*"))).alias("results")
             offenders = _offenders(check, rows, models)
-            counted.append(offenders.agg(F.array(_result(check, F.count("*"))).alias("results")))
-    counted.append(rows.agg(F.array(*in_one_pass).alias("results")))
-    return union_all(counted).select(F.inline("results"))
+            passes.append(offenders.agg(result, F.lit(None).alias("row_count")))
+    passes.append(rows.agg(F.array(*in_one_pass).alias("results"), F.count("*").alias("row_count")))
+    return union_all(passes).select(F.lit(model).alias("model"), F.inline("results"), "row_count")
 
 
-def evaluate(models: Mapping[str, DataFrame], only: Sequence[str] = tuple(CHECKS)) -> DataFrame:
-    """One row per check of the models in ``only``; a failed check does not stop the others.
-
-    ``client_exists`` is left out if ``models`` has no customer dimension to look in.
-    """
-    return stack({model: _test_model(model, models) for model in only}, "model")
+def evaluate(models: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per declared check. A failed check does not stop the others."""
+    return union_all(evaluate_model(model, models) for model in CHECKS).drop("row_count")
 
 
 def store_report(draft: Draft, models: Mapping[str, DataFrame]) -> bool:

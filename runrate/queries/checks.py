@@ -14,6 +14,7 @@ from runrate.plans.quarantine import quarantine, quarantine_of
 from runrate.queries.defaults import models_of, warehouse_at
 from runrate.sources.schemas import RAW_TABLES
 from runrate.sources.tables import read_table
+from runrate.sources.warehouse import Draft
 
 # The raw codes that the revenue and lifecycle rules know.
 _ACCEPTED_CODES = {
@@ -24,15 +25,14 @@ _ACCEPTED_CODES = {
 
 def rejected_values(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Quarantine the rejected rows of each raw table; gives the values that cannot be read."""
+
+    def set_aside(draft: Draft, table: str) -> DataFrame:
+        quarantine(draft, table, read_table(spark, source, table))
+        return conversion.rejected_values(draft.read(quarantine_of(table)), table)
+
     with warehouse_at(spark, output).publish() as draft:
-        side_by_side(
-            spark,
-            (partial(quarantine, draft, name, read_table(spark, source, name)) for name in RAW_TABLES),
-        )
-    values = {
-        name: conversion.rejected_values(draft.read(quarantine_of(name)), name) for name in RAW_TABLES
-    }
-    return stack(values, "table_name")
+        values = side_by_side(spark, (partial(set_aside, draft, table) for table in RAW_TABLES))
+    return stack(dict(zip(RAW_TABLES, values, strict=True)), "table_name")
 
 
 def check_accepted_values(spark: SparkSession, source: str) -> DataFrame:

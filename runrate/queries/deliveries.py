@@ -18,7 +18,7 @@ def _loaded_rows(spark: SparkSession, source: str, *kinds: str) -> dict[str, Dat
 
 
 def load_extracts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Load all files into typed raw tables; gives each file's loaded, rejected and skipped lines."""
+    """Load all files into typed raw tables; counts the loaded, rejected and skipped lines."""
     lines = read_table(spark, source, "extract_lines")
     return load.load_lines(warehouse_at(spark, output), lines).read(load.SUMMARY)
 

@@ -19,7 +19,8 @@ _WATCHED_FOR_SPIKES = {"raw_orders": ("client_id", "product_id"), "raw_customers
 def approx_active_clients(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store a client sketch per month and category; gives monthly and trailing-year estimates."""
     summaries = sketches.client_sketches(models_of(spark, source).purchases)
-    return sketches.trailing_clients(warehouse_at(spark, output).store("client_sketches", summaries))
+    stored = warehouse_at(spark, output).store("client_sketches", summaries)
+    return sketches.trailing_clients(stored)
 
 
 def approx_price_quantiles(spark: SparkSession, source: str) -> DataFrame:
@@ -42,7 +43,8 @@ def renewal_risk_model(spark: SparkSession, source: str, as_of: date = AS_OF) ->
     """The lapse probability of recent and running terms, learned from terms over a year old."""
     models = models_of(spark, source)
     trained_on = shift_month(as_of, -12)
-    return lapse_risk(models.order_rows, models.dim_products, models.dim_customers, trained_on, as_of)
+    inputs = (models.order_rows, models.dim_products, models.dim_customers)
+    return lapse_risk(*inputs, trained_on, as_of)
 
 
 def mrr_forecast(spark: SparkSession, source: str, through: date = THROUGH) -> DataFrame:

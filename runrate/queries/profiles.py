@@ -65,7 +65,7 @@ def profile_numeric(spark: SparkSession, source: str) -> DataFrame:
 
 
 def profile_unlinked_orders(spark: SparkSession, source: str) -> DataFrame:
-    """The same statistics for orders without a subscription, to see if they are real revenue."""
+    """Summary statistics of the orders without a subscription, to see if they are real revenue."""
     return _profile_measures(read_table(spark, source, "raw_orders").where(is_unlinked()))
 
 
@@ -88,6 +88,12 @@ def placeholder_by_category(spark: SparkSession, source: str) -> DataFrame:
     return findings.placeholder_by_category(models.raw("raw_orders"), models.dim_products)
 
 
+def placeholder_by_segment(spark: SparkSession, source: str) -> DataFrame:
+    """How common the placeholder price is in each customer segment."""
+    models = models_of(spark, source)
+    return findings.placeholder_by_segment(models.raw("raw_orders"), models.dim_customers)
+
+
 def condition_overlap(spark: SparkSession, source: str) -> DataFrame:
     """How far placeholder prices and zero quantities are the same order rows."""
     return profiling.condition_overlap(

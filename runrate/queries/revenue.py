@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runrate.operators import audits, breakdowns, in_force, marts
+from runrate.operators import audits, breakdowns, client_groups, in_force, marts
 from runrate.queries.defaults import THROUGH, models_of
 from runrate.sources.schemas import HIERARCHY
 from runrate.sources.tables import read_table
@@ -30,6 +30,13 @@ def spread_waterfall(spark: SparkSession, source: str, through: date = THROUGH)
     return in_force.spread_waterfall(models_of(spark, source).valued_orders, through)
 
 
+def group_waterfall(spark: SparkSession, source: str, through: date = THROUGH) -> DataFrame:
+    """Movements of revenue in force with linked clients as one, so that transfers are not churn."""
+    models = models_of(spark, source)
+    facts = client_groups.as_groups(models.valued_orders, models.order_rows)
+    return in_force.spread_waterfall(facts, through)
+
+
 def revenue_retention(spark: SparkSession, source: str, through: date = THROUGH) -> DataFrame:
     """Net and gross retention of the MRR that was in force twelve months earlier."""
     return in_force.revenue_retention(models_of(spark, source).valued_orders, through)

@@ -14,7 +14,8 @@ WITH members AS (
     FROM members JOIN client_months_in_force USING (client_id)
 ), curve AS (
     SELECT
-        grid.*, count(client_id) AS active_clients, coalesce(sum(paid.mrr), 0)::DECIMAL(18, 4) AS mrr
+        grid.*, count(client_id) AS active_clients,
+        coalesce(sum(paid.mrr), 0)::DECIMAL(18, 4) AS mrr
     FROM grid LEFT JOIN paid USING (cohort_month, months_since_join)
     GROUP BY ALL
 ), running AS (

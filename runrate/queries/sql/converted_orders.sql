@@ -11,11 +11,11 @@ WITH trimmed AS (
 ), parsed AS (
     SELECT
         *,
-        if(ordered SIMILAR TO '\d{4}-\d\d-\d\d' AND ordered > '0001', try_cast(ordered AS DATE), NULL)
+        if(ordered SIMILAR TO '\d{4}-\d\d-\d\d' AND ordered > '0001', try(ordered::DATE), NULL)
             AS orderdate,
-        if(expires SIMILAR TO '\d{4}-\d\d-\d\d' AND expires > '0001', try_cast(expires AS DATE), NULL)
+        if(expires SIMILAR TO '\d{4}-\d\d-\d\d' AND expires > '0001', try(expires::DATE), NULL)
             AS expiredate,
-        if(subscription SIMILAR TO '\d{1,18}', try_cast(subscription AS BIGINT), NULL) AS subscription_id,
+        if(subscription SIMILAR TO '\d{1,18}', try(subscription::BIGINT), NULL) AS subscription_id,
         if(duration SIMILAR TO '-?\d{1,4}(\.\d\d?)?', try_cast(duration AS DECIMAL(6, 2)), NULL)
             AS duration_months
     FROM trimmed

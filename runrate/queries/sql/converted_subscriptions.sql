@@ -12,7 +12,7 @@ WITH trimmed AS (
 ), parsed AS (
     SELECT
         *,
-        [if(s SIMILAR TO '\d{4}-\d\d-\d\d' AND s > '0001', try_cast(s AS DATE), NULL) FOR s IN spelled]
+        [if(s SIMILAR TO '\d{4}-\d\d-\d\d' AND s > '0001', try(s::DATE), NULL) FOR s IN spelled]
             AS dates
     FROM trimmed
 )

@@ -8,5 +8,6 @@ WITH trimmed AS (
 SELECT
     *,
     spelled IN ('', 'NULL') AS is_missing,
-    if(spelled SIMILAR TO '\d{4}-\d\d-\d\d' AND spelled > '0001', try_cast(spelled AS DATE), NULL) AS parsed
+    if(spelled SIMILAR TO '\d{4}-\d\d-\d\d' AND spelled > '0001', try(spelled::DATE), NULL)
+        AS parsed
 FROM trimmed

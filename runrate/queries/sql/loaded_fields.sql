@@ -14,7 +14,8 @@ WITH candidates AS (
     JOIN declared_columns USING (kind)
     JOIN repair_headers AS header ON header.file_name = line.file_name AND clean_name = column_name
 ), unquoted AS (
-    SELECT *, nullif(nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), ''), 'NULL')
+    SELECT
+        *, nullif(nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), ''), 'NULL')
         AS value
     FROM placed
 )

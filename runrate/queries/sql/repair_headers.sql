@@ -3,7 +3,8 @@ WITH headers AS (
     FROM extract_lines
     GROUP BY file_name
 ), fields AS (
-    SELECT file_name, generate_subscripts(fields, 1)::INTEGER AS field_no, unnest(fields) AS raw_name
+    SELECT
+        file_name, generate_subscripts(fields, 1)::INTEGER AS field_no, unnest(fields) AS raw_name
     FROM headers
 )
 SELECT

@@ -1,13 +1,15 @@
--- Each term of a subscription, and whether it was renewed.
+-- Each term of a subscription, when a later one was first ordered and whether that was in time.
 -- uses: clean_orders
 WITH lines AS (
     FROM clean_orders
     WHERE flag_recurring = 1 AND productprice >= 0
         AND subscription_id IS NOT NULL AND orderdate IS NOT NULL AND expiredate IS NOT NULL
 )
-SELECT DISTINCT subscription_id, expiredate, EXISTS (
-    FROM lines AS later
-    WHERE later.subscription_id = term.subscription_id
-        AND later.expiredate > term.expiredate AND later.orderdate <= term.expiredate + 30
-) AS is_renewed
+SELECT
+    term.subscription_id, term.expiredate,
+    count(*) FILTER (later.orderdate <= term.expiredate + 30) > 0 AS is_renewed,
+    min(later.orderdate) AS next_ordered
 FROM lines AS term
+LEFT JOIN lines AS later
+    ON later.subscription_id = term.subscription_id AND later.expiredate > term.expiredate
+GROUP BY ALL

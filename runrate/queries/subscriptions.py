@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from runrate.functions.dates import last_closed_month
 from runrate.operators import lifecycle, renewals
 from runrate.queries.defaults import AS_OF, models_of
 
@@ -24,6 +25,23 @@ def renewal_rate(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataF
     return renewals.renewal_rate(models_of(spark, source).order_rows, as_of)
 
 
+def grace_period_sensitivity(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+    """The renewal rate under grace periods of 0 to 90 days, to test the choice of 30."""
+    return renewals.grace_sensitivity(models_of(spark, source).order_rows, as_of)
+
+
+def subscription_base(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+    """The opening and closing subscription base of each month, and churn as a rate of it."""
+    subscriptions = models_of(spark, source, as_of).dim_subscriptions
+    return lifecycle.base_by_month(subscriptions, last_closed_month(as_of))
+
+
+def mrr_by_lifecycle(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+    """How much of last month's MRR in force rests on active, cancelled or unpaid subscriptions."""
+    models, month = models_of(spark, source, as_of), last_closed_month(as_of)
+    return lifecycle.mrr_by_lifecycle(models.valued_orders, models.dim_subscriptions, month)
+
+
 def subscription_survival(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """How long subscriptions last by start year, with those still running as censored."""
     return lifecycle.survival(models_of(spark, source, as_of).dim_subscriptions, as_of)

@@ -24,7 +24,8 @@ _DIALECT = {
 
 def repair_headers(rows: DataFrame) -> DataFrame:
     """Take byte order marks and trailing commas off the column names."""
-    return rows.toDF(*(name.removeprefix("\N{BYTE ORDER MARK}").rstrip(",") for name in rows.columns))
+    names = (name.removeprefix("\N{BYTE ORDER MARK}").rstrip(",") for name in rows.columns)
+    return rows.toDF(*names)
 
 
 def _typed(name: str, data_type: str) -> Column:

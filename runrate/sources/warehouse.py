@@ -67,6 +67,10 @@ def months_in(rows: DataFrame, column: str) -> set[date | None]:
     return {month for (month,) in rows.select(column).distinct().collect()}
 
 
+def _release_file(number: int) -> str:
+    return f"{number:010}.json"
+
+
 def _month_of(folder: str) -> date | None:
     value = folder.rpartition("=")[2]
     return None if value == _NULL_PARTITION else date.fromisoformat(value)
@@ -118,7 +122,8 @@ class Draft(Snapshot):
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a table."""
-        self._tables[table] = {"schema": rows.schema.jsonValue(), "folders": self._write(table, rows)}
+        written = self._write(table, rows)
+        self._tables[table] = {"schema": rows.schema.jsonValue(), "folders": written}
 
     def replace_months(self, table: str, rows: DataFrame, months: Months) -> None:
         """Make ``rows`` the content of ``months``. Those without rows end; others are untouched."""
@@ -127,7 +132,7 @@ class Draft(Snapshot):
         self._tables[table]["folders"] = kept + written
 
     def append(self, table: str, rows: DataFrame) -> DataFrame | None:
-        """Add rows to a table, which may be new. Gives them as stored, or None if there are none."""
+        """Add rows to a table, which may be new. Gives them as stored, if there are any."""
         entry = self._tables.setdefault(table, {"schema": rows.schema.jsonValue(), "folders": []})
         written = self._write(table, rows)
         stored = self._open(table, written, rows.schema)
@@ -137,7 +142,7 @@ class Draft(Snapshot):
         return stored
 
     def compact(self, table: str) -> None:
-        """Rewrite in one piece each month, or each small table, that is spread over several loads."""
+        """Rewrite in one piece each month, or unpartitioned table, that lies in several loads."""
         folders = self.folders(table)
         if table in LAYOUTS:
             pieces = Counter(map(_month_of, folders))
@@ -174,6 +179,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._releases = Folder(spark, f"{self.root}/_releases")
+        self._last_seen = 0
 
     def snapshot(self) -> Snapshot:
         """The latest release, for reading several tables in one consistent state."""
@@ -193,7 +199,7 @@ class Warehouse:
             return
         release["number"] += 1
         try:
-            self._releases.create_text(f"{release['number']:010}.json", json.dumps(release))
+            self._releases.create_text(_release_file(release["number"]), json.dumps(release))
         except FileExistsError as error:
             raise ConcurrentWriteError(self.root) from error
 
@@ -218,7 +224,12 @@ class Warehouse:
         return unused
 
     def _latest(self) -> dict:
-        names = [name for name in self._releases.names() if name.endswith(".json")]
-        if not names:
+        # Releases are listed once and then counted up, as a stream adds one with every batch.
+        if not self._last_seen:
+            names = (name for name in self._releases.names() if name.endswith(".json"))
+            self._last_seen = max((int(name.removesuffix(".json")) for name in names), default=0)
+        while self._releases.has(_release_file(self._last_seen + 1)):
+            self._last_seen += 1
+        if not self._last_seen:
             return {"number": 0, "tables": {}, "progress": {}}
-        return json.loads(self._releases.read_text(names[-1]))
+        return json.loads(self._releases.read_text(_release_file(self._last_seen)))

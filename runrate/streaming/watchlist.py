@@ -64,6 +64,10 @@ def watch_at_risk(
         draft.replace(WATCHLIST, unchanged.unionByName(listed))
 
     if WATCHLIST not in warehouse.snapshot():
-        no_update = {"update_id": F.lit(None).cast("bigint"), "changed_at": F.lit(None).cast("timestamp")}
+        no_update = {
+            "update_id": F.lit(None).cast("bigint"),
+            "changed_at": F.lit(None).cast("timestamp"),
+        }
         warehouse.store(WATCHLIST, _entries(raw_subscriptions.withColumns(no_update), as_of))
-    return sink.start(_deciding_updates(updates), warehouse, "watch_at_risk", apply, "update", every)
+    decisions = _deciding_updates(updates)
+    return sink.start(decisions, warehouse, "watch_at_risk", apply, "update", every)

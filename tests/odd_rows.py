@@ -12,13 +12,19 @@ from runrate.sources.schemas import EXTRACTS
 from tests.support import at, change, customer, order, product, subscription
 
 MISSING = [None, "", "NULL", " NULL ", "\t", "\N{EM SPACE}"]
-BAD_DATES = ["2021-02-30", "17/03/2022", "2024", "2024-1-5", "2024-01-05T10:00", "0000-01-01", "null"]
+BAD_DATES = [
+    *("2021-02-30", "17/03/2022", "2024", "2024-1-5"),
+    *("2024-01-05T10:00", "0000-01-01", "null"),
+]
 EXPIRIES = [
     *("2025-03-15", "2026-05-31", "2026-06-01", "2026-06-30", "2026-07-01"),
     *("2026-08-31", "2026-09-01", "2026-09-30", "2026-10-01", "2030-02-28"),
 ]
 STATUSES = [*STATUS_CODES, "UNPAID", "UNPAID", " CANCELLED ", "unpaid", "ACTIVE", "", " NULL"]
-CATEGORIES = ["Names,", "Names,,,,", " Mail,", "Mail", "Hosting,,", "Réclame,", "Names,, ", ",", None]
+CATEGORIES = [
+    *("Names,", "Names,,,,", " Mail,", "Mail", "Hosting,,"),
+    *("Réclame,", "Names,, ", ",", None),
+]
 
 
 class _Dice(random.Random):
@@ -60,7 +66,12 @@ def _order(dice: _Dice) -> dict:
 
 def _orders(dice: _Dice) -> list[dict]:
     rows = [_order(dice) for _ in range(700)]
-    variations = [{}, {"loaded_at": at("2026-05-01")}, {"currency": "USD"}, {"duration_months": "12.00"}]
+    variations = [
+        {},
+        {"loaded_at": at("2026-05-01")},
+        {"currency": "USD"},
+        {"duration_months": "12.00"},
+    ]
     copies = [{**dice.choice(rows), **dice.choice(variations)} for _ in range(120)]
     repriced = [order(**{**dice.choice(rows), "productprice": "9"}) for _ in range(20)]
     extremes = [
@@ -129,7 +140,8 @@ def _extract_lines(dice: _Dice, tables: dict[str, list[dict]]) -> list[dict]:
         names = list(declared)
         layouts = [names, names[::-1], [*names, "remark"], names[1:], [*names, names[0]]]
         for number, columns in enumerate(layouts):
-            header = dice.choice(["{}", "{},,,,", "\N{BYTE ORDER MARK}{},"]).format(";".join(columns))
+            damage = dice.choice(["{}", "{},,,,", "\N{BYTE ORDER MARK}{},"])
+            header = damage.format(";".join(columns))
             rows = dice.choices(tables[f"raw_{kind}"], k=30)
             lines = [_line(dice, row, columns, header) for row in rows]
             files[f"{kind}_{number}.csv"] = [header, *lines]

@@ -59,7 +59,8 @@ def customer(client_id: int | None, **values) -> dict:
 
 def product(product_id: int | str, category: str | None = "Names", **values) -> dict:
     """A raw catalogue row."""
-    return {"product_id": str(product_id), "product_code": "P", "product_cat_desc": category, **values}
+    defaults = {"product_code": "P", "product_cat_desc": category}
+    return {"product_id": str(product_id), **defaults, **values}
 
 
 def subscription(subscription_id: int, **values) -> dict:

@@ -28,7 +28,10 @@ def test_linked_groups(spark):
     tangle = [(dice.randrange(-80, 0), dice.randrange(6000, 6090)) for _ in range(130)]
     loners = [(2000, None), (2001, None), (2002, 7000), (2002, 7000)]
     holdings = chain + crowd + tangle + loners
-    rows = [order(client_id=c, subscription_id="NULL" if s is None else str(s)) for c, s in holdings]
+    rows = [
+        order(client_id=client, subscription_id="NULL" if held is None else str(held))
+        for client, held in holdings
+    ]
     unreadable_link = order(client_id=2000, subscription_id="5000", orderdate="soon")
 
     orders = cleaning.type_orders(frame(spark, "raw_orders", [*rows, unreadable_link]))

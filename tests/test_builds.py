@@ -121,7 +121,7 @@ def test_a_failed_model_stops_only_what_depends_on_it(spark, warehouse):
     assert checked_build(warehouse, models_with(spark))
     good = warehouse.snapshot()
 
-    faulty = {"raw_products": [product(10), product(10)], "raw_customers": [customer(1), customer(2)]}
+    faulty = {"raw_products": [product(10)] * 2, "raw_customers": [customer(1), customer(2)]}
     assert not checked_build(warehouse, models_with(spark, **faulty))
     skipped = {"dim_products", "fct_orders", "fct_mrr_monthly", "fct_mrr_waterfall"}
     assert statuses(warehouse, "failed") == {"stg_products"}

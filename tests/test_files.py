@@ -26,7 +26,10 @@ def test_text_survives_a_round_trip(spark, tmp_path):
 
 def test_numbers_survive_a_round_trip_and_missing_text_becomes_null(spark, tmp_path):
     numbers = {"client_id": -(2**63), "quantity": 2**63 - 1, "productprice": "-99999999999999.9999"}
-    written = [order(**numbers, renewcode="", currency="NULL"), order(productprice="0", quantity=None)]
+    written = [
+        order(**numbers, renewcode="", currency="NULL"),
+        order(productprice="0", quantity=None),
+    ]
     expected = [order(**numbers, renewcode=None, currency=None), written[1]]
     write_extract(frame(spark, "raw_orders", written).drop("loaded_at"), str(tmp_path / "orders"))
     loaded = read_extract(spark, str(tmp_path / "orders"), "orders")
@@ -36,8 +39,10 @@ def test_numbers_survive_a_round_trip_and_missing_text_becomes_null(spark, tmp_p
 @pytest.mark.parametrize("multiline", [True, False])
 def test_fields_are_taken_by_repaired_name(spark, tmp_path, multiline):
     file = tmp_path / "customers.csv"
-    file.write_text("segment;remark;join_date;client_country;client_id,,\r\nHome;x;;NA;7\r\n", "utf-8-sig")
-    assert rows_of(read_extract(spark, str(file), "customers", multiline)) == [(7, "NA", None, "Home")]
+    header = "segment;remark;join_date;client_country;client_id,,"
+    file.write_text(f"{header}\r\nHome;x;;NA;7\r\n", "utf-8-sig")
+    loaded = read_extract(spark, str(file), "customers", multiline)
+    assert rows_of(loaded) == [(7, "NA", None, "Home")]
 
 
 @pytest.mark.parametrize(

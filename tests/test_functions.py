@@ -118,7 +118,8 @@ def test_ratios_are_rounded_once(spark):
         near_a_tie = whole * Decimal(dice.randrange(-999, 999, 2)) / 200
         cases.append((near_a_tie + Decimal(dice.randint(-1, 1)).scaleb(-4), whole))
     results = evaluate(spark, money.ratio, "part decimal(28,4), whole bigint", cases)
-    assert results == [rounded(Fraction(part) / whole, 2) if whole else None for part, whole in cases]
+    exact = [Fraction(part) / whole if whole else None for part, whole in cases]
+    assert results == [None if value is None else rounded(value, 2) for value in exact]
 
 
 def test_months_ignore_the_day(spark):

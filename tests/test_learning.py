@@ -57,7 +57,7 @@ def test_lapse_risk_scores_every_odd_term_without_looking_ahead(spark, odd_sourc
     scored = score(models.order_rows)
     assert [row[:3] for row in scored] == [
         (subscription, expiry, not renewed if expiry < date(2026, 6, 1) else None)
-        for subscription, expiry, renewed in rows_of(stated(odd_source, "subscription_terms"))
+        for subscription, expiry, renewed, _ in rows_of(stated(odd_source, "subscription_terms"))
         if expiry >= CUTOFF
     ]
     probabilities = {row[:2]: row[3] for row in scored}
@@ -115,7 +115,7 @@ def test_recommendations_beat_the_most_widely_held_category(spark, large_source,
     adders = rows_of(advice, "client_id", "recommended_category")
     hits = sum(category in later[client] for client, category in adders)
     popular_hits = sum(
-        next(category for category in by_popularity if category not in held[client]) in later[client]
+        next(offer for offer in by_popularity if offer not in held[client]) in later[client]
         for client, _ in adders
     )
     assert len(adders) >= 500

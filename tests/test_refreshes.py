@@ -133,7 +133,8 @@ def test_merging_order_changes_survives_a_stop(spark, warehouse):
     with warehouse.publish() as draft:
         order_lines.land_orders(draft, frame(spark, "raw_orders", [JANUARY, FEBRUARY]))
     unreadable = change(3, "I", order(expiredate="never"))
-    feed = frame(spark, "order_changes", [change(1, "D", JANUARY), change(2, "I", JUNE), unreadable])
+    corrections = [change(1, "D", JANUARY), change(2, "I", JUNE)]
+    feed = frame(spark, "order_changes", [*corrections, unreadable])
     with stopped():
         order_lines.merge_changes(warehouse, feed)
     order_lines.merge_changes(warehouse, feed)

@@ -28,7 +28,8 @@ def test_distinct_clients_of_overlapping_months(spark):
 
 
 def test_active_clients_on_odd_rows(spark, odd_source):
-    monthly = rows_of(stated(odd_source, "mrr_monthly"), "month_date", "product_cat_desc", "client_id")
+    columns = ("month_date", "product_cat_desc", "client_id")
+    monthly = rows_of(stated(odd_source, "mrr_monthly"), *columns)
     dated = [row for row in monthly if row[0]]
 
     def clients(last, category, months):
@@ -67,7 +68,8 @@ def test_price_quantiles_on_odd_rows(spark, tmp_path):
         order(productprice=None, product_id=20),
         *(order(productprice=price, product_id=None) for price in ("-5", "0.01", "0.01")),
     ]
-    source = write_source(tmp_path, raw_orders=orders, raw_products=[product(10), product(20, "Mail")])
+    products = [product(10), product(20, "Mail")]
+    source = write_source(tmp_path, raw_orders=orders, raw_products=products)
     assert rows_of(estimates.approx_price_quantiles(spark, source)) == [
         (None, 3, -5, -5, *[Decimal("0.01")] * 4),
         ("Names", 1, *[huge] * 6),
@@ -89,8 +91,9 @@ def test_frequent_values_among_very_many_rare_ones(spark):
 
 
 def test_frequent_values_on_odd_rows(spark, tmp_path):
-    customers = [customer(1, join_date="NULL"), customer(2, join_date=""), customer(3, join_date=None)]
-    source = write_source(tmp_path, raw_orders=[order(product_id=None)] * 2, raw_customers=customers)
+    customers = [customer(n, join_date=joined) for n, joined in enumerate(["NULL", "", None])]
+    orders = [order(product_id=None)] * 2
+    source = write_source(tmp_path, raw_orders=orders, raw_customers=customers)
     assert rows_of(estimates.approx_frequent_values(spark, source)) == [
         ("raw_customers", "join_date", "", 1, 2),
         ("raw_customers", "join_date", "NULL", 1, 2),

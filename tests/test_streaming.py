@@ -80,7 +80,8 @@ def test_a_running_watchlist_follows_the_updates(spark, warehouse, tmp_path):
         every="100 milliseconds",
     )
     try:
-        assert listed_after(change(7, "U", unpaid(3)), change(8, "D", unpaid(2))) == [(1, None), (3, 7)]
+        added_and_deleted = (change(7, "U", unpaid(3)), change(8, "D", unpaid(2)))
+        assert listed_after(*added_and_deleted) == [(1, None), (3, 7)]
         assert listed_after(change(5, "U", unpaid(2)), change(9, "U", subscription(1))) == [(3, 7)]
     finally:
         query.stop()

@@ -59,7 +59,8 @@ def test_a_month_is_read_from_its_own_files(spark, warehouse):
     rows = cells(spark, [JAN, FEB, None])
     stored = warehouse.store(TABLE, rows)
     assert_same(stored, rows)
-    assert all("=2024-02-01/" in file for file in warehouse.snapshot().read(TABLE, {FEB}).inputFiles())
+    february = warehouse.snapshot().read(TABLE, {FEB}).inputFiles()
+    assert february and all("=2024-02-01/" in file for file in february)
     plan = executed_plan(stored.where(F.col("month_date") == FEB))
     assert "PartitionFilters: [isnotnull(month_date" in plan
 
