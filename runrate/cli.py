@@ -1,14 +1,16 @@
 """The command line: ``python -m runrate <job> ...``.
 
-The exit status is 0 on success, 1 when a data test failed and 2 when the input was refused.
+The exit status is 0 on success, 2 when the input was refused and 3 when a data test failed.
 """
 
 import argparse
 import inspect
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from runrate.plans import checked_build, intake, kpi_report, load, quality
@@ -24,7 +26,8 @@ from runrate.sources.schemas import SchemaError
 from runrate.sources.tables import check_raw_tables, read_feeds, read_table
 from runrate.sources.warehouse import Warehouse
 
-SUCCESS, TESTS_FAILED, INPUT_REFUSED = 0, 1, 2
+# Python itself exits with 1 when a job crashes, which is the only case that a retry can mend.
+SUCCESS, INPUT_REFUSED, TESTS_FAILED = 0, 2, 3
 
 _SHOWN_ROWS = 200
 
@@ -47,6 +50,15 @@ def _deliver(rows: DataFrame, save: str | None) -> None:
         _show(rows)
 
 
+@contextmanager
+def _reporting_changes(spark: SparkSession, output: str) -> Iterator[Warehouse]:
+    """The warehouse in ``output``; when the block ends, says which of its tables have changed."""
+    warehouse = Warehouse(spark, output)
+    before = warehouse.snapshot()
+    yield warehouse
+    print("Updated:", ", ".join(warehouse.snapshot().changed_since(before)) or "nothing")
+
+
 def _models(warehouse: Warehouse, args: argparse.Namespace) -> Models:
     if args.source is None:
         return Models(warehouse.snapshot().read, args.as_of, args.grace_days)
@@ -92,22 +104,24 @@ def _full_run(spark: SparkSession, args: argparse.Namespace) -> bool:
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply change feeds to the stored marts and move their as-of date."""
     feeds = read_feeds(spark, args.feeds) if args.feeds else {}
-    refresh(Warehouse(spark, args.output), **feeds, as_of=args.as_of)
+    with _reporting_changes(spark, args.output) as warehouse:
+        refresh(warehouse, **feeds, as_of=args.as_of)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Update the monthly MRR table with the order rows loaded since the last run."""
     raw = [read_table(spark, args.source, table) for table in ("raw_orders", "raw_products")]
-    intake.ingest(Warehouse(spark, args.output), *raw, args.until)
+    with _reporting_changes(spark, args.output) as warehouse:
+        intake.ingest(warehouse, *raw, args.until)
 
 
 def _kpis(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store all KPIs of the stored marts as one table, or show a single KPI."""
-    warehouse = Warehouse(spark, args.output)
     if args.only:
-        result = kpi_report.compute_kpi(warehouse.snapshot(), args.only)
+        result = kpi_report.compute_kpi(Warehouse(spark, args.output).snapshot(), args.only)
         _show(result.orderBy(result.columns[0]))
-    else:
+        return
+    with _reporting_changes(spark, args.output) as warehouse:
         kpi_report.publish_kpis(warehouse)
 
 
@@ -135,7 +149,7 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the many small files that streams and incremental runs leave."""
-    with Warehouse(spark, args.output).publish() as draft:
+    with _reporting_changes(spark, args.output) as warehouse, warehouse.publish() as draft:
         for table in draft.tables():
             draft.compact(table)
 
@@ -209,7 +223,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return SUCCESS
     try:
         passed = args.job(get_session(), args)
-    except (SchemaError, UnreadableValueError, UsageError) as error:
+    except (AnalysisException, SchemaError, UnreadableValueError, UsageError) as error:
         print(f"runrate: {error}", file=sys.stderr)
         return INPUT_REFUSED
     return TESTS_FAILED if passed is False else SUCCESS

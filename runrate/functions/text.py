@@ -17,7 +17,9 @@ def trim(text: Column | str) -> Column:
 
 def upper(text: Column | str) -> Column:
     """Upper-case by the Unicode root rules, so that the executor's locale plays no part."""
-    return F.upper(F.collate(text, "UNICODE")).cast("string collate UTF8_BINARY")
+    by_root_rules = F.upper(F.collate(text, "UNICODE")).cast("string collate UTF8_BINARY")
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, F.upper(text)).otherwise(by_root_rules)
 
 
 def strip_trailing_commas(text: Column | str) -> Column:

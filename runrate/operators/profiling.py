@@ -74,23 +74,20 @@ def profile_numeric(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Spark's exact ``percentile`` holds all distinct values in one task; these stay spread out.
     """
-    ranked = with_running_count(frequencies(rows, columns), "column_name", ["value"], _non_null())
     value, count = F.col("value"), F.sum(_non_null())
-    means = ranked.groupBy("column_name").agg(
-        F.try_divide(F.sum(value * _non_null()).cast("double"), count).alias("mean")
+    totals = {"overall": _non_null(), "value_sum": value * _non_null().cast("decimal(19,0)")}
+    ranked = with_running_count(
+        frequencies(rows, columns), "column_name", ["value"], _non_null(), **totals
     )
-    squared_deviations = F.sum(_non_null() * (value - F.col("mean")) ** 2)
-    return (
-        ranked.join(means, "column_name")
-        .groupBy("column_name")
-        .agg(
-            count.alias("n"),
-            F.max("mean").alias("mean"),
-            F.sqrt(F.try_divide(squared_deviations, count - 1)).alias("stddev"),
-            F.min(value).cast("double").alias("min_value"),
-            *(_quantile(share).alias(name) for name, share in QUARTILES.items()),
-            F.max(value).cast("double").alias("max_value"),
-        )
+    mean = F.try_divide(F.col("value_sum").cast("double"), "overall")
+    squared_deviations = F.sum(_non_null() * (value - mean) ** 2)
+    return ranked.groupBy("column_name").agg(
+        count.alias("n"),
+        F.max(mean).alias("mean"),
+        F.when(count > 1, F.sqrt(F.try_divide(squared_deviations, count - 1))).alias("stddev"),
+        F.min(value).cast("double").alias("min_value"),
+        *(_quantile(share).alias(name) for name, share in QUARTILES.items()),
+        F.max(value).cast("double").alias("max_value"),
     )
 
 
@@ -159,11 +156,10 @@ def value_counts(
     """
     occurs = F.col("occurrences") > 0 if keep_null else F.isnotnull("value")
     counts = frequencies(rows, list(top)).where(occurs)
-    ranked = with_running_count(counts, "column_name", [F.desc("occurrences"), "value"], F.lit(1))
-    totals = ranked.groupBy("column_name").agg(F.sum("occurrences").alias("total"))
+    order = [F.desc("occurrences"), "value"]
+    ranked = with_running_count(counts, "column_name", order, F.lit(1), total=F.col("occurrences"))
     limit = F.coalesce(*(F.when(F.col("column_name") == name, n) for name, n in top.items()))
-    listed = ranked.where(limit.isNull() | (F.col("preceding") < limit))
-    return listed.join(totals, "column_name").select(
+    return ranked.where(limit.isNull() | (F.col("preceding") < limit)).select(
         "column_name",
         "value",
         (F.col("preceding") + 1).cast("int").alias("place"),

@@ -20,22 +20,20 @@ def cut_into_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
 
 
 def with_running_count(
-    rows: DataFrame, group: str, order: Sequence[Column | str], weight: Column
+    rows: DataFrame, group: str, order: Sequence[Column | str], weight: Column, **totals: Column
 ) -> DataFrame:
-    """Add ``preceding``, the weight of the group's earlier rows, and ``overall``, that of all."""
+    """Add ``preceding``, the summed ``weight`` of the group's earlier rows.
+
+    Each keyword adds a column with the sum of its expression over the whole group.
+    """
     ranged = cut_into_ranges(rows, group, *order)
     earlier = (Window.unboundedPreceding, -1)
-    earlier_ranges = Window.partitionBy(group).orderBy("range_no").rowsBetween(*earlier)
+    all_ranges = Window.partitionBy(group)
+    earlier_ranges = all_ranges.orderBy("range_no").rowsBetween(*earlier)
     earlier_rows = Window.partitionBy(group, "range_no").orderBy(*order).rowsBetween(*earlier)
-    carried = (
-        ranged.groupBy(group, "range_no")
-        .agg(F.sum(weight).alias("weight"))
-        .select(
-            group,
-            "range_no",
-            F.sum("weight").over(earlier_ranges).alias("carried"),
-            F.sum("weight").over(Window.partitionBy(group)).alias("overall"),
-        )
+    carried = ranged.groupBy(group, "range_no").agg(
+        F.sum(F.sum(weight)).over(earlier_ranges).alias("carried"),
+        *(F.sum(F.sum(value)).over(all_ranges).alias(name) for name, value in totals.items()),
     )
     return (
         ranged.withColumn("preceding", F.sum(weight).over(earlier_rows))

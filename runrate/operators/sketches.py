@@ -41,8 +41,10 @@ def client_sketches(revenue: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_clients(sketch: Column | str) -> Column:
-    return F.hll_sketch_estimate(F.hll_union_agg(sketch))
+def _estimate(sketch: Column) -> Column:
+    # A sketch filled one value at a time estimates from their order as well. United with itself it
+    # uses its registers alone, so the same clients always give the same figure.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
 
 def clients_between(sketches: DataFrame, first_month: date, last_month: date) -> DataFrame:
@@ -50,7 +52,7 @@ def clients_between(sketches: DataFrame, first_month: date, last_month: date) ->
     return (
         sketches.where(F.col("month_date").between(first_month, last_month))
         .groupBy("product_cat_desc")
-        .agg(_distinct_clients("clients").alias("clients"))
+        .agg(_estimate(F.hll_union_agg("clients")).alias("clients"))
     )
 
 
@@ -61,8 +63,8 @@ def trailing_clients(sketches: DataFrame, months: int = 12) -> DataFrame:
         sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
         .groupBy(F.add_months("month_date", age).alias("month_date"), "product_cat_desc")
         .agg(
-            F.max(F.when(age == 0, F.hll_sketch_estimate("clients"))).alias("clients_month"),
-            _distinct_clients("clients").alias(f"clients_{months}m"),
+            F.max(F.when(age == 0, _estimate(F.col("clients")))).alias("clients_month"),
+            _estimate(F.hll_union_agg("clients")).alias(f"clients_{months}m"),
         )
         .dropna(subset=["clients_month"])
     )

@@ -44,7 +44,7 @@ class _Run:
 
         self.built[model] = self._build(model)
         # There is one result per declared check, whatever the size of the model.
-        results = quality.evaluate_model(model, self.built).collect()
+        results = quality.evaluate_model(model, self.built, count_rows=True).collect()
         row_count = max(result.row_count or 0 for result in results)
         failed = sum(not result.passed for result in results)
         self.results.extend(results)

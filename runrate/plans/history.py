@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from runrate.operators.history import first_versions, subscription_history
 from runrate.plans.feeds import SUBSCRIPTION_FEED, log_of, record_changes
+from runrate.sources.scratch import materialize
 from runrate.sources.warehouse import Warehouse
 
 HISTORY = "subscription_history"
@@ -20,7 +21,7 @@ def record_history(warehouse: Warehouse, subscriptions: DataFrame, updates: Data
         history = draft.read(HISTORY) if HISTORY in draft else first_versions(subscriptions)
         new = record_changes(draft, HISTORY, SUBSCRIPTION_FEED, updates)
         if new is not None:
-            touched = new.select("subscription_id").distinct()
+            touched = materialize(new.select("subscription_id").distinct())
             replayed = subscription_history(
                 history.where(F.isnull("valid_from")).join(touched, "subscription_id", "left_semi"),
                 draft.read(log_of(HISTORY)).join(touched, "subscription_id", "left_semi"),

@@ -22,23 +22,27 @@ def _monthly(lines: DataFrame, raw_products: DataFrame) -> DataFrame:
     return marts.mrr_monthly(facts, F.max("first_run").alias("last_run"))
 
 
+def _restate(draft: Draft, touched: DataFrame, raw_products: DataFrame) -> None:
+    """Work out the cells of some clients and months again, since distinct counts do not add up."""
+    months = months_in(touched, "order_month")
+    lines = matching(draft.read(REVENUE_LINES, months), touched, touched.columns)
+    cells = touched.withColumnRenamed("order_month", "month_date")
+    unchanged = without(draft.read(MONTHLY, months), cells, cells.columns)
+    draft.replace_months(MONTHLY, unchanged.unionByName(_monthly(lines, raw_products)), months)
+
+
 def take_in(draft: Draft, raw_rows: DataFrame, raw_products: DataFrame, run: int) -> None:
     """Store the new valid lines of a batch of raw order rows, and update the monthly table.
 
-    Distinct counts do not add up, so the cells of each client and month with a new line are worked
-    out again from all their stored lines. ``last_run`` is the run of the newest of them.
+    A cell's ``last_run`` is the latest run that brought it a line not seen before.
     """
     valid = cleaning.clean_orders(raw_rows).where("is_revenue_valid")
     landed = land(draft, REVENUE_LINES, raw_rows, valid.withColumn("first_run", F.lit(run)))
     if MONTHLY not in draft:
         draft.replace(MONTHLY, _monthly(draft.read(REVENUE_LINES), raw_products))
     elif landed is not None:
-        months = months_in(landed, "order_month")
-        touched = landed.select("client_id", "order_month").distinct()
-        lines = matching(draft.read(REVENUE_LINES, months), touched, touched.columns)
-        cells = touched.withColumnRenamed("order_month", "month_date")
-        unchanged = without(draft.read(MONTHLY, months), cells, cells.columns)
-        draft.replace_months(MONTHLY, unchanged.unionByName(_monthly(lines, raw_products)), months)
+        with staged(draft.spark, landed.select("client_id", "order_month").distinct()) as touched:
+            _restate(draft, touched, raw_products)
 
 
 def _just_after_latest(raw_orders: DataFrame) -> datetime:

@@ -11,7 +11,7 @@ from runrate.functions.dates import is_in_months, month_start
 from runrate.functions.parsing import parse_date
 from runrate.operators import changes, cleaning
 from runrate.operators.conversion import rejected_rows
-from runrate.operators.frames import matching, without
+from runrate.operators.frames import without
 from runrate.plans.branches import side_by_side
 from runrate.plans.feeds import ORDER_FEED, log_of, record_changes
 from runrate.plans.quarantine import quarantine_of
@@ -35,20 +35,28 @@ def _order_months(raw_rows: DataFrame) -> set[date | None]:
     return months_in(raw_rows.select(month.alias("month")), "month")
 
 
+def _not_among(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """A few lines without those among very many stored ones.
+
+    An anti join alone would shuffle all stored lines. Sifting them by the hashes of the few first
+    leaves next to nothing, and is done during the scan if the hashes are small enough to broadcast.
+    """
+    digest = F.xxhash64(*ORDER_LINE).alias("digest")
+    alike = stored.select(*ORDER_LINE, digest).join(lines.select(digest), "digest", "left_semi")
+    return without(lines, alike, ORDER_LINE)
+
+
 def land(draft: Draft, table: str, raw_rows: DataFrame, lines: DataFrame) -> DataFrame | None:
     """Append those ``lines`` of a batch of ``raw_rows`` that a table lacks, and give them, if any.
 
     The table is the only memory, so a copy is recognised however late it comes. Only the batch's
-    own months are searched, and only stored lines with one of its order codes are compared. The
-    batch's unreadable rows are added to the table's quarantine.
+    own months are searched. Its unreadable rows are added to the table's quarantine.
     """
 
     def append_new_lines() -> DataFrame | None:
         new = lines.withColumn("order_month", month_start("orderdate"))
         if table in draft:
-            stored = draft.read(table, _order_months(raw_rows))
-            similar = matching(stored, raw_rows.select("ordercode").distinct(), ["ordercode"])
-            new = without(new, similar, ORDER_LINE)
+            new = _not_among(new, draft.read(table, _order_months(raw_rows)))
         return draft.append(table, new)
 
     rejected = rejected_rows(raw_rows, "raw_orders")

@@ -1,6 +1,8 @@
 """The data tests declared on the ten models, and the report of their failures."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -80,27 +82,35 @@ def _result(check: Check, failures: Column) -> Column:
     )
 
 
-def evaluate_model(model: str, models: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per check of a model. The checks that share one pass carry its ``row_count`` too.
+def _row_results(rows: DataFrame, row_checks: Sequence[Check], count_rows: bool) -> DataFrame:
+    failing = {check: _ROW_CHECKS[check.name](check.column) for check in row_checks}
+    results = F.array(*(_result(check, F.count_if(fails)) for check, fails in failing.items()))
+    if count_rows:
+        return rows.agg(results.alias("results"), F.count("*").alias("row_count"))
+    # Spark pushes this filter down, so a model is hardly worked out for the rows that pass.
+    return rows.where(reduce(or_, failing.values())).agg(results.alias("results"))
+
+
+def evaluate_model(
+    model: str, models: Mapping[str, DataFrame], count_rows: bool = False
+) -> DataFrame:
+    """One row per check of a model. With ``count_rows``, the row checks carry ``row_count``.
 
     ``client_exists`` is left out if ``models`` has no customer dimension to look in.
     """
     rows = models[model]
-    in_one_pass, passes = [], []
-    for check in CHECKS[model]:
-        if check.name in _ROW_CHECKS:
-            in_one_pass.append(_result(check, F.count_if(_ROW_CHECKS[check.name](check.column))))
-        elif check.name != "client_exists" or "dim_customers" in models:
-            result = F.array(_result(check, F.count("*"))).alias("results")
-            offenders = _offenders(check, rows, models)
-            passes.append(offenders.agg(result, F.lit(None).alias("row_count")))
-    passes.append(rows.agg(F.array(*in_one_pass).alias("results"), F.count("*").alias("row_count")))
-    return union_all(passes).select(F.lit(model).alias("model"), F.inline("results"), "row_count")
+    runnable = [c for c in CHECKS[model] if c.name != "client_exists" or "dim_customers" in models]
+    report = _row_results(rows, [c for c in runnable if c.name in _ROW_CHECKS], count_rows)
+    for check in (c for c in runnable if c.name not in _ROW_CHECKS):
+        result = F.array(_result(check, F.count("*"))).alias("results")
+        counted = _offenders(check, rows, models).agg(result)
+        report = report.unionByName(counted, allowMissingColumns=True)
+    return report.select(F.lit(model).alias("model"), F.inline("results"), "*").drop("results")
 
 
 def evaluate(models: Mapping[str, DataFrame]) -> DataFrame:
     """One row per declared check. A failed check does not stop the others."""
-    return union_all(evaluate_model(model, models) for model in CHECKS).drop("row_count")
+    return union_all(evaluate_model(model, models) for model in CHECKS)
 
 
 def store_report(draft: Draft, models: Mapping[str, DataFrame]) -> bool:

@@ -76,7 +76,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         # File names come percent-encoded, and a plus in them is not a space.
         F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
         (F.col("position") + F.col("offset")).alias("line_no"),
-        "line_text",
+        # Spark drops the byte order mark of a header, so it has to go from its repeats as well.
+        F.ltrim("line_text", F.lit("\N{BYTE ORDER MARK}")).alias("line_text"),
     )
 
 

@@ -15,7 +15,9 @@ def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
 
 def _check_table(spark: SparkSession, source: str, table: str) -> None:
     stored = spark.read.parquet(f"{source}/{table}.parquet")
-    require_columns(table, dict(stored.dtypes), TABLES[table])
+    # A timestamp stored without a time zone is read as UTC.
+    found = {name: data_type.removesuffix("_ntz") for name, data_type in stored.dtypes}
+    require_columns(table, found, TABLES[table])
 
 
 def _present(spark: SparkSession, source: str, tables: Sequence[str]) -> list[str]:
@@ -47,5 +49,6 @@ def stream_table(
     """Read an input table as a stream of the files that arrive in it."""
     # Spark insists that a plain path be a folder, whereas a pattern may also match one file.
     pattern = f"{source}/{{{table}.parquet}}"
-    reader = spark.readStream.schema(ddl(TABLES[table]))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    # By default, a file moved in with a timestamp over a week old would be passed over in silence.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(ddl(TABLES[table])).options(**options).parquet(pattern)

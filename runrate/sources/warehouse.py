@@ -100,6 +100,10 @@ class Snapshot:
         folders = self._tables[table]["folders"]
         return [folder for folder in folders if months is None or _month_of(folder) in months]
 
+    def changed_since(self, earlier: "Snapshot") -> list[str]:
+        """The tables that are new, or of which some part was written again."""
+        return [name for name in self.tables() if self._tables[name] != earlier._tables.get(name)]
+
     def read(self, table: str, months: Months | None = None, private: bool = False) -> DataFrame:
         """A table, or only the given months of it. A filter on its month prunes files as well."""
         folders = self.folders(table, months)
@@ -157,6 +161,7 @@ class Draft(Snapshot):
             self._tables.pop(table, None)
 
     def _write(self, table: str, rows: DataFrame) -> list[str]:
+        # The letter keeps Spark from trying to read the name as a number.
         load = f"load=x{uuid4().hex}"
         location = f"{self._root}/{table}/{load}"
         layout = LAYOUTS.get(table)
@@ -210,18 +215,23 @@ class Warehouse:
         return draft.read(table)
 
     def unused_folders(self) -> list[str]:
-        """The loads that the latest release has no use for, which a retention job may remove."""
+        """The folders that the latest release has no use for, which a retention job may remove."""
         snapshot = self.snapshot()
-        unused = []
-        for table in Folder(self.spark, self.root).names():
-            folders = snapshot.folders(table) if table in snapshot else []
-            used = {folder.partition("/")[0] for folder in folders}
-            unused += [
-                f"{self.root}/{table}/{name}"
-                for name in Folder(self.spark, f"{self.root}/{table}").names()
-                if name.startswith("load=") and name not in used
-            ]
-        return unused
+        used = {f"{name}/{part}" for name in snapshot.tables() for part in snapshot.folders(name)}
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+
+        def partitions(parent: str) -> list[str]:
+            names = Folder(self.spark, f"{self.root}/{parent}").names()
+            return [f"{parent}/{name}" for name in names if "=" in name]
+
+        tables = (name for name in Folder(self.spark, self.root).names() if name[0] != "_")
+        loads = (load for table in tables for load in partitions(table) if "/load=" in load)
+        return [
+            f"{self.root}/{folder}"
+            for load in loads
+            for folder in (partitions(load) if load in partly_used else [load])
+            if folder not in used
+        ]
 
     def _latest(self) -> dict:
         # Releases are listed once and then counted up, as a stream adds one with every batch.

@@ -86,14 +86,14 @@ def frame(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame
     return spark.createDataFrame(arrow_table(table, rows))
 
 
-def deliver(source: Path | str, table: str, rows: Iterable[Mapping]) -> None:
-    """Add one file of rows to a table of a source folder."""
+def deliver(source: Path | str, table: str, rows: Iterable[Mapping]) -> Path:
+    """Add one file of rows to a table of a source folder, and give its path."""
     folder = Path(source) / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     # A running stream ignores hidden files, and so never sees a half-written one.
     hidden = folder / f".{len(list(folder.iterdir())):04}.parquet"
     pq.write_table(arrow_table(table, rows), hidden)
-    hidden.rename(folder / hidden.name.lstrip("."))
+    return hidden.rename(folder / hidden.name.lstrip("."))
 
 
 def write_source(folder: Path, **tables: Iterable[Mapping]) -> str:

@@ -74,10 +74,10 @@ def test_loading_a_folder_accounts_for_every_line(warehouse, tmp_path):
     long_field = '"' + '"";' * 20_000 + '"'
     files = {
         "customers_1.csv": [
-            f"{HEADER},,",
+            f"\N{BYTE ORDER MARK}{HEADER},,",
             '1;"P;T";NULL;"say ""hi"""',
             "",
-            f"{HEADER},,",
+            f"\N{BYTE ORDER MARK}{HEADER},,",
             '2;"PT;;Home',
             "3;PT",
             "4,5;PT;;Home",

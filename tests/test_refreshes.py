@@ -48,11 +48,6 @@ def feeds(spark, **tables):
     return {table: frame(spark, table, rows) for table, rows in tables.items()}
 
 
-def all_folders(warehouse):
-    snapshot = warehouse.snapshot()
-    return {table: snapshot.folders(table) for table in snapshot.tables()}
-
-
 @pytest.fixture
 def built(spark, warehouse):
     build(warehouse, models_with(spark))
@@ -72,10 +67,10 @@ def test_refresh_equals_a_rebuild_despite_a_stop_and_a_repeat(spark, built):
         product_updates=[change(1, "U", product(20, "Hosting,,"))],
         subscription_updates=[change(1, "D", subscription(100))],
     )
-    before, folders_before = built.snapshot(), all_folders(built)
+    before = built.snapshot()
     with stopped():
         refresh(built, **delivery, as_of=LATER)
-    assert all_folders(built) == folders_before
+    assert built.snapshot().changed_since(before) == []
 
     after = refresh(built, **delivery, as_of=LATER)
     rebuilt = models_with(
@@ -95,9 +90,8 @@ def test_refresh_equals_a_rebuild_despite_a_stop_and_a_repeat(spark, built):
     unusable = built.read("quarantine_fct_orders_changes")
     assert rows_of(unusable, "change_id", "offending_columns") == [(3, ["op"])]
 
-    folders_after = all_folders(built)
     refresh(built, **delivery, as_of=LATER)
-    assert all_folders(built) == folders_after
+    assert built.snapshot().changed_since(after) == []
 
 
 def test_an_older_change_in_a_later_delivery_does_not_win(spark, built):
@@ -165,10 +159,10 @@ def test_intake_counts_late_lines_once_and_leaves_quiet_months_alone(spark, ware
     assert quiet == first.folders(intake.MONTHLY, {FEB, MAR})
     assert warehouse.read("quarantine_revenue_lines").count() == 1
 
-    folders = all_folders(warehouse)
+    settled = warehouse.snapshot()
     intake.ingest(warehouse, *raw, until=april)
     intake.ingest(warehouse, *raw)
-    assert all_folders(warehouse) == folders
+    assert warehouse.snapshot().changed_since(settled) == []
 
 
 def test_history_is_the_same_in_pieces_and_across_ranges(spark, warehouse, odd_source, many_ranges):
@@ -178,9 +172,9 @@ def test_history_is_the_same_in_pieces_and_across_ranges(spark, warehouse, odd_s
     history.record_history(warehouse, subscriptions, updates)
     assert_same(warehouse.read(history.HISTORY), stated(odd_source, "subscription_history"))
 
-    folders = all_folders(warehouse)
+    settled = warehouse.snapshot()
     history.record_history(warehouse, subscriptions, updates)
-    assert all_folders(warehouse) == folders
+    assert warehouse.snapshot().changed_since(settled) == []
 
 
 def test_a_version_outlasts_whole_ranges_of_idle_updates(spark, warehouse, many_ranges):

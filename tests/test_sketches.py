@@ -9,7 +9,7 @@ import pytest
 
 from runrate.operators import sketches
 from runrate.queries import estimates
-from tests.support import customer, order, product, rows_of, stated, write_source
+from tests.support import assert_same, customer, order, product, rows_of, stated, write_source
 
 
 def test_distinct_clients_of_overlapping_months(spark):
@@ -27,6 +27,17 @@ def test_distinct_clients_of_overlapping_months(spark):
     assert rows_of(spring) == [(None, pytest.approx(50_000, rel=0.05))]
 
 
+def test_repeating_and_reordering_rows_changes_no_estimate(spark):
+    revenue = spark.range(60_000, numPartitions=1).selectExpr(
+        "id AS client_id",
+        "add_months(DATE '2024-01-01', int(sqrt(id) / 8)) AS month_date",
+        "'Names' AS product_cat_desc",
+    )
+    jumbled = revenue.union(revenue).repartition(7)
+    summaries = [sketches.client_sketches(rows) for rows in (revenue, jumbled)]
+    assert_same(*map(sketches.trailing_clients, summaries))
+
+
 def test_active_clients_on_odd_rows(spark, odd_source):
     columns = ("month_date", "product_cat_desc", "client_id")
     monthly = rows_of(stated(odd_source, "mrr_monthly"), *columns)

@@ -1,5 +1,6 @@
 """Streams end with the batch result, however their input is cut and wherever they stop."""
 
+import os
 import random
 from datetime import date
 
@@ -53,7 +54,8 @@ def test_stream_survives_stops_on_either_side_of_publishing(
 
     with stopped(once_published=True):
         query(spark, source, warehouse.root)
-    deliver(source, table, rows[1::2])
+    written_long_ago = (10**9, 10**9)
+    os.utime(deliver(source, table, rows[1::2]), written_long_ago)
     with stopped():
         query(spark, source, warehouse.root)
 

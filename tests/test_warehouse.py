@@ -80,6 +80,10 @@ def test_replacing_months_ends_the_emptied_and_keeps_the_others(spark, warehouse
         draft.replace_months(TABLE, cells(spark, [MAR]), {FEB, MAR, None})
     assert_same(warehouse.read(TABLE), cells(spark, [JAN, MAR]))
     assert warehouse.snapshot().folders(TABLE, {JAN}) == january
+    assert [Path(folder).name for folder in warehouse.unused_folders()] == [
+        "month_date=2024-02-01",
+        "month_date=__HIVE_DEFAULT_PARTITION__",
+    ]
 
 
 def test_compaction_merges_only_the_scattered_months(spark, warehouse):
