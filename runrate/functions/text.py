@@ -24,7 +24,12 @@ def upper(text: Column | str) -> Column:
 
 def strip_trailing_commas(text: Column | str) -> Column:
     """Remove the commas that a spreadsheet export leaves at the very end of a line."""
-    return F.rtrim(text, F.lit(","))
+    return F.regexp_replace(text, r"(?<!,),++\z", "")
+
+
+def strip_byte_order_mark(text: Column | str) -> Column:
+    """Remove the mark that some exports put at the very start of a file."""
+    return F.regexp_replace(text, "\\A\N{BYTE ORDER MARK}", "")
 
 
 def is_missing(text: Column | str) -> Column:

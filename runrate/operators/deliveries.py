@@ -57,7 +57,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
     ``positions`` tells which field holds each declared column of the file's ``kind``.
     """
-    fields = F.split(F.regexp_replace("header_text", "\\A\N{BYTE ORDER MARK}", ""), ";")
+    fields = F.split(text.strip_byte_order_mark("header_text"), ";")
 
     def occurs_once(name: Column) -> Column:
         return F.size(F.filter("names", lambda found: found == name)) == 1

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runrate.operators import cleaning, marts
-from runrate.operators.frames import matching, without
+from runrate.plans.cells import restate_cells
 from runrate.plans.order_lines import land
 from runrate.sources.scratch import staged
-from runrate.sources.warehouse import Draft, Warehouse, months_in
+from runrate.sources.warehouse import Draft, Warehouse
 
 MONTHLY = "mrr_monthly"
 
@@ -17,32 +17,22 @@ MONTHLY = "mrr_monthly"
 REVENUE_LINES = "revenue_lines"
 
 
-def _monthly(lines: DataFrame, raw_products: DataFrame) -> DataFrame:
-    facts = marts.fct_orders(lines, cleaning.clean_products(raw_products), "first_run")
-    return marts.mrr_monthly(facts, F.max("first_run").alias("last_run"))
-
-
-def _restate(draft: Draft, touched: DataFrame, raw_products: DataFrame) -> None:
-    """Work out the cells of some clients and months again, since distinct counts do not add up."""
-    months = months_in(touched, "order_month")
-    lines = matching(draft.read(REVENUE_LINES, months), touched, touched.columns)
-    cells = touched.withColumnRenamed("order_month", "month_date")
-    unchanged = without(draft.read(MONTHLY, months), cells, cells.columns)
-    draft.replace_months(MONTHLY, unchanged.unionByName(_monthly(lines, raw_products)), months)
-
-
 def take_in(draft: Draft, raw_rows: DataFrame, raw_products: DataFrame, run: int) -> None:
     """Store the new valid lines of a batch of raw order rows, and update the monthly table.
 
     A cell's ``last_run`` is the latest run that brought it a line not seen before.
     """
+
+    def summarize(lines: DataFrame) -> DataFrame:
+        facts = marts.fct_orders(lines, cleaning.clean_products(raw_products), "first_run")
+        return marts.mrr_monthly(facts, F.max("first_run").alias("last_run"))
+
     valid = cleaning.clean_orders(raw_rows).where("is_revenue_valid")
     landed = land(draft, REVENUE_LINES, raw_rows, valid.withColumn("first_run", F.lit(run)))
     if MONTHLY not in draft:
-        draft.replace(MONTHLY, _monthly(draft.read(REVENUE_LINES), raw_products))
+        draft.replace(MONTHLY, summarize(draft.read(REVENUE_LINES)))
     elif landed is not None:
-        with staged(draft.spark, landed.select("client_id", "order_month").distinct()) as touched:
-            _restate(draft, touched, raw_products)
+        restate_cells(draft, MONTHLY, REVENUE_LINES, landed, summarize)
 
 
 def _just_after_latest(raw_orders: DataFrame) -> datetime:

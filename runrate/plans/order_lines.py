@@ -23,16 +23,16 @@ CLEAN_ORDERS = "clean_orders"
 
 @dataclass(frozen=True)
 class PendingChanges:
-    """What new order changes reach: months, clients, and all logged changes of those months."""
+    """The clients and months that new order changes touch, with the months' logged changes."""
 
+    touched: DataFrame
     months: set[date | None]
-    clients: DataFrame
     changes: DataFrame
 
 
-def _order_months(raw_rows: DataFrame) -> set[date | None]:
+def _touched_by(raw_rows: DataFrame) -> DataFrame:
     month = month_start(parse_date(F.col("orderdate")))
-    return months_in(raw_rows.select(month.alias("month")), "month")
+    return raw_rows.select("client_id", month.alias("order_month"))
 
 
 def _not_among(lines: DataFrame, stored: DataFrame) -> DataFrame:
@@ -56,7 +56,8 @@ def land(draft: Draft, table: str, raw_rows: DataFrame, lines: DataFrame) -> Dat
     def append_new_lines() -> DataFrame | None:
         new = lines.withColumn("order_month", month_start("orderdate"))
         if table in draft:
-            new = _not_among(new, draft.read(table, _order_months(raw_rows)))
+            months = months_in(_touched_by(raw_rows), "order_month")
+            new = _not_among(new, draft.read(table, months))
         return draft.append(table, new)
 
     rejected = rejected_rows(raw_rows, "raw_orders")
@@ -75,9 +76,10 @@ def record_order_changes(draft: Draft, table: str, delivered: DataFrame) -> Pend
     new = record_changes(draft, table, ORDER_FEED, delivered)
     if new is None:
         return None
-    months = _order_months(new)
+    touched = _touched_by(new)
+    months = months_in(touched, "order_month")
     logged = draft.read(log_of(table)).where(is_in_months(parse_date(F.col("orderdate")), months))
-    return PendingChanges(months, new.select("client_id").distinct(), logged)
+    return PendingChanges(touched, months, logged)
 
 
 def merge_changes(warehouse: Warehouse, order_changes: DataFrame) -> None:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from runrate.functions.money import MONEY
 from runrate.functions.parsing import parse_amount
+from runrate.functions.text import strip_byte_order_mark
 from runrate.rules import NULL_TEXT
 from runrate.sources.schemas import EXTRACTS, require_columns
 from runrate.sources.scratch import materialize
@@ -77,7 +78,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
         (F.col("position") + F.col("offset")).alias("line_no"),
         # Spark drops the byte order mark of a header, so it has to go from its repeats as well.
-        F.ltrim("line_text", F.lit("\N{BYTE ORDER MARK}")).alias("line_text"),
+        strip_byte_order_mark("line_text").alias("line_text"),
     )
 
 

@@ -23,6 +23,10 @@ class Folder:
         """Whether the folder has an entry of that name."""
         return self._fs.exists(self._child(name))
 
+    def has_file(self, name: str) -> bool:
+        """Whether the folder has an entry of that name which is not a folder itself."""
+        return self.has(name) and self._fs.getFileStatus(self._child(name)).isFile()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._child(name))

@@ -48,7 +48,8 @@ def stream_table(
 ) -> DataFrame:
     """Read an input table as a stream of the files that arrive in it."""
     # Spark insists that a plain path be a folder, whereas a pattern may also match one file.
-    pattern = f"{source}/{{{table}.parquet}}"
+    name = f"{table}.parquet"
+    path = f"{source}/{{{name}}}" if Folder(spark, source).has_file(name) else f"{source}/{name}"
     # By default, a file moved in with a timestamp over a week old would be passed over in silence.
     options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-    return spark.readStream.schema(ddl(TABLES[table])).options(**options).parquet(pattern)
+    return spark.readStream.schema(ddl(TABLES[table])).options(**options).parquet(path)

@@ -129,9 +129,14 @@ class Draft(Snapshot):
         written = self._write(table, rows)
         self._tables[table] = {"schema": rows.schema.jsonValue(), "folders": written}
 
-    def replace_months(self, table: str, rows: DataFrame, months: Months) -> None:
-        """Make ``rows`` the content of ``months``. Those without rows end; others are untouched."""
-        written = self._write(table, rows)
+    def replace_months(
+        self, table: str, rows: DataFrame, months: Months, recluster: bool = True
+    ) -> None:
+        """Make ``rows`` the content of ``months``. Those without rows end; others are untouched.
+
+        Rows that come straight from the table's own files can do without ``recluster``.
+        """
+        written = self._write(table, rows, recluster)
         kept = [folder for folder in self.folders(table) if _month_of(folder) not in months]
         self._tables[table]["folders"] = kept + written
 
@@ -160,7 +165,7 @@ class Draft(Snapshot):
         for table in tables:
             self._tables.pop(table, None)
 
-    def _write(self, table: str, rows: DataFrame) -> list[str]:
+    def _write(self, table: str, rows: DataFrame, recluster: bool = True) -> list[str]:
         # The letter keeps Spark from trying to read the name as a number.
         load = f"load=x{uuid4().hex}"
         location = f"{self._root}/{table}/{load}"
@@ -171,8 +176,8 @@ class Draft(Snapshot):
 
         # Ranges give each file a narrow band of clients; the hash splits a client that fills many.
         order = (layout.month, *layout.cluster_by)
-        clustered = rows.repartitionByRange(*order, F.xxhash64(*rows.columns))
-        clustered.sortWithinPartitions(*order).write.partitionBy(layout.month).parquet(location)
+        banded = rows.repartitionByRange(*order, F.xxhash64(*rows.columns)) if recluster else rows
+        banded.sortWithinPartitions(*order).write.partitionBy(layout.month).parquet(location)
         entries = Folder(self.spark, location).names()
         return [f"{load}/{name}" for name in entries if name.startswith(f"{layout.month}=")]
 

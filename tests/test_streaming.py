@@ -8,7 +8,7 @@ import pytest
 
 from runrate.queries import streams
 from runrate.sources.tables import stream_table
-from runrate.streaming import watchlist
+from runrate.streaming import sink, watchlist
 from tests.odd_rows import odd_tables
 from tests.support import (
     assert_same,
@@ -64,6 +64,17 @@ def test_stream_survives_stops_on_either_side_of_publishing(
         assert warehouse.read(quarantine).count() == expected(source) > 0
 
 
+def test_batches_of_another_checkpoint_are_not_taken_for_repeats(spark, warehouse, tmp_path):
+    def append(draft, batch, _number):
+        draft.append("seen", batch)
+
+    source = write_source(tmp_path / "source", raw_subscriptions=[subscription(1)])
+    for checkpoint in ("first", "first", "second"):
+        stream = stream_table(spark, source, "raw_subscriptions")
+        sink.start(stream, warehouse, checkpoint, append).awaitTermination()
+    assert warehouse.read("seen").count() == 2
+
+
 def test_a_running_watchlist_follows_the_updates(spark, warehouse, tmp_path):
     def unpaid(subscription_id):
         return subscription(subscription_id, status="UNPAID")
