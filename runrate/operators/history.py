@@ -7,7 +7,7 @@ is a *change*; it closes the open version and, unless it deletes, opens the next
 One subscription may have a large share of all updates, so events are handled in ``ranges``.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from runrate.functions.parsing import parse_date
@@ -49,6 +49,10 @@ def _events(subscriptions: DataFrame, updates: DataFrame) -> DataFrame:
     return feed.unionByName(extract, allowMissingColumns=True)
 
 
+def _differs_from_previous(state: str, previous_state: str, window: WindowSpec) -> Column:
+    return ~F.equal_null(state, F.lag(previous_state).over(window))
+
+
 def _carried_over(events: DataFrame) -> DataFrame:
     """What each range of a subscription's events needs to know about the other ranges.
 
@@ -81,10 +85,6 @@ def _carried_over(events: DataFrame) -> DataFrame:
     )
 
 
-def _differs_from_previous(state: str, previous_state: str, window) -> Column:
-    return ~F.equal_null(state, F.lag(previous_state).over(window))
-
-
 def subscription_history(subscriptions: DataFrame, updates: DataFrame) -> DataFrame:
     """The versions that usable, distinct updates make of clean subscriptions."""
     in_range = Window.partitionBy(*_RANGE).orderBy("update_id")

@@ -35,16 +35,17 @@ def overlay(spans: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> D
 
     A gap between spans comes out as a span whose measures are 0. A null measure counts as 0.
     """
-
-    def step(month: str, sign: int) -> Column:
-        changes = ((F.zeroifnull(name) * sign).alias(name) for name in measures)
-        return F.struct(F.col(month).alias("start"), *changes)
+    amounts = {name: F.zeroifnull(name) for name in measures}
+    step_up = F.struct("start", *(amount.alias(name) for name, amount in amounts.items()))
+    step_down = F.struct(
+        F.col("end").alias("start"), *((-amount).alias(name) for name, amount in amounts.items())
+    )
 
     # Steps are netted per month first, so the calendar bounds the window for any key.
     timeline = Window.partitionBy(*keys).orderBy("start")
     so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        spans.select(*keys, F.inline(F.array(step("start", 1), step("end", -1))))
+        spans.select(*keys, F.inline(F.array(step_up, step_down)))
         .groupBy(*keys, "start")
         .agg(*(F.sum(name).alias(name) for name in measures))
         .select(

@@ -1,6 +1,7 @@
 """The full build: from four raw tables to six stored marts and four staging views."""
 
 from collections.abc import Callable, Collection, Mapping
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,11 +9,10 @@ from pyspark.sql import functions as F
 
 from runrate.functions import money
 from runrate.operators import marts
-from runrate.operators.cleaning import CLEAN_ORDER_COLUMNS
 from runrate.operators.frames import stack
 from runrate.plans.branches import side_by_side
 from runrate.plans.feeds import start_over
-from runrate.plans.models import FACT_AMOUNTS, MARTS, Models
+from runrate.plans.models import FACT_AMOUNTS, MARTS, STAGING, Models, StoredModels
 from runrate.plans.quarantine import quarantine
 from runrate.plans.totals import TOTALS, store_totals
 from runrate.sources.warehouse import LAYOUTS, Draft, Snapshot, Warehouse
@@ -85,13 +85,8 @@ def build(
 def published_models(snapshot: Snapshot) -> dict[str, DataFrame]:
     """The ten models. Staging is read off the marts, so it is cheap and never out of step."""
     stored = {mart: snapshot.read(mart) for mart in MARTS}
-    return {
-        "stg_orders": snapshot.read("fct_orders", private=True).select(*CLEAN_ORDER_COLUMNS),
-        "stg_customers": stored["dim_customers"].drop("join_month"),
-        "stg_products": stored["dim_products"],
-        "stg_subscriptions": stored["dim_subscriptions"].drop("is_churned"),
-        **stored,
-    }
+    as_of = date.fromisoformat(snapshot.progress["as_of"])
+    return {**StoredModels(snapshot, as_of).by_name(*STAGING), **stored}
 
 
 def publish_views(frames: Mapping[str, DataFrame]) -> None:

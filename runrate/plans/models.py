@@ -1,15 +1,15 @@
-"""How the ten models follow from the four raw tables."""
+"""The ten models: how they follow from the four raw tables, and how they are read once built."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runrate.operators import cleaning, marts
+from runrate.operators import cleaning, lifecycle, marts
 from runrate.rules import GRACE_DAYS
 from runrate.sources.tables import read_table
+from runrate.sources.warehouse import Snapshot
 
 STAGING = ("stg_orders", "stg_customers", "stg_products", "stg_subscriptions")
 
@@ -32,7 +32,6 @@ FACT_AMOUNTS = {
 }
 
 
-@dataclass(frozen=True)
 class Models:
     """The models as lazy DataFrames. ``raw`` gives a raw table by name and is only asked on need.
 
@@ -40,9 +39,10 @@ class Models:
     rerun gives the same tables.
     """
 
-    raw: Callable[[str], DataFrame]
-    as_of: date
-    grace_days: int = GRACE_DAYS
+    def __init__(self, raw: Callable[[str], DataFrame], as_of: date, grace_days: int = GRACE_DAYS):
+        self.raw = raw
+        self.as_of = as_of
+        self.grace_days = grace_days
 
     @classmethod
     def from_source(
@@ -118,3 +118,52 @@ class Models:
         """Who bought which product and category in which month, from the valid ``order_rows``."""
         facts = marts.fct_orders(self.order_rows, self.stg_products)
         return marts.bookings(facts).select(*marts.MONTHLY_GRAIN, "product_id")
+
+
+class StoredModels(Models):
+    """The same models read off built marts, which spares parsing and removing duplicates again."""
+
+    def __init__(self, snapshot: Snapshot, as_of: date, grace_days: int = GRACE_DAYS):
+        super().__init__(snapshot.read, as_of, grace_days)
+        self._read = snapshot.read
+
+    @cached_property
+    def stg_orders(self) -> DataFrame:
+        return self._read("fct_orders", private=True).select(*cleaning.CLEAN_ORDER_COLUMNS)
+
+    @cached_property
+    def stg_customers(self) -> DataFrame:
+        return self._read("dim_customers").drop("join_month")
+
+    @cached_property
+    def stg_products(self) -> DataFrame:
+        return self._read("dim_products")
+
+    @cached_property
+    def stg_subscriptions(self) -> DataFrame:
+        stored = self._read("dim_subscriptions")
+        return lifecycle.roll_forward(stored, self.as_of).drop("is_churned")
+
+    @cached_property
+    def fct_orders(self) -> DataFrame:
+        return self._read("fct_orders")
+
+    @cached_property
+    def fct_mrr_monthly(self) -> DataFrame:
+        return self._read("fct_mrr_monthly")
+
+    @cached_property
+    def fct_mrr_waterfall(self) -> DataFrame:
+        return self._read("fct_mrr_waterfall")
+
+    @cached_property
+    def valued_orders(self) -> DataFrame:
+        return self.fct_orders.drop(*marts.FACT_LABELS)
+
+    @cached_property
+    def revenue(self) -> DataFrame:
+        return self.fct_mrr_monthly
+
+    @cached_property
+    def order_rows(self) -> DataFrame:
+        return self.stg_orders

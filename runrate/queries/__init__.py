@@ -1,7 +1,8 @@
 """Every report and job as one call: ``query(spark, source)`` gives a DataFrame.
 
-``source`` is a folder of input tables. Queries that store something take an ``output`` folder, and
-those that depend on the date take that as well; see ``defaults`` for what applies otherwise.
+``source`` is a folder of input tables. A report that needs only the models also accepts the output
+folder of a build, and is then much cheaper. Queries that store something take an ``output`` folder,
+and those that depend on the date take that as well; see ``defaults`` for what applies otherwise.
 """
 
 from collections.abc import Callable

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from runrate.functions.dates import last_closed_month
-from runrate.plans.models import Models
+from runrate.plans.models import Models, StoredModels
 from runrate.rules import GRACE_DAYS
 from runrate.sources.scratch import scratch_folder
 from runrate.sources.warehouse import Warehouse
@@ -19,7 +19,10 @@ REFRESHED_AS_OF = date(2026, 10, 1)
 def models_of(
     spark: SparkSession, source: str, as_of: date = AS_OF, grace_days: int = GRACE_DAYS
 ) -> Models:
-    """The lazy models over a source folder."""
+    """The models over a folder, which holds either raw tables or marts that are already built."""
+    built = Warehouse(spark, source).snapshot()
+    if built.tables():
+        return StoredModels(built, as_of, grace_days)
     return Models.from_source(spark, source, as_of, grace_days)
 
 

@@ -51,7 +51,7 @@ def mrr_by_segment_country(spark: SparkSession, source: str) -> DataFrame:
 def mrr_hierarchy_rollup(spark: SparkSession, source: str) -> DataFrame:
     """Monthly MRR, clients and subscriptions at each level of the product hierarchy."""
     models = models_of(spark, source)
-    lines = marts.with_labels(models.revenue, models.dim_products, *HIERARCHY)
+    lines = marts.with_labels(marts.bookings(models.valued_orders), models.dim_products, *HIERARCHY)
     return breakdowns.hierarchy_rollup(lines)
 
 

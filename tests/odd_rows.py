@@ -77,6 +77,7 @@ def _orders(dice: _Dice) -> list[dict]:
     extremes = [
         order(orderdate="1969-12-31", expiredate="0001-01-01", productprice="123456789.1234"),
         order(client_id=2, orderdate="9999-12-31", expiredate="9999-12-31"),
+        order(client_id=3, orderdate="0001-01-01", expiredate="1582-10-10"),
         order(client_id=31, orderdate=None),
     ]
     return rows + copies + repriced + extremes

@@ -2,12 +2,13 @@
 
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from runrate.sources.scratch import materialize, staged
+from runrate.sources.scratch import materialize, scratch_folder, staged
 from runrate.sources.warehouse import ConcurrentWriteError
 from tests.support import assert_same, executed_plan, rows_of, stopped
 
@@ -103,6 +104,12 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_a_staged_table_goes_with_its_block(spark):
     with staged(spark, spark.range(3)) as rows:
         file = Path(rows.inputFiles()[0].removeprefix("file://"))
