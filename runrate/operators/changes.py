@@ -14,7 +14,7 @@ from runrate.functions import money
 from runrate.functions.parsing import parse_product_id
 from runrate.operators import cleaning, lifecycle, marts
 from runrate.operators.conversion import unreadable_conditions
-from runrate.operators.frames import union_all, without
+from runrate.operators.frames import union_all
 from runrate.rules import GRACE_DAYS
 from runrate.sources.schemas import ORDER_LINE
 
@@ -52,11 +52,19 @@ def deciding(changes: DataFrame, keys: Sequence[str], sequence: str) -> DataFram
 
 
 def merge_order_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
-    """Clean order lines after usable changes, in which a correction withdraws and adds a line."""
-    decided = deciding(cleaning.type_orders(changes), ORDER_LINE, "change_id")
-    added = decided.where(F.col("op") == INSERT).select(*ORDER_LINE)
-    untouched = without(orders.select(*ORDER_LINE), decided, ORDER_LINE)
-    return cleaning.flag_revenue_valid(untouched.unionByName(added))
+    """Clean order lines after usable changes, in which a correction withdraws and adds a line.
+
+    One aggregation finds each line's latest change and collapses any copies left in ``orders``.
+    """
+    withdrawn = F.max_by(F.col("op") == DELETE, "change_id").eqNullSafe(True)
+    lines = (
+        orders.select(*ORDER_LINE)
+        .unionByName(cleaning.type_orders(changes), allowMissingColumns=True)
+        .groupBy(*ORDER_LINE)
+        .agg(withdrawn.alias("is_withdrawn"))
+        .where(~F.col("is_withdrawn"))
+    )
+    return cleaning.flag_revenue_valid(lines.select(*ORDER_LINE))
 
 
 def merge_subscription_updates(

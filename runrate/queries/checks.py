@@ -100,6 +100,6 @@ def reconcile_mrr(spark: SparkSession, source: str, output: str | None = None) -
             draft.replace("fct_mrr_monthly", models.fct_mrr_monthly)
     unusable = conversion.any_fault(changes.order_change_faults())
     feed = read_table(spark, source, "order_changes").where(~unusable)
-    current = changes.merge_order_changes(models.stg_orders, feed)
+    current = changes.merge_order_changes(models.order_rows, feed)
     facts = marts.fct_orders(current, models.stg_products)
     return audits.reconcile_mrr(warehouse.read("fct_mrr_monthly"), facts)
