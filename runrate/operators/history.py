@@ -10,10 +10,13 @@ One subscription may have a large share of all updates, so events are handled in
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from runrate.functions import money
+from runrate.functions.dates import SECONDS_PER_DAY
 from runrate.functions.parsing import parse_date
 from runrate.operators.changes import UPSERT
 from runrate.operators.cleaning import trimmed_status
 from runrate.operators.ranges import cut_into_ranges
+from runrate.rules import STATUS_CODES
 
 _RANGE = ["subscription_id", "range_no"]
 
@@ -115,3 +118,35 @@ def subscription_history(subscriptions: DataFrame, updates: DataFrame) -> DataFr
             F.isnull("valid_to").alias("is_current"),
         )
     )
+
+
+def status_transitions(history: DataFrame) -> DataFrame:
+    """How often each status gave way to each other, which shows how many open payments recover.
+
+    No status at all shows as ``NONE``, and any that is not a known code as ``OTHER``. ``avg_days``
+    is the mean time since the previous version, and ``share_pct`` is of all moves from a status.
+    """
+    status = F.col("status_raw")
+    label = (
+        F.when(status.isNull(), "NONE").when(status.isin(*STATUS_CODES), status).otherwise("OTHER")
+    )
+    following = history.select(
+        "subscription_id",
+        (F.col("version") - 1).alias("version"),
+        F.col("valid_from").alias("valid_to"),
+        label.alias("to_status"),
+    )
+    seconds = F.unix_seconds("valid_to") - F.unix_seconds("valid_from")
+    all_moves = F.sum("moves").over(Window.partitionBy("from_status"))
+    # Joining on the version, unlike a window, spreads a busy subscription over all tasks.
+    return (
+        history.withColumn("from_status", label)
+        .join(following, ["subscription_id", "version", "valid_to"])
+        .where(F.col("from_status") != F.col("to_status"))
+        .groupBy("from_status", "to_status")
+        .agg(
+            F.count("*").alias("moves"),
+            money.ratio(F.sum(seconds), F.count(seconds) * SECONDS_PER_DAY).alias("avg_days"),
+        )
+        .withColumn("share_pct", money.percent(F.col("moves"), all_moves))
+    )

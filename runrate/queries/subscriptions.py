@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from runrate.functions.dates import last_closed_month
-from runrate.operators import lifecycle, renewals
+from runrate.operators import history, lifecycle, renewals
+from runrate.queries import refreshes
 from runrate.queries.defaults import AS_OF, models_of
 
 
@@ -45,3 +46,8 @@ def mrr_by_lifecycle(spark: SparkSession, source: str, as_of: date = AS_OF) -> D
 def subscription_survival(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """How long subscriptions last by start year, with those still running as censored."""
     return lifecycle.survival(models_of(spark, source, as_of).dim_subscriptions, as_of)
+
+
+def status_transitions(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """The moves between statuses in the stored history, such as from unpaid back to ordinary."""
+    return history.status_transitions(refreshes.subscription_history(spark, source, output))

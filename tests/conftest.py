@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.log.level": "OFF",
         }
     )

@@ -117,9 +117,13 @@ def stated(source: str, name: str) -> pa.Table:
     return run_sql(source, statement(name))
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """All rows as tuples, sorted with nulls first."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _as_arrow(result)
     values = (table[name].to_pylist() for name in columns or table.column_names)
     return sorted(zip(*values), key=lambda row: [(value is not None, value) for value in row])
 
@@ -130,10 +134,9 @@ def _agree(left: object, right: object) -> bool:
     return left == right
 
 
-def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows. Only floating point may differ, by rounding."""
-    got = actual.toArrow()
-    wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    got, wanted = _as_arrow(actual), _as_arrow(expected)
     assert list(zip(got.column_names, got.schema.types)) == list(
         zip(wanted.column_names, wanted.schema.types)
     )
