@@ -18,7 +18,7 @@ from runrate.plans.build import build, measure, publish_views, published_models
 from runrate.plans.full_run import full_run
 from runrate.plans.models import MARTS, Models
 from runrate.plans.quarantine import UnreadableValueError
-from runrate.plans.refresh import refresh
+from runrate.plans.refresh import OutdatedMartsError, refresh
 from runrate.queries import catalog
 from runrate.rules import GRACE_DAYS
 from runrate.session import get_session
@@ -39,6 +39,9 @@ class UsageError(ValueError):
     """The options do not fit the job."""
 
 
+_REFUSALS = (AnalysisException, OutdatedMartsError, SchemaError, UnreadableValueError, UsageError)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=False)
 
@@ -223,7 +226,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return SUCCESS
     try:
         passed = args.job(get_session(), args)
-    except (AnalysisException, SchemaError, UnreadableValueError, UsageError) as error:
+    except _REFUSALS as error:
         print(f"runrate: {error}", file=sys.stderr)
         return INPUT_REFUSED
     return TESTS_FAILED if passed is False else SUCCESS

@@ -54,13 +54,17 @@ def dim_products(products: DataFrame) -> DataFrame:
     return products.select(*EXTRACTS["products"])
 
 
+def is_past_grace(as_of: date, grace_days: int = rules.GRACE_DAYS) -> Column:
+    """A subscription whose grace period is over on ``as_of``. False without an expiry."""
+    return (F.col("expire_date") < as_of - timedelta(days=grace_days)).eqNullSafe(True)
+
+
 def dim_subscriptions(
     subscriptions: DataFrame, as_of: date, grace_days: int = rules.GRACE_DAYS
 ) -> DataFrame:
     """Clean subscriptions with ``is_churned``: lapsed, and past the grace period on ``as_of``."""
     retained = F.col("subscription_status_clean").isin(*rules.RETAINED_CLASSES)
-    grace_over = F.col("expire_date") < as_of - timedelta(days=grace_days)
-    return subscriptions.withColumn("is_churned", (~retained & grace_over).eqNullSafe(True))
+    return subscriptions.withColumn("is_churned", ~retained & is_past_grace(as_of, grace_days))
 
 
 def with_labels(orders: DataFrame, products: DataFrame, *labels: str) -> DataFrame:

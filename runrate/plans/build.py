@@ -25,6 +25,9 @@ RAW_TABLE_OF = {
     "fct_orders": "raw_orders",
 }
 
+# The progress entry for the marts that a checked build skipped, each with the reason.
+OUTDATED = "outdated_marts"
+
 
 def stored_order_fact(orders: DataFrame, products: DataFrame) -> DataFrame:
     """The order fact with the private columns that it is stored with."""
@@ -42,6 +45,7 @@ def store_mart(draft: Draft, models: Models, mart: str) -> None:
         "fct_mrr_waterfall": lambda: marts.mrr_waterfall(draft.read("fct_mrr_monthly")),
     }
     start_over(draft, mart, recipes[mart]())
+    draft.progress.get(OUTDATED, {}).pop(mart, None)
     if mart == "dim_subscriptions":
         draft.progress.update(as_of=str(models.as_of), grace_days=models.grace_days)
     if mart == "fct_mrr_monthly" and TOTALS in draft:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row
 from runrate.operators.frames import from_records
 from runrate.plans import quality
 from runrate.plans.branches import side_by_side
-from runrate.plans.build import RAW_TABLE_OF, store_mart
+from runrate.plans.build import OUTDATED, RAW_TABLE_OF, store_mart
 from runrate.plans.models import MART_PARENTS, STAGING, Models
 from runrate.plans.quarantine import quarantine
 from runrate.sources.warehouse import Draft, Warehouse
@@ -38,8 +38,10 @@ class _Run:
     results: list[Row] = field(default_factory=list)
 
     def build_and_test(self, model: str) -> None:
-        if not self.passed.issuperset(MART_PARENTS.get(model, ())):
+        if unsound := [name for name in MART_PARENTS.get(model, ()) if name not in self.passed]:
             self.statuses.append((model, "skipped", None, None))
+            if model in self.draft:
+                self.draft.progress.setdefault(OUTDATED, {})[model] = f"{unsound[0]} did not pass"
             return
 
         self.built[model] = self._build(model)

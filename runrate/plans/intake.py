@@ -20,7 +20,8 @@ REVENUE_LINES = "revenue_lines"
 def take_in(draft: Draft, raw_rows: DataFrame, raw_products: DataFrame, run: int) -> None:
     """Store the new valid lines of a batch of raw order rows, and update the monthly table.
 
-    A cell's ``last_run`` is the latest run that brought it a line not seen before.
+    A cell's ``last_run`` is the latest run that brought it a line not seen before. Only the
+    cells that a batch touches see its catalogue; ``refresh`` is the job that restates history.
     """
 
     def summarize(lines: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from runrate.operators.changes import UPSERT, subscription_update_faults
 from runrate.operators.cleaning import clean_subscriptions
 from runrate.operators.conversion import any_fault, offending_rows
 from runrate.operators.lifecycle import is_recoverable
-from runrate.operators.marts import dim_subscriptions
+from runrate.operators.marts import dim_subscriptions, is_past_grace
 from runrate.plans.quarantine import quarantine_of
 from runrate.sources.warehouse import Draft, Warehouse
 from runrate.streaming import sink
@@ -29,6 +29,22 @@ def _entries(raw_rows: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def _prepare_list(draft: Draft, raw_subscriptions: DataFrame, as_of: date) -> None:
+    """Fill a new list from the extract, or take off an existing one what has churned since."""
+    listed_on = date.fromisoformat(draft.progress.get("watchlist_as_of", str(as_of)))
+    if as_of < listed_on:
+        raise ValueError(f"The list is as of {listed_on} and cannot go back to {as_of}")
+    if WATCHLIST not in draft:
+        no_update = {
+            "update_id": F.lit(None).cast("bigint"),
+            "changed_at": F.lit(None).cast("timestamp"),
+        }
+        draft.replace(WATCHLIST, _entries(raw_subscriptions.withColumns(no_update), as_of))
+    elif as_of > listed_on:
+        draft.replace(WATCHLIST, draft.read(WATCHLIST).where(~is_past_grace(as_of)))
+    draft.progress["watchlist_as_of"] = str(as_of)
+
+
 def _deciding_updates(updates: DataFrame) -> DataFrame:
     """The latest usable update of each subscription, and each unusable one on its own.
 
@@ -49,7 +65,7 @@ def watch_at_risk(
     as_of: date,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep ``at_risk_watchlist`` current. On the first start it is filled from the extract."""
+    """Keep ``at_risk_watchlist`` current. Restart it with a later ``as_of`` as days pass."""
 
     def apply(draft: Draft, decided: DataFrame, _number: int) -> None:
         faults = subscription_update_faults()
@@ -63,11 +79,7 @@ def watch_at_risk(
         listed = _entries(usable.where(F.col("op") == UPSERT), as_of)
         draft.replace(WATCHLIST, unchanged.unionByName(listed))
 
-    if WATCHLIST not in warehouse.snapshot():
-        no_update = {
-            "update_id": F.lit(None).cast("bigint"),
-            "changed_at": F.lit(None).cast("timestamp"),
-        }
-        warehouse.store(WATCHLIST, _entries(raw_subscriptions.withColumns(no_update), as_of))
+    with warehouse.publish() as draft:
+        _prepare_list(draft, raw_subscriptions, as_of)
     decisions = _deciding_updates(updates)
     return sink.start(decisions, warehouse, "watch_at_risk", apply, "update", every)

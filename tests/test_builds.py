@@ -11,6 +11,7 @@ from runrate.plans.checked_build import STATUSES, checked_build
 from runrate.plans.full_run import full_run
 from runrate.plans.models import MARTS, STAGING, Models
 from runrate.plans.quarantine import UnreadableValueError
+from runrate.plans.refresh import OutdatedMartsError, refresh
 from runrate.queries import builds, marts
 from runrate.sources.delimited import write_extract
 from runrate.sources.schemas import EXTRACTS, SchemaError
@@ -131,6 +132,11 @@ def test_a_failed_model_stops_only_what_depends_on_it(spark, warehouse):
     failures = warehouse.read(quality.REPORT).where("NOT passed")
     assert rows_of(failures) == [("stg_products", "unique", "product_id", 1, False)]
 
+    with pytest.raises(OutdatedMartsError, match="stg_products did not pass"):
+        refresh(warehouse, as_of=AS_OF)
+    build(warehouse, models_with(spark))
+    refresh(warehouse, as_of=AS_OF)
+
 
 def test_clients_are_not_looked_up_in_a_skipped_dimension(spark, warehouse):
     assert not checked_build(warehouse, models_with(spark, raw_customers=[customer(None)]))

@@ -75,6 +75,20 @@ def test_batches_of_another_checkpoint_are_not_taken_for_repeats(spark, warehous
     assert warehouse.read("seen").count() == 2
 
 
+def test_a_watchlist_restarted_later_drops_what_has_churned(spark, warehouse, tmp_path):
+    def listed_on(day):
+        watched = streams.stream_at_risk_watchlist(spark, source, warehouse.root, as_of=day)
+        return rows_of(watched, "subscription_id")
+
+    expiries = {1: "2026-07-15", 2: "2026-09-01", 3: None}
+    unpaid = [subscription(n, status="UNPAID", expire_date=day) for n, day in expiries.items()]
+    source = write_source(tmp_path / "source", raw_subscriptions=unpaid)
+    assert listed_on(date(2026, 7, 1)) == [(1,), (2,), (3,)]
+    assert listed_on(date(2026, 10, 1)) == [(2,), (3,)]
+    with pytest.raises(ValueError, match="cannot go back"):
+        listed_on(date(2026, 7, 1))
+
+
 def test_a_running_watchlist_follows_the_updates(spark, warehouse, tmp_path):
     def unpaid(subscription_id):
         return subscription(subscription_id, status="UNPAID")
