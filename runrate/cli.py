@@ -173,7 +173,7 @@ _OPTIONS = {
     "--files": {"help": "folder of semicolon-separated files"},
     "--feeds": {"help": "folder that holds any of the three change feeds as <feed>.parquet"},
     "--output": {"help": "folder of the stored tables"},
-    "--as-of": {"type": date.fromisoformat, "help": "day on which subscriptions are judged"},
+    "--as-of": {"type": date.fromisoformat, "help": "day on which subscriptions are classified"},
     "--through": {"type": date.fromisoformat, "help": "a day in the last month to report"},
     "--until": {"type": _utc_instant, "help": "take only the rows loaded before this UTC time"},
     "--grace-days": {"type": int, "default": GRACE_DAYS, "help": "days from expiry to churn"},

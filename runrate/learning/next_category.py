@@ -54,7 +54,7 @@ def _options(positions: DataFrame, popularity: DataFrame) -> DataFrame:
 def recommend_categories(revenue: DataFrame, cutoff: date) -> DataFrame:
     """Recommend a category to each client who lacks one, from the months before ``cutoff``.
 
-    ``added_later`` tells whether the client did add any afterwards, for judging the advice.
+    ``added_later`` tells whether the client did add any afterwards, for evaluating the advice.
     """
     journeys = materialize(_journeys(revenue, cutoff))
     moves, current = journeys.where("moved_on"), journeys.where(~F.col("moved_on"))

@@ -1,4 +1,4 @@
-"""How likely each subscription term is to lapse, judged on the day it was ordered.
+"""How likely each subscription term is to lapse, as seen on the day it was ordered.
 
 The model is a logistic regression on a few coarse traits. Terms with the same traits are counted
 first, so training passes over a small weighted table however long the history is.
@@ -91,7 +91,7 @@ def lapse_risk(
 ) -> DataFrame:
     """Score the terms expiring from ``trained_on`` with what had been decided by that day.
 
-    ``lapsed`` is the real outcome as far as it is known on ``as_of``, for judging the scores.
+    ``lapsed`` is the real outcome as far as it is known on ``as_of``, for evaluating the scores.
     """
     terms = materialize(describe_terms(orders, products, customers))
     upcoming = terms.where(F.col("expiredate") >= trained_on)

@@ -70,7 +70,7 @@ def merge_order_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
 def merge_subscription_updates(
     subscriptions: DataFrame, updates: DataFrame, as_of: date, grace_days: int = GRACE_DAYS
 ) -> DataFrame:
-    """The subscription dimension after usable updates, with all of it judged on ``as_of``."""
+    """The subscription dimension after usable updates, with all classified on ``as_of``."""
     decided = deciding(updates, ["subscription_id"], "update_id")
     replaced = cleaning.clean_subscriptions(decided.where(F.col("op") == UPSERT), as_of)
     untouched = subscriptions.join(decided, "subscription_id", "left_anti")

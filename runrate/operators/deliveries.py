@@ -110,19 +110,17 @@ def _field_value(field: Column) -> Column:
 
 
 def _first_bad_number(columns: Columns) -> Column:
-    values = F.col("values")
-    faults = (
-        F.when(
-            values[index].isNotNull() & _NUMBER_PARSERS[data_type](values[index]).isNull(),
-            f"bad number in {name}",
-        )
-        for index, (name, data_type) in enumerate(columns.items())
-        if data_type in _NUMBER_PARSERS
-    )
-    return F.coalesce(*faults, F.lit(None))
+    """The reason to reject a line for its first numeric field that is no number, if any."""
+    reasons = []
+    for index, (name, data_type) in enumerate(columns.items()):
+        if parse := _NUMBER_PARSERS.get(data_type):
+            value = F.get("values", index)
+            is_bad = value.isNotNull() & parse(value).isNull()
+            reasons.append(F.when(is_bad, f"bad number in {name}"))
+    return F.coalesce(*reasons, F.lit(None))
 
 
-def judge_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def sift_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Give each line after a header its ``outcome``: loaded, rejected or skipped.
 
     Loaded lines have their ``values`` in declared order; rejected ones keep their ``line_text``
@@ -154,25 +152,25 @@ def judge_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def loaded_rows(judged: DataFrame, kind: str) -> DataFrame:
+def loaded_rows(sifted: DataFrame, kind: str) -> DataFrame:
     """The loaded lines of one kind in their declared columns, traceable to file and line."""
     columns = (
         F.get("values", index).try_cast(data_type).alias(name)
         for index, (name, data_type) in enumerate(EXTRACTS[kind].items())
     )
-    loaded = judged.where((F.col("kind") == kind) & (F.col("outcome") == "loaded"))
+    loaded = sifted.where((F.col("kind") == kind) & (F.col("outcome") == "loaded"))
     return loaded.select("file_name", "line_no", *columns)
 
 
-def rejected_lines(judged: DataFrame) -> DataFrame:
+def rejected_lines(sifted: DataFrame) -> DataFrame:
     """The rejected lines with file, line number and reason."""
-    rejected = judged.where(F.col("outcome") == "rejected")
+    rejected = sifted.where(F.col("outcome") == "rejected")
     return rejected.select("file_name", "line_no", "reason", "line_text")
 
 
-def file_summary(judged: DataFrame, headers: DataFrame) -> DataFrame:
+def file_summary(sifted: DataFrame, headers: DataFrame) -> DataFrame:
     """One row per file, counting the outcomes of its lines."""
-    counts = judged.groupBy("file_name").agg(
+    counts = sifted.groupBy("file_name").agg(
         *(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in OUTCOMES)
     )
     return headers.select("file_name", "header_ok").join(counts, "file_name", "left").fillna(0)

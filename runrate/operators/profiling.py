@@ -1,6 +1,6 @@
 """Exact profiles of the columns of any table.
 
-All but ``profile_columns`` start from one frequency table of the columns asked for. That takes a
+The summaries of values start from one frequency table of the columns asked for. That takes a
 single scan, and a dominant value shrinks to one row per task before the shuffle.
 """
 

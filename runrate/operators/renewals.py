@@ -1,4 +1,4 @@
-"""Whether the terms of a subscription were renewed, judged from its order lines alone.
+"""Whether the terms of a subscription were renewed, told from its order lines alone.
 
 A *term* is a subscription and an expiry date that some line pays for. Copies of a line make no
 difference, so ``orders`` need not be deduplicated.

@@ -23,13 +23,13 @@ def load_lines(
     spark = warehouse.spark
     with (
         staged(spark, deliveries.file_headers(lines)) as headers,
-        staged(spark, deliveries.judge_lines(lines, headers)) as judged,
+        staged(spark, deliveries.sift_lines(lines, headers)) as sifted,
         warehouse.publish() as draft,
     ):
         tables = {
-            **{f"raw_{kind}": deliveries.loaded_rows(judged, kind) for kind in kinds},
-            quarantine_of("extract_lines"): deliveries.rejected_lines(judged),
-            SUMMARY: deliveries.file_summary(judged, headers),
+            **{f"raw_{kind}": deliveries.loaded_rows(sifted, kind) for kind in kinds},
+            quarantine_of("extract_lines"): deliveries.rejected_lines(sifted),
+            SUMMARY: deliveries.file_summary(sifted, headers),
         }
         side_by_side(spark, (partial(draft.replace, name, rows) for name, rows in tables.items()))
     return draft

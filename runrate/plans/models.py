@@ -35,7 +35,7 @@ FACT_AMOUNTS = {
 class Models:
     """The models as lazy DataFrames. ``raw`` gives a raw table by name and is only asked on need.
 
-    ``as_of`` is the day on which subscriptions are judged. It never comes from the clock, so a
+    ``as_of`` is the day on which subscriptions are classified. It never comes from the clock, so a
     rerun gives the same tables.
     """
 

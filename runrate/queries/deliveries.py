@@ -13,8 +13,8 @@ from runrate.sources.tables import read_table
 
 def _loaded_rows(spark: SparkSession, source: str, *kinds: str) -> dict[str, DataFrame]:
     lines = deliveries.of_kind(read_table(spark, source, "extract_lines"), *kinds)
-    judged = deliveries.judge_lines(lines, materialize(deliveries.file_headers(lines)))
-    return {kind: deliveries.loaded_rows(deliveries.of_kind(judged, kind), kind) for kind in kinds}
+    sifted = deliveries.sift_lines(lines, materialize(deliveries.file_headers(lines)))
+    return {kind: deliveries.loaded_rows(deliveries.of_kind(sifted, kind), kind) for kind in kinds}
 
 
 def load_extracts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

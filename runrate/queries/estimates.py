@@ -54,5 +54,5 @@ def mrr_forecast(spark: SparkSession, source: str, through: date = THROUGH) -> D
 
 
 def next_category_model(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
-    """The category to offer each client next, as learned a year ago so that it can be judged."""
+    """The category to offer each client next, as learned a year ago so that it can be checked."""
     return recommend_categories(models_of(spark, source).purchases, shift_month(as_of, -12))

@@ -1,6 +1,6 @@
 -- uses: valued_orders
 -- swap: clean_orders -> converted_orders
-WITH judged AS (
+WITH classified AS (
     SELECT *, CASE
         WHEN NOT readable THEN 'rejected'
         WHEN row_number() OVER (
@@ -21,5 +21,5 @@ SELECT
     order_month AS month_date, outcome, count(*) AS order_rows,
     coalesce(sum(productprice::DECIMAL(38, 4) * quantity), 0)::DECIMAL(18, 4) AS billed,
     sum(if(outcome = 'counted', mrr_contribution, 0))::DECIMAL(18, 4) AS mrr
-FROM judged
+FROM classified
 GROUP BY ALL
