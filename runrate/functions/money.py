@@ -14,6 +14,9 @@ MONEY = "decimal(18,4)"
 # Holds any sum, count or product of the two without rounding.
 WIDE = "decimal(38,4)"
 
+# The smallest amount, of which every other is a whole multiple.
+_UNIT = Decimal("0.0001")
+
 
 def total(amount: Column | str) -> Column:
     """Aggregate: the exact sum of amounts, null when there are none."""
@@ -25,6 +28,16 @@ def or_zero(amount: Column | str) -> Column:
     return F.coalesce(amount, F.lit(0)).cast(MONEY)
 
 
+def to_units(amount: Column) -> Column:
+    """An amount as a whole number of ten-thousandths."""
+    return (amount * int(1 / _UNIT)).cast("bigint")
+
+
+def from_units(units: Column) -> Column:
+    """The amount that ``to_units`` made that number of."""
+    return (units * F.lit(_UNIT)).cast(MONEY)
+
+
 def per_month(billed: Column, months: Column) -> Column:
     """An amount billed for ``months`` months as a monthly amount, halves away from zero."""
     # From this width Spark keeps 11 places of the quotient, too many to disturb the rounding.

@@ -75,7 +75,7 @@ def revenue_curve(customers: DataFrame, facts: DataFrame, through: date) -> Data
         (F.col("month_no") - joined).alias("months_since_join"),
         "cohort_size",
         "active_clients",
-        F.col("mrr").cast(money.MONEY),
+        "mrr",
         cumulative.alias("cumulative_mrr"),
         money.ratio(cumulative, F.col("cohort_size")).alias("revenue_per_client"),
     )

@@ -120,6 +120,12 @@ def _first_bad_number(columns: Columns) -> Column:
     return F.coalesce(*reasons, F.lit(None))
 
 
+def _spread(lines: DataFrame) -> DataFrame:
+    """Parsing a line costs far more than moving it, so a table of few files is shared out first."""
+    has_few_files = len(lines.inputFiles()) < lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition("file_name", "line_no") if has_few_files else lines
+
+
 def sift_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Give each line after a header its ``outcome``: loaded, rejected or skipped.
 
@@ -143,7 +149,8 @@ def sift_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
         line_text=F.when(rejected, line),
     )
     return (
-        lines.join(headers, "file_name")
+        _spread(lines)
+        .join(headers, "file_name")
         .where(F.col("line_no") > F.col("header_no"))
         .withColumn("fields", _split_fields(line))
         .withColumn("values", values)

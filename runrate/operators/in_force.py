@@ -6,7 +6,7 @@ spans, so a ten-year contract costs no more than a monthly one; single months ar
 at the very end.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -35,6 +35,8 @@ def overlay(spans: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> D
 
     A gap between spans comes out as a span whose measures are 0. A null measure counts as 0.
     """
+    # Money is added as whole units, which is as exact as a wide decimal and much quicker.
+    in_money = [name for name, kind in spans.select(*measures).dtypes if kind == money.MONEY]
     amounts = {name: F.zeroifnull(name) for name in measures}
     step_up = F.struct("start", *(amount.alias(name) for name, amount in amounts.items()))
     step_down = F.struct(
@@ -45,7 +47,8 @@ def overlay(spans: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> D
     timeline = Window.partitionBy(*keys).orderBy("start")
     so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        spans.select(*keys, F.inline(F.array(step_up, step_down)))
+        spans.withColumns({name: money.to_units(F.col(name)) for name in in_money})
+        .select(*keys, F.inline(F.array(step_up, step_down)))
         .groupBy(*keys, "start")
         .agg(*(F.sum(name).alias(name) for name in measures))
         .select(
@@ -55,22 +58,43 @@ def overlay(spans: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> D
             *(F.sum(name).over(so_far).alias(name) for name in measures),
         )
         .dropna(subset=["end"])
+        .withColumns({name: money.from_units(F.col(name)) for name in in_money})
     )
 
 
-def _presence(spans: DataFrame, keys: Sequence[str], member: str, name: str) -> DataFrame:
-    """Spans worth 1 in ``name`` that cover each month of each distinct ``member`` exactly once."""
-    earlier = (
-        Window.partitionBy(*keys, member)
-        .orderBy("start")
+def _with_member_spans(
+    spans: DataFrame, keys: Sequence[str], counts: Mapping[str, str]
+) -> DataFrame:
+    """The spans of ``mrr``, and further ones from which distinct counts follow by plain addition.
+
+    Each value of a counted column gets spans worth 1 that cover its months exactly once: each of
+    its terms counts only from the month in which its earlier terms have all ended.
+    """
+    copy, is_amount = F.col("copy"), F.col("is_amount")
+    members = (
+        F.when(copy == number, F.col(column)).alias(name)
+        for number, (name, column) in enumerate(counts.items())
+    )
+    # One row per start and end, so the calendar bounds the window for any value.
+    earlier_terms = (
+        Window.partitionBy(*keys, copy, *counts)
+        .orderBy("start", "end")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        spans.groupBy(*keys, member, "start")
-        .agg(F.max("end").alias("end"))
-        .withColumn("start", F.greatest("start", F.max("end").over(earlier)))
-        .where(F.col("start") < F.col("end"))
-        .select(*keys, "start", "end", F.isnotnull(member).cast("int").alias(name))
+        spans.withColumn("copy", F.explode(F.lit(list(range(len(counts))))))
+        .groupBy(*keys, copy, *members, "start", "end")
+        .agg(money.total("mrr").alias("mrr"))
+        .withColumn("counts_from", F.greatest("start", F.max("end").over(earlier_terms)))
+        .withColumn("is_amount", F.explode(F.lit([True, False])))
+        .where(F.when(is_amount, copy == 0).otherwise(F.col("counts_from") < F.col("end")))
+        .select(
+            *keys,
+            F.when(is_amount, F.col("start")).otherwise(F.col("counts_from")).alias("start"),
+            "end",
+            F.when(is_amount, F.col("mrr")).alias("mrr"),
+            *((~is_amount & F.isnotnull(name)).cast("int").alias(name) for name in counts),
+        )
     )
 
 
@@ -79,16 +103,9 @@ def in_force(line_terms: DataFrame, keys: Sequence[str], **distinct: str) -> Dat
 
     Each keyword adds an exact count of the distinct values of a column among the running terms.
     """
-    spans = line_terms.select(*keys, "start", "end", "mrr", F.lit(1).alias("lines"))
-    for name, member in distinct.items():
-        presence = _presence(line_terms, keys, member, name)
-        spans = spans.unionByName(presence, allowMissingColumns=True)
-    return (
-        overlay(spans, keys, ["lines", "mrr", *distinct])
-        .where(F.col("lines") > 0)
-        .withColumn("mrr", F.col("mrr").cast(money.MONEY))
-        .drop("lines")
-    )
+    spans = _with_member_spans(line_terms, keys, distinct) if distinct else line_terms
+    overlaid = overlay(spans.withColumn("running", F.lit(1)), keys, ["running", "mrr", *distinct])
+    return overlaid.where(F.col("running") > 0).drop("running")
 
 
 def by_month(spans: DataFrame) -> DataFrame:

@@ -6,13 +6,12 @@ are merged in *lanes* first, as one task could not take in those of a million ot
 
 from collections.abc import Sequence
 from datetime import date
-from decimal import Decimal
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from runrate.functions.money import MONEY
+from runrate.functions import money
 
 # 2**14 HyperLogLog registers: at most 16 KB a sketch, with a standard error of 0.8 percent.
 _HLL_PRECISION = 14
@@ -22,9 +21,6 @@ _KLL_SIZE = 16_384
 
 _LANES = 1024
 
-# The smallest amount of money, as a multiple of which every price is a whole number.
-_MONEY_UNIT = Decimal("0.0001")
-
 
 def _by_lane(rows: DataFrame, *keys: str) -> GroupedData:
     return rows.withColumn("lane", F.spark_partition_id() % _LANES).groupBy(*keys, "lane")
@@ -75,11 +71,11 @@ def price_quantiles(
 ) -> DataFrame:
     """Estimate percentiles of ``productprice`` per group. Each is a price that really occurs."""
     # Whole numbers survive the sketch unchanged, which large prices would not as doubles.
-    units = (F.col("productprice") * int(1 / _MONEY_UNIT)).cast("bigint")
+    units = money.to_units(F.col("productprice"))
 
     def price_at(percentile: int) -> Column:
         found = F.kll_sketch_get_quantile_bigint("sketch", F.lit(percentile / 100))
-        return (found * F.lit(_MONEY_UNIT)).cast(MONEY).alias(f"p{percentile}")
+        return money.from_units(found).alias(f"p{percentile}")
 
     return (
         _by_lane(rows.where(F.isnotnull("productprice")), group)
