@@ -1,17 +1,14 @@
 """Groups of clients that are connected by subscriptions which changed owner.
 
-The groups are the connected components of a graph, found by randomised contraction (Bögeholz,
-Brand and Todor, ICDE 2020). Each pass merges every node into a neighbour and so removes a constant
-share of the nodes. A chain of any length takes a logarithmic number of ever cheaper passes.
-
-Every join is between written tables, which lets Spark broadcast the small ones and split the
-partitions of a heavily shared subscription or a heavily linked client.
+The groups are the connected components of a graph. Every join is between written tables, which lets
+Spark broadcast the small ones and split the partition of a heavily shared subscription.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runrate.operators import marts
+from runrate.operators.graphs import connected_components
 from runrate.sources.scratch import materialize
 
 
@@ -27,41 +24,6 @@ def _links(holdings: DataFrame) -> DataFrame:
     return links.where(F.col("a") < F.col("b")).distinct()
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours has the lowest seeded hash."""
-    priority_a, priority_b = F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b")
-    winner = F.when(priority_a < priority_b, F.col("a")).otherwise(F.col("b"))
-    return (
-        edges.withColumn("node", F.explode(F.array("a", "b")))
-        .groupBy("node")
-        .agg(F.min_by(winner, F.least(priority_a, priority_b)).alias("leader"))
-    )
-
-
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The edges that are left between leaders once every node has merged into its own."""
-    ends = ("leader_a", "leader_b")
-    return (
-        edges.join(leaders.toDF("a", "leader_a"), "a")
-        .join(leaders.toDF("b", "leader_b"), "b")
-        .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-        .where(F.col("a") < F.col("b"))
-        .distinct()
-    )
-
-
-def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
-    """Give each ``node`` of the edges (``a``, ``b``) the ``leader`` that its component shares."""
-    edges = materialize(edges)
-    if edges.isEmpty():
-        return edges.toDF("node", "leader")
-    leaders = materialize(_leaders(edges, seed))
-    merged_later = connected_components(_contract(edges, leaders), seed + 1)
-    return leaders.join(merged_later.toDF("leader", "final"), "leader", "left").select(
-        "node", F.coalesce("final", "leader").alias("leader")
-    )
-
-
 def _linked_clients(holdings: DataFrame) -> DataFrame:
     """The clients who share a subscription with another, with their group's id and size."""
     members = materialize(connected_components(_links(holdings)).toDF("client_id", "leader"))
