@@ -18,8 +18,13 @@ from runrate.llm.queries import read
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
-    """What the operators read, with the whole ``row`` beside it, safe from the columns they add."""
-    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+    """What the operators read, with the other columns in ``row``, safe from those that they add."""
+    row = F.struct("*").withField("text", F.lit(""))
+    return docs.select("doc_id", "text", row.alias("row"))
+
+
+def _unwrapped(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,7 +34,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     row has a label, no language is known and all go. Repeated rows share their fate.
     """
     identified = language.identify(_wrapped(docs), language.train(docs))
-    return identified.where(~F.col("rejected")).select("row.*")
+    return _unwrapped(identified.where(~F.col("rejected")))
 
 
 def remove_copied_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,15 +44,12 @@ def remove_copied_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     all rows that repeat the earliest holder of a text.
     """
     changed = F.size("removed_lines") > 0
-    shortened = (
-        F.col("row")
-        .withField("text", F.col("text"))
-        .withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    )
-    return (
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    n_chars = F.when(changed, length).otherwise(F.col("row.n_chars"))
+    return _unwrapped(
         line_dedup.remove_copied_lines(_wrapped(docs))
         .where(~changed | F.col("text").rlike(r"\S"))
-        .select(F.inline(F.array(F.when(changed, shortened).otherwise(F.col("row")))))
+        .withColumn("row", F.col("row").withField("n_chars", n_chars))
     )
 
 
@@ -62,7 +64,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop each row that quotes a benchmark item. Null and empty texts quote none."""
     marked = decontamination.find_contamination(_wrapped(docs), read(spark, sf_dir, "benchmark"))
-    return decontamination.without_documents(marked).select("row.*")
+    return _unwrapped(decontamination.without_documents(marked))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -61,14 +61,18 @@ def with_outputs(rows: DataFrame, value: Column, outputs: Outputs) -> DataFrame:
     return extended.withColumns(outputs(F.col(name))).drop(name)
 
 
-def with_lookup(rows: DataFrame, key: Column, facts: DataFrame, outputs: Outputs) -> DataFrame:
+def with_lookup(
+    rows: DataFrame, key: Column, facts: DataFrame, outputs: Outputs, per_text: bool = True
+) -> DataFrame:
     """Add the columns ``outputs(fact)``, where ``fact`` is the row with that ``key``, or null.
 
-    ``facts`` are written first. Spark then knows whether they are small enough to broadcast, and
-    can otherwise split the partition of a hot key.
+    ``facts`` are written first, so that Spark can split the partition of a hot key. Facts
+    ``per_text`` are never broadcast: they grow with the corpus, and their arrays take many times
+    the memory that their files suggest. Others are, if Spark finds them small enough.
     """
     key_name, fact_name = spare_name(), spare_name()
     packed = stored(facts).select(F.col("key").alias(key_name), F.struct("*").alias(fact_name))
+    packed = packed.hint("merge") if per_text else packed
     joined = rows.withColumn(key_name, key).join(packed, key_name, "left")
     return joined.withColumns(outputs(F.col(fact_name))).drop(key_name, fact_name)
 

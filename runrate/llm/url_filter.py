@@ -105,14 +105,12 @@ def judge_urls(
     # The filter is read in one place and then dropped, so Spark never copies it into a row.
     probed = placed.withColumn(blocks, bloom.blocks).withColumn(keys, possible).drop(blocks)
 
-    def outputs(rule: Column, verdict: Column) -> dict[str, Column]:
-        return {"rule": rule, "verdict": F.coalesce(verdict, F.lit(default))}
+    def outputs(fit: Column) -> dict[str, Column]:
+        return {"rule": fit["rule"], "verdict": F.coalesce(fit["verdict"], F.lit(default))}
 
-    nothing = F.lit(None).cast("string")
-    cleared = probed.where(F.size(keys) == 0).withColumns(outputs(nothing, nothing))
+    no_fit = F.lit(None).cast("struct<rule: string, verdict: string>")
+    cleared = probed.where(F.size(keys) == 0).withColumns(outputs(no_fit))
     suspects = probed.where(F.size(keys) > 0)
     fitting = _longest_rules(suspects.select(F.col(keys).alias("keys")), listed)
-    judged = with_lookup(
-        suspects, F.col(keys), fitting, lambda fit: outputs(fit["rule"], fit["verdict"])
-    )
+    judged = with_lookup(suspects, F.col(keys), fitting, outputs, per_text=False)
     return cleared.drop(keys).union(judged.drop(keys))
