@@ -6,11 +6,19 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MEGABYTE = 1 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Spark and Python each buffer a few batches, of 64 MB unless the session says otherwise."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * MEGABYTE)
+
 
 def _sizes(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).to_numpy().astype(np.int64)
@@ -38,6 +46,7 @@ def map_texts(
             for start, stop in pairwise(bounds):
                 yield compute(*batch[start:stop].flatten())
 
+    _prefer_small_batches(SparkSession.active())
     return by_chunks(F.struct(*(value.alias(f"_{n}") for n, value in enumerate((text, *others)))))
 
 
@@ -62,6 +71,7 @@ def map_groups(
         if rest is not None:
             yield from compute(rest)
 
+    _prefer_small_batches(rows.sparkSession)
     # The work per byte is high, so the partitions are not left to be merged by size.
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     together = rows.repartition(partitions, "group").sortWithinPartitions("group")

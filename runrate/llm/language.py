@@ -23,7 +23,8 @@ from runrate.llm.words import scramble, unicode_words
 
 UNDETERMINED = "und"
 _LETTER = r"\p{L}"
-_SUBWORD_BYTES = (2, 3, 4)
+_SUBWORD_BYTES = np.array([2, 3, 4])
+_WORDS_AT_ONCE = 10_000
 _EXCERPT_WORDS = (2, 4, 8, 16, 32, 64)
 
 
@@ -57,18 +58,23 @@ class LanguageModel(NamedTuple):
     threshold: float
 
 
-def _subwords(words: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of the n-grams of each word, its two ends included, and the offsets of words."""
+def _hashed_grams(words: pa.Array, buckets: int) -> np.ndarray:
     letters, bounds = flat(words)
     data = np.insert(letters, np.repeat(bounds, 2)[1:-1], ord(" "))
     sizes = np.diff(bounds) + 2
-    padded = np.append(data, np.zeros(4, np.uint8))
-    four_bytes = np.ndarray(len(data), "<u4", padded, strides=1)
+    four_bytes = np.ndarray(len(data), "<u4", np.append(data, np.zeros(4, np.uint8)), strides=1)
+    grams = four_bytes[:, None] & ((1 << 8 * _SUBWORD_BYTES) - 1).astype(np.uint32)
     room = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(data))
-    widths = np.array(_SUBWORD_BYTES)
-    grams = four_bytes[:, None] & ((1 << 8 * widths) - 1).astype(np.uint32)
-    hashed = scramble(grams[room[:, None] >= widths]) % np.uint64(buckets)
-    return hashed.view(np.int64), to_offsets(np.maximum(sizes[:, None] - widths + 1, 0).sum(axis=1))
+    return (scramble(grams[room[:, None] >= _SUBWORD_BYTES]) % np.uint64(buckets)).astype(np.int32)
+
+
+def _subwords(words: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of the n-grams of each word, its two ends included, and the offsets of words."""
+    starts = range(0, max(len(words), 1), _WORDS_AT_ONCE)
+    hashed = [_hashed_grams(words.slice(start, _WORDS_AT_ONCE), buckets) for start in starts]
+    sizes = pc.binary_length(words).to_numpy() + 2
+    counts = sum(np.maximum(sizes - width + 1, 0) for width in _SUBWORD_BYTES)
+    return np.concatenate(hashed, dtype=np.int64), to_offsets(counts)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -209,7 +215,6 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
         lambda texts: _predict(LanguageModel(*shared.value), texts),
         "lang string, score double",
         readable(text),
-        chunk_bytes=2 * MEGABYTE,
     )
     return with_outputs(
         docs,

@@ -25,7 +25,7 @@ from runrate.llm.batches import MEGABYTE, cut, flat, to_offsets
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # Large enough for most pre-tokens to recur, small enough for a lattice of tens of megabytes.
-CHUNK_BYTES = 4 * MEGABYTE
+CHUNK_BYTES = 2 * MEGABYTE
 # So unlikely that bytes are only ever chosen where no piece fits.
 BYTE_SCORE = -1000.0
 
