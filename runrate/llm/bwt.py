@@ -85,25 +85,22 @@ def common_prefixes(last_column: np.ndarray, limit: int) -> np.ndarray:
     return shared[:size]
 
 
-def repeated_starts(
+def compare_strings(
     data: np.ndarray, offsets: np.ndarray, copies: np.ndarray, width: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where strings of ``width`` bytes start that occur twice, as row, start and end of each run.
+) -> tuple[np.ndarray, np.ndarray]:
+    """Two flags for each string of ``width`` bytes in each row, in order.
 
+    The first says that it occurs twice, and the second marks one occurrence of each distinct string.
     Row ``n`` is ``data[offsets[n] : offsets[n + 1]]``, at least ``width`` long, and stands for
     ``copies[n]`` equal ones.
     """
     symbols = np.insert(data.astype(np.uint16) + 1, offsets[1:], 0)
-    firsts = offsets[:-1] + np.arange(len(copies))
-    fitting = np.diff(offsets) - width + 1
-    weights = np.zeros(len(symbols), np.uint8)
-    weights[expand(firsts, fitting)] = np.repeat(np.minimum(copies, 2), fitting)
-
     order = suffix_array(symbols, width)
-    string = np.cumsum(common_prefixes(symbols[order - 1], width) < width)
-    repeated = np.zeros(len(symbols), bool)
-    repeated[order] = (np.bincount(string, weights[order]) > 1)[string]
+    row_of = np.empty(len(symbols), np.int32)
+    row_of[order] = np.arange(len(symbols))
+    differs = common_prefixes(symbols[order - 1], width) < width
 
-    edges = np.flatnonzero(np.diff(repeated & (weights > 0), prepend=False))
-    rows = np.searchsorted(firsts, edges[::2], side="right") - 1
-    return rows, edges[::2] - firsts[rows], edges[1::2] - firsts[rows]
+    fitting = np.diff(offsets) - width + 1
+    rows = row_of[expand(offsets[:-1] + np.arange(len(copies)), fitting)]
+    strings = np.cumsum(differs)[rows]
+    return (np.bincount(strings, np.repeat(copies, fitting)) > 1)[strings], differs[rows]

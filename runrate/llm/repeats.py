@@ -8,8 +8,10 @@ No suffix array of the whole corpus is needed, only that equal strings meet in t
 2. The other anchors are put in *groups* by one of the texts that hold them, which keeps a copied
    passage in one piece. Equal pieces of a group are kept once, with their number.
 3. Tasks index a megabyte of whole groups at a time; see ``bwt``.
-4. A group that is too large, as around a passage that very many texts share, goes through the same
-   steps again with longer anchors, one group for each. The last anchor is the string itself.
+4. A group that is too large, as around a passage that very many texts share, is salted into parts.
+   Each part settles the repeats within it and passes on one occurrence of each distinct string.
+   Those go through the same steps again with longer anchors, one group for each. The last anchor
+   is the string itself, whose group cannot be large.
 
 Hashes only bring strings together; the index compares their bytes. Throughout, ``start`` and ``end``
 bound the positions at which strings begin, with ``end`` left out.
@@ -27,12 +29,15 @@ from runrate.llm import bwt
 from runrate.llm.batches import (
     MEGABYTE,
     changes,
+    cut,
     expand,
     flat,
     lists,
     map_groups,
     map_texts,
+    owners,
     records,
+    to_offsets,
 )
 from runrate.llm.columns import content_key, let, or_empty, stored, with_lookup
 from runrate.llm.words import scramble, window_hashes
@@ -150,24 +155,58 @@ def _pieces(texts: DataFrame, width: int, anchor_bytes: int, by_text: bool) -> D
         .where("shared")
     )
     shared = anchors.join(stored(groups), "anchor").select("key", "group", "start", "end")
-    return (
-        texts.join(stored(_merged(shared, "group")), "key")
-        .select("key", "copies", F.inline(_cut_out(F.col("spans"), width)))
-        .select(
-            F.col("key").alias("source"),
-            F.col("start").alias("offset"),
-            content_key(F.col("content")).alias("key"),
-            "group",
-            "copies",
-            "content",
-        )
-    )
+    marked = texts.select("key", "copies", "content").join(stored(_merged(shared, "group")), "key")
+    return _as_pieces(marked.select("key", "copies", F.inline(_cut_out(F.col("spans"), width))))
+
+
+def _as_pieces(parts: DataFrame) -> DataFrame:
+    """Give parts of texts keys of their own, and note their ``source`` and ``offset`` in it."""
+    located = parts.withColumnsRenamed({"key": "source", "start": "offset"}).drop("end")
+    return located.withColumn("key", content_key(F.col("content")))
 
 
 def _index(width: int, pieces: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The runs of strings that are ``repeated`` here, or that are passed on as ``content``."""
     data, offsets = flat(pieces["content"])
-    rows, starts, ends = bwt.repeated_starts(data, offsets, pieces["copies"].to_numpy(), width)
-    yield pa.record_batch({"key": pieces["key"].take(rows), "start": starts, "end": ends})
+    repeated, is_sample = bwt.compare_strings(data, offsets, pieces["copies"].to_numpy(), width)
+    firsts = to_offsets(np.diff(offsets) - width + 1)
+    rows = owners(firsts)
+    passed_on = is_sample & pieces["is_split"].to_numpy(zero_copy_only=False)[rows]
+
+    heads = np.flatnonzero(changes(rows) | changes(repeated) | changes(passed_on))
+    wanted = repeated[heads] | passed_on[heads]
+    heads, counts = heads[wanted], np.diff(heads, append=len(rows))[wanted]
+    rows, sizes = rows[heads], (counts + width - 1) * passed_on[heads]
+    starts = heads - firsts[rows]
+    yield pa.record_batch(
+        {
+            "key": pieces["key"].take(rows),
+            "start": starts,
+            "end": starts + counts,
+            "repeated": repeated[heads],
+            "content": cut(
+                data[expand(offsets[rows] + starts, sizes)], to_offsets(sizes)[:-1]
+            ).cast(pa.binary()),
+        }
+    )
+
+
+def _salted(pieces: DataFrame, group_bytes: int) -> DataFrame:
+    """Deal each group of more than ``group_bytes`` into parts of about that size."""
+    parts = F.ceil(F.sum(F.length("content")) / group_bytes)
+    crowded = stored(pieces.groupBy("group").agg(parts.alias("parts")).where("parts > 1"))
+    salted = F.xxhash64("group", F.pmod(F.xxhash64("key"), F.col("parts")))
+    return (
+        pieces.join(crowded, "group", "left")
+        .withColumns({"group": salted, "is_split": F.isnotnull("parts")})
+        .drop("parts")
+    )
+
+
+def _in_sources(starts: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Positions within pieces as positions within the texts that those were cut from."""
+    placed = pieces.select("key", "source", "offset").join(starts, "key")
+    return placed.select(F.col("source").alias("key"), *_moved_by("offset"))
 
 
 def _repeated_starts(
@@ -176,23 +215,23 @@ def _repeated_starts(
     """Where repeated strings begin in texts (``key``, ``content``, number of ``copies``)."""
     anchor_bytes, *longer_anchors = anchor_sizes
     pieces = stored(_pieces(texts, width, anchor_bytes, by_text))
-    distinct = stored(
-        pieces.groupBy("group", "key").agg(
-            F.first("content").alias("content"), F.sum("copies").alias("copies")
-        )
+    distinct = pieces.groupBy("group", "key").agg(
+        F.first("content").alias("content"),
+        F.sum("copies").alias("copies"),
+        F.lit(False).alias("is_split"),
     )
-    sizes = distinct.groupBy("group").agg(F.sum(F.length("content")).alias("bytes"))
-    crowded = stored(sizes.where((F.col("bytes") > group_bytes) & F.lit(bool(longer_anchors))))
-    found = map_groups(
-        distinct.join(crowded, "group", "left_anti"),
-        partial(_index, width),
-        "key binary, start long, end long",
-    )
-    if not crowded.isEmpty():
-        rest = stored(distinct.join(crowded, "group", "left_semi").drop("group"))
-        found = found.union(_repeated_starts(rest, width, group_bytes, longer_anchors, False))
-    placed = pieces.select("key", "source", "offset").join(stored(found), "key")
-    return placed.select(F.col("source").alias("key"), *_moved_by("offset"))
+    bounded = _salted(stored(distinct), group_bytes) if longer_anchors else distinct
+    returns = "key binary, start long, end long, repeated boolean, content binary"
+    runs = stored(map_groups(bounded, partial(_index, width), returns))
+
+    found = runs.where("repeated").select("key", "start", "end")
+    passed_on = runs.where(F.length("content") > 0)
+    if not passed_on.isEmpty():
+        rest = _as_pieces(passed_on.withColumn("copies", F.col("repeated").cast("int") + 1))
+        across_parts = _repeated_starts(rest, width, group_bytes, longer_anchors, by_text=False)
+        unsettled = rest.where("not repeated")
+        found = stored(found.union(_in_sources(stored(across_parts.distinct()), unsettled)))
+    return _in_sources(found, pieces)
 
 
 def _outside(content: Column, spans: Column) -> Column:
@@ -226,7 +265,7 @@ def remove_repeats(
     texts = docs.where(F.length(content) >= min_bytes).select(
         content_key(content).alias("key"), content.alias("content"), F.lit(1).alias("copies")
     )
-    anchor_sizes = [-(-min_bytes * percent // 100) for percent in (16, 64, 94, 100)]
+    anchor_sizes = [-(-min_bytes * percent // 100) for percent in (16, 94, 100)]
     starts = _repeated_starts(texts, min_bytes, group_bytes, anchor_sizes, by_text=True)
     covered = _merged(starts.withColumn("end", F.col("end") + (min_bytes - 1)))
 
