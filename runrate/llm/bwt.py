@@ -51,7 +51,8 @@ class _Transform:
         """From the disjoint intervals of strings w, those of all strings cw that occur.
 
         The interval of cw reaches from where the first c of w's interval goes in the first column
-        to where its last c goes. The new intervals are disjoint too, so sorting pairs up their ends.
+        to where its last c goes. The new intervals are disjoint too, so sorting pairs up their
+        ends.
         """
         first, last = self.run_at[lows], self.run_at[highs - 1]
         plain, mixed = np.flatnonzero(first == last), np.flatnonzero(first < last)
@@ -90,9 +91,9 @@ def compare_strings(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Two flags for each string of ``width`` bytes in each row, in order.
 
-    The first says that it occurs twice, and the second marks one occurrence of each distinct string.
-    Row ``n`` is ``data[offsets[n] : offsets[n + 1]]``, at least ``width`` long, and stands for
-    ``copies[n]`` equal ones.
+    The first says that it occurs twice, and the second marks one occurrence of each distinct
+    string. Row ``n`` is ``data[offsets[n] : offsets[n + 1]]``, at least ``width`` long, and stands
+    for ``copies[n]`` equal ones.
     """
     symbols = np.insert(data.astype(np.uint16) + 1, offsets[1:], 0)
     order = suffix_array(symbols, width)

@@ -85,7 +85,7 @@ DEFAULT_TEMPLATE = Template()
 
 
 def _conversations(turns: DataFrame, template: Template) -> DataFrame:
-    """One row per conversation, with its ``turns`` in order and written out, and their ``total``."""
+    """One row per conversation: its ``turns`` in order and written out, and their ``total``."""
     turn = F.struct(
         F.col("turn").isNull().alias("unnumbered"),
         "turn",

@@ -1,14 +1,15 @@
 """I-Match fingerprints with lexicon randomisation (Kołcz, Chowdhury and Alspector, KDD 2004).
 
 The lexicon holds the terms of middling inverse document frequency (IDF): common terms tell texts
-apart poorly, and rare ones are typos and names. A signature is the hash of a text's sorted, distinct
-lexicon terms. As one changed term changes it, further signatures each use a random subset of the
-lexicon, and a light edit leaves some of them intact.
+apart poorly, and rare ones are typos and names. A signature is the hash of a text's sorted,
+distinct lexicon terms. As one changed term changes it, further signatures each use a random subset
+of the lexicon, and a light edit leaves some of them intact.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -71,8 +72,8 @@ class Signatures:
     """How texts are signed. Only fingerprints of the same settings and lexicon can be compared.
 
     There is one signature for the lexicon and one for each of ``subsets`` subsets, which hold the
-    share ``kept`` of it. Where a text has fewer than ``min_terms`` of those terms, all its words are
-    signed instead, so that short, unrelated texts do not match.
+    share ``kept`` of it. Where a text has fewer than ``min_terms`` of those terms, all its words
+    are signed instead, so that short, unrelated texts do not match.
     """
 
     subsets: int = 15
@@ -100,15 +101,16 @@ class Signatures:
         return pa.array([row.tobytes().hex("-", 8) for row in rows], pa.string())
 
 
-def _keep(places: np.ndarray, offsets: np.ndarray, members: np.ndarray):
+def _keep(
+    places: np.ndarray, offsets: np.ndarray, members: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     chosen = members[places]
     return places[chosen], to_offsets(chosen)[offsets]
 
 
 def _hash_rows(terms: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    bounds = offsets.tolist()
-    rows = (terms[start:stop] for start, stop in zip(bounds, bounds[1:]))
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, rows), np.uint64, len(bounds) - 1)
+    rows = (terms[start:stop] for start, stop in pairwise(offsets.tolist()))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, rows), np.uint64, len(offsets) - 1)
 
 
 def fingerprint(

@@ -34,9 +34,9 @@ class Similarity:
     """Texts are linked if their sets of ``n_words``-grams have a similarity of ``threshold``.
 
     Words are lower-cased runs of letters and digits. A pair right at the threshold is found with
-    the probability ``recall``, and a more similar one far more surely; the defaults give 24 bands of
-    5 hashes. A block holds about ``block_texts`` texts or ``block_bytes``, whichever is less; these
-    two have no effect on the result.
+    the probability ``recall``, and a more similar one far more surely; the defaults give 24 bands
+    of 5 hashes. A block holds about ``block_texts`` texts or ``block_bytes``, whichever is less;
+    these two have no effect on the result.
     """
 
     n_words: int = 5

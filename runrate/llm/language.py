@@ -191,7 +191,8 @@ def train(
     learned = np.setdiff1d(np.arange(len(texts)), held := np.concatenate(fifths))
     held = held if len(held) else learned
     excerpts = _Excerpts(texts, training.buckets, random)
-    _descend(excerpts, random.choice(learned, training.steps), labels, model, training.learning_rate)
+    schedule = random.choice(learned, training.steps)
+    _descend(excerpts, schedule, labels, model, training.learning_rate)
 
     probes = np.repeat(held, len(_EXCERPT_WORDS))
     drawn = (table[excerpts.draw(row)] for row in probes)

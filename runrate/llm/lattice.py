@@ -146,7 +146,8 @@ class Lattice:
             move = moves[sources]
             states, sources = matcher.step(states, move & 0xFF), (move >> 8).astype(np.int32)
             piece_ids = matcher.piece_ids[states]
-            found.append(np.stack([targets, sources, piece_ids])[:, (states > 0) & (piece_ids >= 0)])
+            is_piece = (states > 0) & (piece_ids >= 0)
+            found.append(np.stack([targets, sources, piece_ids])[:, is_piece])
             more = (states > 0) & (sources > 0)
             targets, sources, states = targets[more], sources[more], states[more]
         edges = np.concatenate(found[::-1], axis=1)

@@ -54,7 +54,7 @@ def _distinct(items: Column) -> Column:
 
 
 def _overlaps(outlines: DataFrame, max_holders: int, min_block_chars: int) -> DataFrame:
-    """Each text's ``rare`` lines that an earlier one has too, and the ``partners`` to align with."""
+    """Each text's ``rare`` lines that an earlier one has, and the ``partners`` to align with."""
     lines = _distinct(F.arrays_zip("hashes", "sizes"))
     held = outlines.select("doc", F.inline(lines).alias("line", "size")).where("size > 0")
     shared = (
@@ -119,8 +119,8 @@ def remove_copied_lines(
 
     A line is rare if at most ``max_holders`` distinct texts hold it. An aligned block is deleted if
     it has a rare line or ``min_block_chars`` characters, so a licence line on its own stays. Lines
-    are compared without the blanks at their ends, blank lines link nothing, and all texts are judged
-    as they came in. ``removed_lines`` are the line numbers, from 0.
+    are compared without the blanks at their ends, blank lines link nothing, and all texts are
+    judged as they came in. ``removed_lines`` are the line numbers, from 0.
 
     Earlier means a smaller id; null ids come last, and equal ids are ordered by a digest of the
     text. A later copy of a whole text loses every line, but rows equal in id and text are one

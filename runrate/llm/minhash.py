@@ -35,7 +35,7 @@ def choose_banding(threshold: float, recall: float, max_hashes: int) -> Banding:
 
 
 def shingles(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every ``n_words`` consecutive words, or of all if fewer, and the texts' offsets."""
+    """The hash of every ``n_words`` consecutive words, or of all if fewer, and text offsets."""
     words = unicode_words(texts)
     counts, padding = np.diff(words.offsets), n_words - 1
     hashes = hashes_of(words.distinct)[words.ids]

@@ -13,8 +13,8 @@ No suffix array of the whole corpus is needed, only that equal strings meet in t
    Those go through the same steps again with longer anchors, one group for each. The last anchor
    is the string itself, whose group cannot be large.
 
-Hashes only bring strings together; the index compares their bytes. Throughout, ``start`` and ``end``
-bound the positions at which strings begin, with ``end`` left out.
+Hashes only bring strings together; the index compares their bytes. Throughout, ``start`` and
+``end`` bound the positions at which strings begin, with ``end`` left out.
 """
 
 from collections.abc import Iterator, Sequence

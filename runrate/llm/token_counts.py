@@ -43,5 +43,6 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
     row is counted on its own, repeated or not, and no rows give no rows.
     """
     count = partial(_count, PieceMatcher(vocabulary), vocabulary.scores)
-    n_tokens = map_texts(count, "long", vocabulary.prepared(or_empty(text)), chunk_bytes=CHUNK_BYTES)
+    prepared = vocabulary.prepared(or_empty(text))
+    n_tokens = map_texts(count, "long", prepared, chunk_bytes=CHUNK_BYTES)
     return with_outputs(docs, n_tokens, lambda counted: {"n_tokens": counted})

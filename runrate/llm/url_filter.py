@@ -83,10 +83,10 @@ def judge_urls(
 ) -> DataFrame:
     """Add each page's canonical ``host`` and ``path``, the ``rule`` that fits, and a ``verdict``.
 
-    ``rules`` has a ``url`` such as ``example.com/de/``, with or without a scheme, and a ``verdict``.
-    A rule fits its host and all subdomains, if the page's path starts with its own. The longest
-    rule wins, and among equally long ones that with the longer host. Where none fits, ``rule`` is
-    null and the verdict is ``default``.
+    ``rules`` has a ``url`` such as ``example.com/de/``, with or without a scheme, and a
+    ``verdict``. A rule fits its host and all subdomains, if the page's path starts with its own.
+    The longest rule wins, and among equally long ones that with the longer host. Where none fits,
+    ``rule`` is null and the verdict is ``default``.
 
     A null URL, or one without ``://``, has an empty host and path and fits nothing. A rule without
     a host is ignored. One is blocked unless every row that lists it says ``allow``. Every page is

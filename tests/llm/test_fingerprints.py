@@ -54,7 +54,8 @@ def test_the_first_signature_hashes_the_sorted_lexicon_terms(spark, lexicon):
 def test_likeness_tells_near_copies_from_others(spark, lexicon):
     text, terms = CORPUS[0], band_terms()
     words = text.split()
-    place = next(n for n, word in enumerate(words) if hashed(word) in terms and words.count(word) < 2)
+    single = (word for word in words if words.count(word) == 1)
+    place = words.index(next(word for word in single if hashed(word) in terms))
     reworded = f"{', '.join(words[::-1] * 2).upper()} typo"
     texts = [text, reworded, edited(text, place), CORPUS[1], "ab cd", "ef gh"]
     signed = fingerprint(documents(spark, texts), lexicon)

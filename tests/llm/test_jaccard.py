@@ -63,7 +63,8 @@ def test_each_pair_of_different_texts_comes_once_with_its_exact_similarity(spark
     texts = corpus()
     firsts = {texts.index(text) for text in texts}
     expected = [(*pair, value) for pair, value in all_links(texts).items() if set(pair) <= firsts]
-    assert sorted(jaccard.similar_pairs(documents(spark, texts), SMALL_BLOCKS).collect()) == expected
+    pairs = jaccard.similar_pairs(documents(spark, texts), SMALL_BLOCKS)
+    assert sorted(pairs.collect()) == expected
 
 
 def test_the_threshold_itself_links(spark):

@@ -5,7 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from runrate.llm import language, queries
-from tests.llm.corpora import SYLLABLES, assert_clashing_kept, by_id, documents, prose, with_clashing
+from tests.llm.corpora import (
+    SYLLABLES,
+    assert_clashing_kept,
+    by_id,
+    documents,
+    prose,
+    with_clashing,
+)
 
 QUICK = language.Training(steps=2000, buckets=1 << 14)
 LANGS = [*SYLLABLES] * 40
@@ -25,7 +32,8 @@ def model(labelled):
 def test_unseen_texts_are_identified_and_foreign_ones_rejected(spark, model):
     texts = [prose(f"new {n}", 8, lang) for n, lang in enumerate(LANGS)]
     foreign = ["Αυτό είναι ένα ελληνικό κείμενο", "これは日本語の文章です", "نص عربي قصير هنا"]
-    found = by_id(language.identify(documents(spark, texts + foreign), model), "lang_pred", "rejected")
+    identified = language.identify(documents(spark, texts + foreign), model)
+    found = by_id(identified, "lang_pred", "rejected")
     assert found[: len(LANGS)] == [(lang, False) for lang in LANGS]
     assert all(lang in SYLLABLES and rejected for lang, rejected in found[len(LANGS) :])
 

@@ -13,7 +13,14 @@ from hypothesis import strategies as st
 
 from runrate.llm import bwt, queries
 from runrate.llm.repeats import remove_repeats
-from tests.llm.corpora import ODD_TEXTS, assert_clashing_kept, by_id, documents, prose, with_clashing
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    assert_clashing_kept,
+    by_id,
+    documents,
+    prose,
+    with_clashing,
+)
 
 
 def brute_force(texts: list[str | None], width: int) -> list[tuple[list[tuple[int, int]], bytes]]:
@@ -56,14 +63,16 @@ def test_random_texts_however_groups_are_split(spark, width, group_bytes):
 
 def test_the_least_length_and_the_ends_of_texts(spark):
     long, short, split = prose(1, 100)[:400], prose(2, 100)[:399], prose(3, 100)[:400]
-    texts = [f"<{long}>", f"[[{long}]]", f"<{short}>", f"[{short}]", split[:200], split[200:], split]
+    texts = [f"<{long}>", f"[[{long}]]", f"<{short}>", f"[{short}]"]
+    texts += [split[:200], split[200:], split]
     spans = by_id(remove_repeats(documents(spark, texts).coalesce(1)), "removed_spans")
     assert spans == [[(1, 401)], [(2, 402)], [], [], [], [], []]
 
 
 def test_nulls_repeated_rows_long_texts_and_extra_columns(spark):
     book = prose("book", 30_000)
-    texts = [*ODD_TEXTS, prose(1, 80), prose(1, 80), book, f"!{book[60_000:140_000]}!", "-" * 70_000]
+    texts = [*ODD_TEXTS, prose(1, 80), prose(1, 80)]
+    texts += [book, f"!{book[60_000:140_000]}!", "-" * 70_000]
     docs = with_clashing(documents(spark, texts, [None] * len(texts)), "kept_bytes")
     rows = remove_repeats(docs).collect()
     assert_clashing_kept(rows)

@@ -77,8 +77,9 @@ def test_no_python_runs_and_the_filter_is_not_copied_into_rows(spark, sample_sou
 def test_odd_rules_repeated_pages_long_urls_and_extra_columns(spark):
     listed = [("a.example", "allow"), ("a.example", "block"), ("b.example", None), (None, "block")]
     rules = with_clashing(spark.createDataFrame([*listed, ("/", "block")], RULES))
-    urls = ["h://a.example", "h://a.example", f"h://{'x.' * 50_000}b.example/{'y' * 100_000}", "h:///"]
-    rows = judge_urls(with_clashing(pages(spark, urls, [None] * 4), "rule", "host"), rules).collect()
+    long = f"h://{'x.' * 50_000}b.example/{'y' * 100_000}"
+    visited = pages(spark, ["h://a.example", "h://a.example", long, "h:///"], [None] * 4)
+    rows = judge_urls(with_clashing(visited, "rule", "host"), rules).collect()
     assert_clashing_kept(rows)
     assert Counter((row.rule, row.verdict) for row in rows) == {
         ("a.example", "block"): 2,
