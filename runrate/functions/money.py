@@ -39,9 +39,12 @@ def from_units(units: Column) -> Column:
 
 
 def per_month(billed: Column, months: Column) -> Column:
-    """An amount billed for ``months`` months as a monthly amount, halves away from zero."""
+    """An amount billed for ``months`` months as a monthly amount, halves away from zero.
+
+    It is null if it is too large to be money, whatever the session's ANSI mode.
+    """
     # From this width Spark keeps 11 places of the quotient, too many to disturb the rounding.
-    return (billed.cast("decimal(22,4)") / months).cast(MONEY)
+    return (billed.try_cast("decimal(22,4)") / months).try_cast(MONEY)
 
 
 def ratio(numerator: Column, denominator: Column, places: int = 2) -> Column:

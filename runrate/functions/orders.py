@@ -51,5 +51,11 @@ def billed() -> Column:
 
 
 def monthly_amount() -> Column:
-    """What the line charges per month of its term; null without a term."""
-    return F.when(has_term(), money.per_month(billed(), F.col("duration_months")))
+    """What the line charges per month of its term; null without a term.
+
+    An amount too large to be money fails the job, and the error names the line.
+    """
+    message = "MRR of order %s of client %s is too large: %s x %s"
+    named = F.format_string(message, "ordercode", "client_id", "quantity", "productprice")
+    amount = money.per_month(billed(), F.col("duration_months"))
+    return F.when(has_term() & billed().isNotNull(), F.coalesce(amount, F.raise_error(named)))
