@@ -4,7 +4,7 @@ Most terms are annual, so a month is best foretold by the same month of earlier
 is their weighted mean, each moved forward by the category's average yearly growth.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -13,16 +13,13 @@ from pyspark.sql import functions as F
 from runrate.functions import money
 from runrate.functions.dates import months_from
 
-# The weight of each past year, the latest first.
-YEAR_WEIGHTS = (1.0, 0.5, 0.25, 0.125)
+# The weight of each past year, relative to that of the year after it. No year is left out.
+YEARLY_DECAY = 0.5
 
 
 def _histories(revenue: DataFrame, origins: Sequence[date]) -> DataFrame:
-    """Per origin and category: MRR by months from the origin, and the totals of past years."""
-    offset, years = F.col("offset"), len(YEAR_WEIGHTS)
-    nearby_month = F.when(offset.between(1 - 12 * years, 12), F.struct(offset, "mrr"))
-    yearly = (F.sum(F.when(F.floor(-offset / 12) == year, F.col("mrr"))) for year in range(years))
-    whole_years = F.floor((1 - F.min(offset)) / 12)
+    """Per origin and category: MRR by months from the origin, and the whole years before it."""
+    offset = F.col("offset")
     return (
         revenue.dropna(subset=["month_date", "product_cat_desc"])
         .groupBy("product_cat_desc", "month_date")
@@ -31,17 +28,26 @@ def _histories(revenue: DataFrame, origins: Sequence[date]) -> DataFrame:
         .withColumn("offset", months_from("origin_month", "month_date"))
         .groupBy("origin_month", "product_cat_desc")
         .agg(
-            F.map_from_entries(F.collect_list(nearby_month)).alias("mrr"),
-            F.array(*map(money.or_zero, yearly)).cast("array<double>").alias("yearly"),
-            whole_years.alias("whole_years"),
+            F.map_from_entries(F.collect_list(F.struct(offset, "mrr"))).alias("mrr"),
+            F.floor((1 - F.min(offset)) / 12).cast("int").alias("whole_years"),
             F.min(offset).alias("first_offset"),
         )
         .where(F.col("first_offset") <= 0)
     )
 
 
+def _sum_up_to(last: Column, term: Callable[[Column], Column]) -> Column:
+    return F.aggregate(F.sequence(F.lit(1), last), F.lit(0.0), lambda total, n: total + term(n))
+
+
+def _fading_mean(years: Column, value: Callable[[Column], Column]) -> Column:
+    """The weighted mean of a value one, two and up to ``years`` years ago."""
+    weighted = _sum_up_to(years, lambda ago: YEARLY_DECAY**ago * value(ago))
+    return weighted / _sum_up_to(years, lambda ago: YEARLY_DECAY**ago)
+
+
 def forecast_mrr(revenue: DataFrame, origins: Sequence[date], known_through: date) -> DataFrame:
-    """Forecast the twelve months after each origin month from the months up to it.
+    """Forecast the twelve months after each origin month from all months up to it.
 
     ``actual_mrr`` is filled in up to ``known_through``, which makes an early origin a backtest.
     """
@@ -49,25 +55,22 @@ def forecast_mrr(revenue: DataFrame, origins: Sequence[date], known_through: dat
     def mrr_at(offset: Column) -> Column:
         return money.or_zero(F.try_element_at("mrr", offset))
 
-    step = F.col("step")
-    oldest = F.least(F.greatest(F.col("whole_years") - 1, F.lit(0)), F.lit(len(YEAR_WEIGHTS) - 1))
-    growth = F.zeroifnull(F.try_divide(F.get("yearly", 0) - F.get("yearly", oldest), oldest * 12))
-    weights = [
-        F.when(oldest >= year, weight).otherwise(0) for year, weight in enumerate(YEAR_WEIGHTS)
-    ]
-    weighted = sum(
-        weight * (mrr_at(step - 12 * years_ago) + growth * years_ago)
-        for years_ago, weight in enumerate(weights, start=1)
-    )
+    def monthly_mean(ago: Column) -> Column:
+        return _sum_up_to(F.lit(12), lambda month: mrr_at(month - 12 * ago)) / 12
+
+    step, years = F.col("step"), F.greatest("whole_years", F.lit(1))
+    growth = _fading_mean(years - 1, lambda ago: monthly_mean(ago) - monthly_mean(ago + 1))
+    forecast = _fading_mean(years, lambda ago: mrr_at(step - 12 * ago) + F.col("growth") * ago)
     month = F.add_months("origin_month", step)
     return (
         _histories(revenue, origins)
+        .withColumn("growth", F.when(years > 1, growth).otherwise(0.0))
         .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(12))))
         .select(
             "origin_month",
             "product_cat_desc",
             month.alias("month_date"),
-            F.greatest(weighted / sum(weights), F.lit(0.0)).alias("forecast_mrr"),
+            F.greatest(forecast, F.lit(0.0)).alias("forecast_mrr"),
             F.when(month <= known_through, mrr_at(step)).alias("actual_mrr"),
         )
     )
