@@ -35,31 +35,44 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, content: str) -> None:
-        """Make a small file appear whole or not at all. An existing file is never replaced."""
-        target, unfinished = self._child(name), self._child(f".{name}.{uuid4().hex}")
-        stream = self._fs.create(unfinished, False)
+    def write_text(self, name: str, content: str) -> None:
+        """Write a small file that does not exist yet."""
+        stream = self._fs.create(self._child(name), False)
         try:
             stream.write(content.encode())
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(unfinished, target):
+
+    def create_text(self, name: str, content: str) -> None:
+        """Make a small file appear whole or not at all. An existing file is never replaced."""
+        target, unfinished = self._child(name), f".{name}.{uuid4().hex}"
+        self.write_text(unfinished, content)
+        if self._fs.exists(target) or not self._fs.rename(self._child(unfinished), target):
             raise FileExistsError(target.toString())
 
     def _child(self, name: str):
         return self._hadoop.fs.Path(self._path, name)
 
 
-class TemporaryFolder(Folder):
-    """A new, uniquely named folder that lasts until it is removed or the application exits."""
+class OwnFolder(Folder):
+    """A new, uniquely named folder. Nothing but the object that named it can remove it."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.location = f"{parent}/runrate-{uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}{uuid4().hex}"
+        self.location = f"{parent}/{self.name}"
         super().__init__(spark, self.location)
+
+    def remove(self, entry: str = "") -> None:
+        """Remove the folder with all that was written to it, or just one entry below it."""
+        self._fs.delete(self._child(entry) if entry else self._path, True)
+        if not entry:
+            self._fs.cancelDeleteOnExit(self._path)
+
+
+class TemporaryFolder(OwnFolder):
+    """A folder that lasts until it is removed or the application exits."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent, "runrate-")
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
-
-    def remove(self) -> None:
-        """Remove the folder that this object made, with all that was written to it."""
-        self._fs.delete(self._path, True)
-        self._fs.cancelDeleteOnExit(self._path)

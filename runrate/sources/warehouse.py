@@ -4,27 +4,29 @@ Overwriting a Parquet folder in place shows readers a half-written table, and lo
 the job stops. So every write goes to a new ``load=`` folder, and a job ends by adding one small
 *release* file that lists the folders now in use and how far its input has been processed::
 
-    fct_orders/load=3f2a…/order_month=2026-05-01/part-….parquet
-    fct_orders/load=9c41…/order_month=2026-06-01/part-….parquet
+    fct_orders/_loads/load=3f2a…/order_month=2026-05-01/part-….parquet
+    fct_orders/_loads/load=9c41…/order_month=2026-06-01/part-….parquet
     _releases/0000000002.json
 
-Nothing is ever changed or removed. There may be any number of readers, and one writer at a time.
+No file is ever changed. There may be any number of readers, and one writer at a time. As a table's
+folder also holds superseded loads, it is laid out so that reading it directly fails.
 """
 
+import hashlib
 import json
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass
 from datetime import date
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from runrate.sources.folder import Folder
+from runrate.operators.frames import matching, without
+from runrate.sources.folder import Folder, OwnFolder
 from runrate.sources.schemas import SchemaError
 
 Months = Collection[date | None]
@@ -32,6 +34,15 @@ Months = Collection[date | None]
 # The folder name that Spark gives the partition of nulls.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Parquet readers skip the first of these and stumble over the second.
+_LOADS, _NOTICE = "_loads", "READ_THIS_TABLE_BY_NAME.txt"
+
+# The column that names each row's file, relative to its table's loads.
+_FILE = "_file"
+
+# A month, or an unpartitioned table, is never released in more pieces than this.
+MAX_LOADS = 16
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -55,6 +66,8 @@ LAYOUTS = {
     "mrr_monthly": Layout("month_date", ("client_id", "product_cat_desc")),
     "clean_orders": Layout("order_month", ("client_id",), private=("order_month",)),
     "revenue_lines": Layout("order_month", ("client_id",)),
+    "fct_orders_changes": Layout("order_month", ("change_id",), private=("order_month",)),
+    "clean_orders_changes": Layout("order_month", ("change_id",), private=("order_month",)),
 }
 
 
@@ -71,6 +84,10 @@ def _release_file(number: int) -> str:
     return f"{number:010}.json"
 
 
+def _folder_of(path: str) -> str:
+    return path.rpartition("/")[0]
+
+
 def _month_of(folder: str) -> date | None:
     value = folder.rpartition("=")[2]
     return None if value == _NULL_PARTITION else date.fromisoformat(value)
@@ -94,7 +111,7 @@ class Snapshot:
         return sorted(self._tables)
 
     def folders(self, table: str, months: Months | None = None) -> list[str]:
-        """The folders that hold a table or some months of it, relative to the table's own."""
+        """The folders that hold a table or some months of it, relative to its loads."""
         if table not in self:
             raise SchemaError(f"{self._root} has no table {table}")
         folders = self._tables[table]["folders"]
@@ -104,26 +121,42 @@ class Snapshot:
         """The tables that are new, or of which some part was written again."""
         return [name for name in self.tables() if self._tables[name] != earlier._tables.get(name)]
 
+    def retired(self, table: str) -> list[str]:
+        """The files in the table's folders whose rows have been written again elsewhere."""
+        return self._tables[table].get("retired", [])
+
+    def version(self, *tables: str) -> str:
+        """A value that changes whenever one of the tables does."""
+        entries = json.dumps([self._tables.get(table) for table in tables], sort_keys=True)
+        return hashlib.sha256(entries.encode()).hexdigest()
+
     def read(self, table: str, months: Months | None = None, private: bool = False) -> DataFrame:
         """A table, or only the given months of it. A filter on its month prunes files as well."""
-        folders = self.folders(table, months)
-        rows = self._open(table, folders, StructType.fromJson(self._tables[table]["schema"]))
+        rows = self._open(table, self.folders(table, months)).drop(_FILE)
         return rows if private or table not in LAYOUTS else rows.drop(*LAYOUTS[table].private)
 
-    def _open(self, table: str, folders: list[str], schema: StructType) -> DataFrame:
+    def _open(self, table: str, folders: list[str]) -> DataFrame:
+        """The current rows of some folders, each with its file. A filter on that prunes files."""
         # Opening lists files, which is worth doing only once for folders that never change.
         key = (table, *folders)
         if key not in self._opened:
-            base = f"{self._root}/{table}"
+            base = f"{self._root}/{table}/{_LOADS}"
+            schema = StructType.fromJson(self._tables[table]["schema"])
             reader = self.spark.read.schema(schema).option("basePath", base)
             rows = reader.parquet(*(f"{base}/{folder}" for folder in folders))
-            self._opened[key] = rows.select(*schema.names)
-        return self._opened[key]
+            file = F.substring_index("_metadata.file_path", f"/{_LOADS}/", -1)
+            self._opened[key] = rows.select(*schema.names, file.alias(_FILE))
+        rows, retired = self._opened[key], self.retired(table)
+        return rows.where(~F.col(_FILE).isin(retired)) if retired else rows
 
 
 class Draft(Snapshot):
     """The next release in the making. It reads its own writes, which nobody else sees yet."""
 
+    def __init__(self, spark: SparkSession, root: str, release: dict, loads: list[OwnFolder]):
+        super().__init__(spark, root, release)
+        self._loads = loads
+
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a table."""
         written = self._write(table, rows)
@@ -136,50 +169,85 @@ class Draft(Snapshot):
 
         Rows that come straight from the table's own files can do without ``recluster``.
         """
-        written = self._write(table, rows, recluster)
-        kept = [folder for folder in self.folders(table) if _month_of(folder) not in months]
-        self._tables[table]["folders"] = kept + written
+        self._swap(table, self.folders(table, months), self._write(table, rows, recluster))
+
+    def replace_rows(
+        self, table: str, keys: DataFrame, rows: DataFrame, months: Months | None = None
+    ) -> None:
+        """Put ``rows`` in the place of those that match ``keys``, all of which lie in ``months``.
+
+        Only the files that hold a match are written again, so the cost follows the keys and not
+        the size of the table.
+        """
+        stored = self._open(table, self.folders(table, months))
+        holders = matching(stored, keys, keys.columns).select(_FILE).distinct()
+        files = [file for (file,) in holders.collect()]
+        others = without(stored.where(F.col(_FILE).isin(files)).drop(_FILE), keys, keys.columns)
+        written = self._write(table, others.unionByName(rows))
+
+        retired = {*self.retired(table), *files}
+
+        def is_spent(folder: str) -> bool:
+            names = Folder(self.spark, f"{self._root}/{table}/{_LOADS}/{folder}").names()
+            return all(f"{folder}/{name}" in retired for name in names if name[0] not in "._")
+
+        self._tables[table]["retired"] = sorted(retired)
+        spent = filter(is_spent, {_folder_of(file) for file in files})
+        self._swap(table, list(spent), written)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame | None:
         """Add rows to a table, which may be new. Gives them as stored, if there are any."""
         entry = self._tables.setdefault(table, {"schema": rows.schema.jsonValue(), "folders": []})
         written = self._write(table, rows)
-        stored = self._open(table, written, rows.schema)
+        stored = self._open(table, written).drop(_FILE)
         if not written or (table not in LAYOUTS and stored.isEmpty()):
             return None
         entry["folders"] += written
         return stored
 
-    def compact(self, table: str) -> None:
-        """Rewrite in one piece each month, or unpartitioned table, that lies in several loads."""
-        folders = self.folders(table)
-        if table in LAYOUTS:
-            pieces = Counter(map(_month_of, folders))
-            if months := {month for month, count in pieces.items() if count > 1}:
-                self.replace_months(table, self.read(table, months, private=True), months)
-        elif len(folders) > 1:
-            self.replace(table, self.read(table).hint("rebalance"))
+    def compact(self, table: str, tolerated: int = 1, spared: int = 0) -> None:
+        """Merge the loads of each month, or unpartitioned table, that has more than ``tolerated``.
+
+        The ``spared`` oldest loads, which tend to be the large ones, stay as they are.
+        """
+        by_month = defaultdict(list)
+        for folder in self.folders(table):
+            by_month[folder.partition("/")[2]].append(folder)
+        crowded = (folders for folders in by_month.values() if len(folders) > tolerated)
+        if scattered := [folder for folders in crowded for folder in folders[spared:]]:
+            rows = self._open(table, scattered).drop(_FILE)
+            merged = self._write(table, rows if table in LAYOUTS else rows.hint("rebalance"))
+            self._swap(table, scattered, merged)
 
     def forget(self, *tables: str) -> None:
         """Leave tables out of the release, if they are in it."""
         for table in tables:
             self._tables.pop(table, None)
 
+    def _swap(self, table: str, old: Collection[str], new: list[str]) -> None:
+        entry, gone = self._tables[table], set(old)
+        entry["folders"] = [folder for folder in entry["folders"] if folder not in gone] + new
+        if retired := [file for file in entry.pop("retired", []) if _folder_of(file) not in gone]:
+            entry["retired"] = retired
+
     def _write(self, table: str, rows: DataFrame, recluster: bool = True) -> list[str]:
+        home = Folder(self.spark, f"{self._root}/{table}")
+        if not home.has(_NOTICE):
+            home.write_text(_NOTICE, "The latest file in ../_releases lists the current loads.\n")
         # The letter keeps Spark from trying to read the name as a number.
-        load = f"load=x{uuid4().hex}"
-        location = f"{self._root}/{table}/{load}"
+        load = OwnFolder(self.spark, f"{self._root}/{table}/{_LOADS}", "load=x")
+        self._loads.append(load)
         layout = LAYOUTS.get(table)
         if layout is None:
-            rows.write.parquet(location)
-            return [load]
+            rows.write.parquet(load.location)
+            return [load.name]
 
         # Ranges give each file a narrow band of clients; the hash splits a client that fills many.
         order = (layout.month, *layout.cluster_by)
         banded = rows.repartitionByRange(*order, F.xxhash64(*rows.columns)) if recluster else rows
-        banded.sortWithinPartitions(*order).write.partitionBy(layout.month).parquet(location)
-        entries = Folder(self.spark, location).names()
-        return [f"{load}/{name}" for name in entries if name.startswith(f"{layout.month}=")]
+        banded.sortWithinPartitions(*order).write.partitionBy(layout.month).parquet(load.location)
+        months = (name for name in load.names() if name.startswith(f"{layout.month}="))
+        return [f"{load.name}/{month}" for month in months]
 
 
 class Warehouse:
@@ -190,6 +258,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._releases = Folder(spark, f"{self.root}/_releases")
         self._last_seen = 0
+        self._own_loads: list[OwnFolder] = []
 
     def snapshot(self) -> Snapshot:
         """The latest release, for reading several tables in one consistent state."""
@@ -204,9 +273,12 @@ class Warehouse:
         """A draft that is released when the block ends, unless it fails or changes nothing."""
         latest = self._latest()
         release = deepcopy(latest)
-        yield Draft(self.spark, self.root, release)
+        draft = Draft(self.spark, self.root, release, self._own_loads)
+        yield draft
         if release == latest:
             return
+        for table in draft.tables():
+            draft.compact(table, tolerated=MAX_LOADS, spared=1)
         release["number"] += 1
         try:
             self._releases.create_text(_release_file(release["number"]), json.dumps(release))
@@ -219,25 +291,49 @@ class Warehouse:
             draft.replace(table, rows)
         return draft.read(table)
 
-    def unused_folders(self) -> list[str]:
-        """The folders that the latest release has no use for, which a retention job may remove."""
-        snapshot = self.snapshot()
-        used = {f"{name}/{part}" for name in snapshot.tables() for part in snapshot.folders(name)}
-        partly_used = {folder.rpartition("/")[0] for folder in used}
+    def unused_folders(self, keep_releases: int = 1) -> list[str]:
+        """The folders, and single files, that the last ``keep_releases`` have no use for."""
+        if keep_releases < 1:
+            raise ValueError("The latest release must be kept")
+        # Each folder in use, with the files in it that all of these releases have retired.
+        used: dict[str, set[str]] = {}
+        latest = self._latest()["number"]
+        for number in range(max(latest - keep_releases, 0) + 1, latest + 1):
+            snapshot = Snapshot(self.spark, self.root, self._release(number))
+            for table in snapshot.tables():
+                base, retired = f"{self.root}/{table}/{_LOADS}", snapshot.retired(table)
+                for folder in snapshot.folders(table):
+                    files = {f"{base}/{file}" for file in retired if _folder_of(file) == folder}
+                    used[f"{base}/{folder}"] = files & used.get(f"{base}/{folder}", files)
+        partly_used = set(map(_folder_of, used))
 
         def partitions(parent: str) -> list[str]:
-            names = Folder(self.spark, f"{self.root}/{parent}").names()
+            names = Folder(self.spark, parent).names()
             return [f"{parent}/{name}" for name in names if "=" in name]
 
         tables = (name for name in Folder(self.spark, self.root).names() if name[0] != "_")
-        loads = (load for table in tables for load in partitions(table) if "/load=" in load)
+        loads = (load for table in tables for load in partitions(f"{self.root}/{table}/{_LOADS}"))
         return [
-            f"{self.root}/{folder}"
+            path
             for load in loads
             for folder in (partitions(load) if load in partly_used else [load])
-            if folder not in used
+            for path in sorted(used.get(folder, [folder]))
+            if Folder(self.spark, _folder_of(path)).has(path.rpartition("/")[2])
         ]
 
+    def remove_superseded(self, keep_releases: int = 1) -> None:
+        """Remove what this object wrote and the last ``keep_releases`` no longer use.
+
+        Readers of older releases lose their files, so keep as many as may still be read, and call
+        this between jobs. What other runs wrote is never removed; ``unused_folders`` names it.
+        """
+        own = {load.location: load for load in self._own_loads}
+        for path in self.unused_folders(keep_releases):
+            table, _, within = path.rpartition(f"/{_LOADS}/")
+            name, _, entry = within.partition("/")
+            if load := own.get(f"{table}/{_LOADS}/{name}"):
+                load.remove(entry)
+
     def _latest(self) -> dict:
         # Releases are listed once and then counted up, as a stream adds one with every batch.
         if not self._last_seen:
@@ -245,6 +341,9 @@ class Warehouse:
             self._last_seen = max((int(name.removesuffix(".json")) for name in names), default=0)
         while self._releases.has(_release_file(self._last_seen + 1)):
             self._last_seen += 1
-        if not self._last_seen:
+        return self._release(self._last_seen)
+
+    def _release(self, number: int) -> dict:
+        if not number:
             return {"number": 0, "tables": {}, "progress": {}}
-        return json.loads(self._releases.read_text(_release_file(self._last_seen)))
+        return json.loads(self._releases.read_text(_release_file(number)))

@@ -75,9 +75,8 @@ def watch_at_risk(
         draft.append(QUARANTINE, unusable)
 
         usable = decided.where(~any_fault(faults))
-        unchanged = draft.read(WATCHLIST).join(usable, "subscription_id", "left_anti")
         listed = _entries(usable.where(F.col("op") == UPSERT), as_of)
-        draft.replace(WATCHLIST, unchanged.unionByName(listed))
+        draft.replace_rows(WATCHLIST, usable.select("subscription_id"), listed)
 
     with warehouse.publish() as draft:
         _prepare_list(draft, raw_subscriptions, as_of)
