@@ -1,14 +1,18 @@
 """Keep the monthly MRR table current as order rows arrive, late and repeated ones included."""
 
-from datetime import UTC, datetime, timedelta
+from collections.abc import Collection
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runrate.functions.dates import utc_date
 from runrate.operators import cleaning, marts
+from runrate.operators.frames import without
 from runrate.plans.cells import restate_cells
 from runrate.plans.order_lines import land
-from runrate.sources.scratch import staged
+from runrate.plans.quarantine import quarantine_of
+from runrate.sources.scratch import materialize
 from runrate.sources.warehouse import Draft, Warehouse
 
 MONTHLY = "mrr_monthly"
@@ -16,6 +20,9 @@ MONTHLY = "mrr_monthly"
 # The valid lines behind the monthly table, each with the run in which it first arrived.
 REVENUE_LINES = "revenue_lines"
 
+# What each run found to have arrived on each day.
+LEDGER = "intake_ledger"
+
 
 def take_in(draft: Draft, raw_rows: DataFrame, raw_products: DataFrame, run: int) -> None:
     """Store the new valid lines of a batch of raw order rows, and update the monthly table.
@@ -36,9 +43,18 @@ def take_in(draft: Draft, raw_rows: DataFrame, raw_products: DataFrame, run: int
         restate_cells(draft, MONTHLY, REVENUE_LINES, landed, summarize)
 
 
-def _just_after_latest(raw_orders: DataFrame) -> datetime:
-    micros = raw_orders.agg(F.unix_micros(F.max("loaded_at"))).first()[0] or 0
-    return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros + 1)
+def _ledger(raw_orders: DataFrame) -> DataFrame:
+    """How many rows are stamped on each day, with a checksum. Only the stamps are read."""
+    checksum = F.sum(F.xxhash64("loaded_at").cast("decimal(20,0)"))
+    return raw_orders.groupBy(utc_date("loaded_at").alias("load_date")).agg(
+        F.count("*").alias("order_rows"), checksum.alias("checksum")
+    )
+
+
+def _arrived_on(raw_orders: DataFrame, days: Collection[date]) -> DataFrame:
+    # The plain bound reaches the scan, where it skips the files of earlier days.
+    recent = raw_orders.where(F.col("loaded_at") >= datetime.combine(min(days), time(), UTC))
+    return recent.where(utc_date("loaded_at").cast("string").isin([str(day) for day in days]))
 
 
 def ingest(
@@ -47,22 +63,26 @@ def ingest(
     raw_products: DataFrame,
     until: datetime | None = None,
 ) -> None:
-    """Take in the rows loaded since the last run and before ``until``, or all that there are.
+    """Take in the rows that have come since the last run, if they are stamped before ``until``.
 
-    No row stamped before ``until`` may still be on its way. The position reached is published with
-    the tables, so a run that stopped starts again from the same place and a repeated one is idle.
+    Progress is a ledger of the rows seen per day of ``loaded_at``, not a position in time. A run
+    reads the days whose entries are new, so neither a back-dated row nor one stamped far ahead
+    hides any other. The ledger is published with the tables: a run that stopped starts again from
+    the same place, and a repeated one is idle.
     """
-    until = (until or _just_after_latest(raw_orders)).astimezone(UTC)
+    arrived = raw_orders.where(F.col("loaded_at") < until.astimezone(UTC)) if until else raw_orders
     with warehouse.publish() as draft:
-        last = draft.progress.get("intake")
-        arrived = raw_orders.where(F.col("loaded_at") < until)
-        if last is None:
+        entries = _ledger(arrived)
+        if LEDGER not in draft:
             run = 0
-            take_in(draft, arrived, raw_products, run)
-        elif (since := datetime.fromisoformat(last["loaded_before"])) < until:
-            run = last["run"] + 1
-            with staged(warehouse.spark, arrived.where(F.col("loaded_at") >= since)) as batch:
-                take_in(draft, batch, raw_products, run)
+            draft.append(LEDGER, entries)
         else:
-            return
-        draft.progress["intake"] = {"run": run, "loaded_before": until.isoformat()}
+            run = draft.progress["intake_run"] + 1
+            new = draft.append(LEDGER, without(entries, draft.read(LEDGER), entries.columns))
+            if new is None:
+                return
+            days = [day for (day,) in new.select("load_date").collect()]
+            quarantined = draft.read(quarantine_of(REVENUE_LINES)).select(arrived.columns)
+            arrived = materialize(_arrived_on(arrived, days).exceptAll(quarantined))
+        take_in(draft, arrived, raw_products, run)
+        draft.progress["intake_run"] = run
