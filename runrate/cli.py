@@ -14,17 +14,20 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from runrate.plans import checked_build, intake, kpi_report, load, quality
-from runrate.plans.build import build, measure, publish_views, published_models
+from runrate.plans.build import build, measure, publish_names, published_models
+from runrate.plans.delivered_build import check_stored_build
+from runrate.plans.extract_diff import diff_extracts
 from runrate.plans.full_run import full_run
-from runrate.plans.models import MARTS, Models
+from runrate.plans.models import DeliveredModels, Models
 from runrate.plans.quarantine import UnreadableValueError
 from runrate.plans.refresh import OutdatedMartsError, refresh
 from runrate.queries import catalog
 from runrate.rules import GRACE_DAYS
 from runrate.session import get_session
 from runrate.sources.schemas import SchemaError
-from runrate.sources.tables import check_raw_tables, read_feeds, read_table
+from runrate.sources.tables import check_raw_tables, read_feeds, read_table, stream_table
 from runrate.sources.warehouse import Warehouse
+from runrate.streaming.orders import maintain_marts
 
 # Python itself exits with 1 when a job crashes, which is the only case that a retry can mend.
 SUCCESS, INPUT_REFUSED, TESTS_FAILED = 0, 2, 3
@@ -64,7 +67,10 @@ def _reporting_changes(spark: SparkSession, output: str) -> Iterator[Warehouse]:
 
 def _models(warehouse: Warehouse, args: argparse.Namespace) -> Models:
     if args.source is None:
-        return Models(warehouse.snapshot().read, args.as_of, args.grace_days)
+        kind = DeliveredModels if args.last_delivered else Models
+        return kind(warehouse.snapshot().read, args.as_of, args.grace_days)
+    if args.last_delivered:
+        raise UsageError("--last-delivered applies to what `load` stored, so it takes no --source")
     check_raw_tables(warehouse.spark, args.source)
     return Models.from_source(warehouse.spark, args.source, args.as_of, args.grace_days)
 
@@ -82,9 +88,9 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _test(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run the data tests on the stored marts and store the report."""
-    with Warehouse(spark, args.output).publish() as draft:
-        passed = quality.store_report(draft, published_models(draft))
-    _show(draft.read(quality.REPORT))
+    warehouse = Warehouse(spark, args.output)
+    passed = check_stored_build(warehouse)
+    _show(warehouse.read(quality.REPORT))
     return passed
 
 
@@ -111,6 +117,21 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
         refresh(warehouse, **feeds, as_of=args.as_of)
 
 
+def _diff(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compare two full extracts, and write the change feeds that lead from one to the other."""
+    for source in (args.earlier, args.source):
+        check_raw_tables(spark, source)
+    folders = (args.earlier, args.source, args.feeds)
+    _deliver(diff_extracts(spark, *folders, args.changed_at, args.numbered_after), args.save)
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Carry the order files that arrive in a source through the stored marts."""
+    with _reporting_changes(spark, args.output) as warehouse:
+        arriving = stream_table(spark, args.source, "raw_orders")
+        maintain_marts(arriving, warehouse, args.every).awaitTermination()
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Update the monthly MRR table with the order rows loaded since the last run."""
     raw = [read_table(spark, args.source, table) for table in ("raw_orders", "raw_products")]
@@ -143,10 +164,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a Spark SQL query on the stored tables and the staging views."""
-    snapshot = Warehouse(spark, args.output).snapshot()
-    publish_views({table: snapshot.read(table) for table in snapshot.tables()})
-    if all(mart in snapshot for mart in MARTS):
-        publish_views(published_models(snapshot))
+    publish_names(Warehouse(spark, args.output))
     _deliver(spark.sql(args.statement), args.save)
 
 
@@ -176,6 +194,10 @@ _OPTIONS = {
     "--as-of": {"type": date.fromisoformat, "help": "day on which subscriptions are classified"},
     "--through": {"type": date.fromisoformat, "help": "a day in the last month to report"},
     "--until": {"type": _utc_instant, "help": "take only the rows loaded before this UTC time"},
+    "--earlier": {"help": "source folder of the extracts that the marts reflect so far"},
+    "--changed-at": {"type": _utc_instant, "help": "UTC time at which --source was extracted"},
+    "--numbered-after": {"type": int, "help": "highest change number applied so far, or 0"},
+    "--last-delivered": {"action": "store_true", "help": "of repeated keys, keep the last loaded"},
     "--grace-days": {"type": int, "default": GRACE_DAYS, "help": "days from expiry to churn"},
     "--strict": {"action": "store_true", "help": "fail on an unreadable value"},
     "--single-line": {"action": "store_true", "help": "no value spans lines, so split large files"},
@@ -187,11 +209,13 @@ _OPTIONS = {
 # Each job with its required and its optional options.
 _JOBS: dict[str, tuple[Job, str, str]] = {
     "load": (_load, "--files --output", ""),
-    "build": (_build, "--output --as-of", "--source --grace-days --strict"),
+    "build": (_build, "--output --as-of", "--source --last-delivered --grace-days --strict"),
     "test": (_test, "--output", ""),
-    "checked-build": (_checked_build, "--output --as-of", "--source --grace-days"),
+    "checked-build": (_checked_build, "--output --as-of", "--source --last-delivered --grace-days"),
     "full-run": (_full_run, "--files --output --as-of", "--single-line"),
     "refresh": (_refresh, "--output --as-of", "--feeds"),
+    "diff": (_diff, "--earlier --source --feeds --changed-at --numbered-after", "--save"),
+    "stream": (_stream, "--source --output", "--every"),
     "ingest": (_ingest, "--source --output", "--until"),
     "kpis": (_kpis, "--output", "--only"),
     "query": (_query, "--source", "--output --as-of --through --every --save"),

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runrate.functions import money, text
+from runrate.functions import money
 from runrate.functions.dates import month_start, months_from, utc_date
 from runrate.functions.orders import billed, has_term, monthly_amount
 from runrate.operators.cleaning import flag_revenue_valid, type_orders
 from runrate.operators.conversion import ORDER_PARSERS, convert
+from runrate.operators.exchange import currency_code
 from runrate.operators.marts import MONTHLY_GRAIN, bookings, with_contribution
 from runrate.rules import PLACEHOLDER_PRICE
 from runrate.sources.schemas import ORDER_LINE
@@ -83,10 +84,9 @@ def exclusion_bridge(raw_orders: DataFrame) -> DataFrame:
 
 def mrr_by_currency(orders: DataFrame) -> DataFrame:
     """Each month's MRR by billing currency, to show what the unconverted totals are made of."""
-    currency = text.or_unknown(text.upper(text.trim("currency")))
     return (
         bookings(with_contribution(orders))
-        .groupBy("month_date", currency.alias("currency"))
+        .groupBy("month_date", currency_code().alias("currency"))
         .agg(
             F.count("*").alias("order_lines"),
             F.count_distinct("client_id").alias("clients"),

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runrate.functions import money
-from runrate.functions.parsing import parse_product_id
+from runrate.functions.dates import month_start
+from runrate.functions.parsing import parse_date, parse_product_id
 from runrate.operators import cleaning, lifecycle, marts
 from runrate.operators.conversion import unreadable_conditions
 from runrate.operators.frames import union_all
@@ -31,6 +32,11 @@ def order_change_faults() -> dict[str, Column]:
     return {**_unknown_op(INSERT, DELETE), **unreadable_conditions("raw_orders")}
 
 
+def order_change_month() -> Column:
+    """The order month of the line that a change names."""
+    return month_start(parse_date(F.col("orderdate")))
+
+
 def subscription_update_faults() -> dict[str, Column]:
     """What makes a subscription update unusable. A deletion needs nothing but its id."""
     unreadable = unreadable_conditions("raw_subscriptions")
@@ -87,16 +93,16 @@ def merge_product_updates(products: DataFrame, updates: DataFrame) -> DataFrame:
     return products.join(decided_ids, "product_id", "left_anti").unionByName(replaced)
 
 
-def relabelled_products(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The ids of the products whose order lines get other labels from ``after`` than ``before``."""
-    labels = ["product_id", *marts.FACT_LABELS]
+def relabelled_products(before: DataFrame, after: DataFrame, *compared: str) -> DataFrame:
+    """The products whose ``compared`` labels differ, with their ids as order lines spell them."""
+    labels = ["product_id", *compared]
     versions = before.select(labels).unionByName(after.select(labels))
     return (
-        versions.dropna(how="all", subset=list(marts.FACT_LABELS))
+        versions.dropna(how="all", subset=list(compared))
         .groupBy(labels)
         .count()
         .where(F.col("count") == 1)
-        .select("product_id")
+        .select(F.col("product_id").cast("string"))
     )
 
 

@@ -50,7 +50,7 @@ def clean_orders(raw: DataFrame) -> DataFrame:
 
 
 def clean_customers(
-    raw: DataFrame, migration_dates: Sequence[str] = rules.MIGRATION_DATES
+    raw: DataFrame, migration_dates: Sequence[str] = rules.MIGRATION_DATES, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Customers with tidy labels, and a flag on those whose join date stems from a migration."""
     flagged = raw.withColumn("is_migration_cohort", F.col("join_date").isin(*migration_dates))
@@ -60,10 +60,11 @@ def clean_customers(
         "join_date",
         text.upper(text.trim("segment")).alias("segment"),
         "is_migration_cohort",
+        *keep,
     )
 
 
-def clean_products(raw: DataFrame) -> DataFrame:
+def clean_products(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The catalogue entries that have a code and a readable id, with their labels repaired."""
     labels = (
         "product_code",
@@ -76,6 +77,7 @@ def clean_products(raw: DataFrame) -> DataFrame:
         parse_product_id(F.col("product_id")).alias("product_id"),
         *(text.trim(label).alias(label) for label in labels),
         text.trim(text.strip_trailing_commas("product_cat_desc")).alias("product_cat_desc"),
+        *keep,
     )
     return products.dropna(subset=["product_id", "product_code"])
 

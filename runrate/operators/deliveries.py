@@ -9,7 +9,7 @@ from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runrate.functions import text
@@ -21,6 +21,9 @@ from runrate.sources.schemas import EXTRACTS, Columns
 
 OUTCOMES = ("loaded", "rejected", "skipped")
 
+# Where a loaded row came from, which is also the order of delivery.
+ORIGIN = ("file_name", "line_no")
+
 # The keys without which a delivered row cannot be used.
 REQUIRED_COLUMNS = {
     "orders": ("client_id", "ordercode"),
@@ -120,12 +123,6 @@ def _first_bad_number(columns: Columns) -> Column:
     return F.coalesce(*reasons, F.lit(None))
 
 
-def _spread(lines: DataFrame) -> DataFrame:
-    """Parsing a line costs far more than moving it, so a table of few files is shared out first."""
-    has_few_files = len(lines.inputFiles()) < lines.sparkSession.sparkContext.defaultParallelism
-    return lines.repartition("file_name", "line_no") if has_few_files else lines
-
-
 def sift_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Give each line after a header its ``outcome``: loaded, rejected or skipped.
 
@@ -149,8 +146,7 @@ def sift_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
         line_text=F.when(rejected, line),
     )
     return (
-        _spread(lines)
-        .join(headers, "file_name")
+        lines.join(headers, "file_name")
         .where(F.col("line_no") > F.col("header_no"))
         .withColumn("fields", _split_fields(line))
         .withColumn("values", values)
@@ -169,6 +165,14 @@ def loaded_rows(sifted: DataFrame, kind: str) -> DataFrame:
     return loaded.select("file_name", "line_no", *columns)
 
 
+def last_delivered(rows: DataFrame, key: str) -> DataFrame:
+    """For each non-null key, the row that was delivered last, without its ``ORIGIN``."""
+    # Spark applies a limit on the rank in every task, so a key that repeats often is not hot.
+    recency = F.row_number().over(Window.partitionBy(key).orderBy(*map(F.desc, ORIGIN)))
+    ranked = rows.dropna(subset=[key]).withColumn("recency", recency)
+    return ranked.where(F.col("recency") == 1).drop("recency", *ORIGIN)
+
+
 def rejected_lines(sifted: DataFrame) -> DataFrame:
     """The rejected lines with file, line number and reason."""
     rejected = sifted.where(F.col("outcome") == "rejected")

@@ -32,6 +32,7 @@ def first_versions(subscriptions: DataFrame) -> DataFrame:
         no_time.alias("valid_from"),
         no_time.alias("valid_to"),
         F.lit(True).alias("is_current"),
+        F.lit(False).alias("was_deleted"),
     )
 
 
@@ -47,7 +48,7 @@ def _events(subscriptions: DataFrame, updates: DataFrame) -> DataFrame:
         "subscription_id",
         F.when(F.col("op") == UPSERT, new_state).alias("state"),
         "update_id",
-        "changed_at",
+        F.struct("changed_at", (F.col("op") != UPSERT).alias("deletes")).alias("moment"),
     )
     return feed.unionByName(extract, allowMissingColumns=True)
 
@@ -65,10 +66,10 @@ def _carried_over(events: DataFrame) -> DataFrame:
     inner_change = F.col("differs") & ~F.col("is_head")
     ranges = events.groupBy(*_RANGE).agg(
         F.max_by("state", "is_head").alias("head_state"),
-        F.max_by("changed_at", "is_head").alias("head_time"),
+        F.max_by("moment", "is_head").alias("head_moment"),
         F.max_by("state", "position").alias("last_state"),
         F.count_if(inner_change & F.isnotnull("state")).alias("inner_versions"),
-        F.min_by("changed_at", F.when(inner_change, F.col("position"))).alias("inner_time"),
+        F.min_by("moment", F.when(inner_change, F.col("position"))).alias("inner_moment"),
     )
     in_order = Window.partitionBy("subscription_id").orderBy("range_no")
     in_reverse = Window.partitionBy("subscription_id").orderBy(F.desc("range_no"))
@@ -76,7 +77,7 @@ def _carried_over(events: DataFrame) -> DataFrame:
 
     head_changes = F.col("head_changes")
     versions = F.col("inner_versions") + (head_changes & F.isnotnull("head_state")).cast("int")
-    first_change = F.when(head_changes, F.col("head_time")).otherwise(F.col("inner_time"))
+    first_change = F.when(head_changes, F.col("head_moment")).otherwise(F.col("inner_moment"))
     next_change = F.last(first_change, ignorenulls=True).over(in_reverse.rowsBetween(*others))
     return ranges.withColumn(
         "head_changes", _differs_from_previous("head_state", "last_state", in_order)
@@ -89,7 +90,10 @@ def _carried_over(events: DataFrame) -> DataFrame:
 
 
 def subscription_history(subscriptions: DataFrame, updates: DataFrame) -> DataFrame:
-    """The versions that usable, distinct updates make of clean subscriptions."""
+    """The versions that usable, distinct updates make of clean subscriptions.
+
+    ``was_deleted`` tells a version that a deletion ended from one that gave way to the next.
+    """
     in_range = Window.partitionBy(*_RANGE).orderBy("update_id")
     position = F.row_number().over(in_range)
     events = cut_into_ranges(
@@ -105,43 +109,47 @@ def subscription_history(subscriptions: DataFrame, updates: DataFrame) -> DataFr
         F.when(F.col("is_head"), F.col("head_changes")).otherwise(F.col("differs"))
     )
     version = F.zeroifnull("earlier_versions") + F.count("state").over(in_range)
-    valid_to = F.coalesce(F.lead("changed_at").over(in_range), "next_change")
+    ending = F.coalesce(F.lead("moment").over(in_range), "next_change")
     return (
-        changes.withColumns({"version": version.cast("int"), "valid_to": valid_to})
+        changes.withColumns({"version": version.cast("int"), "ending": ending})
         .where(F.isnotnull("state"))
         .select(
             "subscription_id",
             "version",
             "state.*",
-            F.col("changed_at").alias("valid_from"),
-            "valid_to",
-            F.isnull("valid_to").alias("is_current"),
+            F.col("moment.changed_at").alias("valid_from"),
+            F.col("ending.changed_at").alias("valid_to"),
+            F.isnull("ending").alias("is_current"),
+            F.col("ending.deletes").eqNullSafe(True).alias("was_deleted"),
         )
     )
 
 
+def with_next(versions: DataFrame, history: DataFrame, value: Column) -> DataFrame:
+    """Add ``next``: the ``value`` of each version's successor in the history, if it has one."""
+    # Joining on the version, unlike a window, spreads a busy subscription over all tasks.
+    previous = (F.col("version") - 1).alias("version")
+    successors = history.select("subscription_id", previous, value.alias("next"))
+    return versions.join(successors, ["subscription_id", "version"], "left")
+
+
 def status_transitions(history: DataFrame) -> DataFrame:
     """How often each status gave way to each other, which shows how many open payments recover.
 
-    No status at all shows as ``NONE``, and any that is not a known code as ``OTHER``. ``avg_days``
+    No status at all shows as ``NONE``, and any that is not a known code as ``OTHER``. A deletion
+    is a move to ``DELETED``, even if the subscription comes back in the same instant. ``avg_days``
     is the mean time since the previous version, and ``share_pct`` is of all moves from a status.
     """
     status = F.col("status_raw")
     label = (
         F.when(status.isNull(), "NONE").when(status.isin(*STATUS_CODES), status).otherwise("OTHER")
     )
-    following = history.select(
-        "subscription_id",
-        (F.col("version") - 1).alias("version"),
-        F.col("valid_from").alias("valid_to"),
-        label.alias("to_status"),
-    )
     seconds = F.unix_seconds("valid_to") - F.unix_seconds("valid_from")
     all_moves = F.sum("moves").over(Window.partitionBy("from_status"))
-    # Joining on the version, unlike a window, spreads a busy subscription over all tasks.
+    to_status = F.when(F.col("was_deleted"), "DELETED").otherwise(F.col("next"))
     return (
-        history.withColumn("from_status", label)
-        .join(following, ["subscription_id", "version", "valid_to"])
+        with_next(history.where(~F.col("is_current")), history, label)
+        .withColumns({"from_status": label, "to_status": to_status})
         .where(F.col("from_status") != F.col("to_status"))
         .groupBy("from_status", "to_status")
         .agg(

@@ -1,6 +1,6 @@
 """The life of subscriptions: who is at risk, what lapses with time and how long they last."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -78,13 +78,18 @@ def mrr_by_lifecycle(facts: DataFrame, subscriptions: DataFrame, month: date) ->
     )
 
 
-def base_by_month(subscriptions: DataFrame, through: date) -> DataFrame:
+def base_by_month(
+    subscriptions: DataFrame, as_of: date, grace_days: int = rules.GRACE_DAYS
+) -> DataFrame:
     """The subscription base month by month: opening, started, churned, closing and churn rate.
 
     A subscription is in the base from its start until it churns, which is dated by its expiry.
-    Those without a start, or starting after their expiry, are left out.
+    Those without a start, or starting after their expiry, are left out. A month is undecided while
+    any of its expiries may be in grace on ``as_of``, and figures that rest on it are null.
     """
-    horizon = month_number_of(through) + 1
+    horizon = month_number_of(as_of)
+    first_undecided = (as_of - timedelta(days=grace_days)).replace(day=1)
+    decided = F.col("month_date") < first_undecided
     start = month_number("start_date")
     churn = F.when(F.col("is_churned"), month_number("expire_date"))
     lives = (
@@ -104,11 +109,11 @@ def base_by_month(subscriptions: DataFrame, through: date) -> DataFrame:
         by_month(lives)
         .groupBy("month_date")
         .agg(
-            opening.alias("opening"),
+            F.when(F.col("month_date") <= first_undecided, opening).alias("opening"),
             count_where(month == F.col("start")).alias("started"),
-            churned.alias("churned"),
-            (F.sum("count") - churned).alias("closing"),
-            money.percent(churned, opening).alias("churn_rate_pct"),
+            F.when(decided, churned).alias("churned"),
+            F.when(decided, F.sum("count") - churned).alias("closing"),
+            F.when(decided, money.percent(churned, opening)).alias("churn_rate_pct"),
         )
     )
 

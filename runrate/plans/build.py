@@ -15,6 +15,8 @@ from runrate.plans.feeds import start_over
 from runrate.plans.models import FACT_AMOUNTS, MARTS, STAGING, Models, StoredModels
 from runrate.plans.quarantine import quarantine
 from runrate.plans.totals import TOTALS, store_totals
+from runrate.sources.folder import Folder
+from runrate.sources.tables import read_table
 from runrate.sources.warehouse import LAYOUTS, Draft, Snapshot, Warehouse
 
 # The mart in which each raw table's readable rows end up.
@@ -28,6 +30,12 @@ RAW_TABLE_OF = {
 # The progress entry for the marts that a checked build skipped, each with the reason.
 OUTDATED = "outdated_marts"
 
+# The progress entry for each mart's version as it was built, and the source folder, if any.
+BUILT = "built_marts"
+
+# Each of these is made from the one before it, so they must all stem from the same input.
+REVENUE_MARTS = ("dim_products", *FACT_AMOUNTS)
+
 
 def stored_order_fact(orders: DataFrame, products: DataFrame) -> DataFrame:
     """The order fact with the private columns that it is stored with."""
@@ -40,12 +48,13 @@ def store_mart(draft: Draft, models: Models, mart: str) -> None:
         "dim_customers": lambda: models.dim_customers,
         "dim_products": lambda: models.dim_products,
         "dim_subscriptions": lambda: models.dim_subscriptions,
-        "fct_orders": lambda: stored_order_fact(models.stg_orders, models.stg_products),
+        "fct_orders": lambda: stored_order_fact(models.stg_orders, models.dim_products),
         "fct_mrr_monthly": lambda: marts.mrr_monthly(draft.read("fct_orders")),
         "fct_mrr_waterfall": lambda: marts.mrr_waterfall(draft.read("fct_mrr_monthly")),
     }
     start_over(draft, mart, recipes[mart]())
     draft.progress.get(OUTDATED, {}).pop(mart, None)
+    draft.progress.setdefault(BUILT, {})[mart] = [draft.version(mart), models.source]
     if mart == "dim_subscriptions":
         draft.progress.update(as_of=str(models.as_of), grace_days=models.grace_days)
     if mart == "fct_mrr_monthly" and TOTALS in draft:
@@ -55,7 +64,12 @@ def store_mart(draft: Draft, models: Models, mart: str) -> None:
 def write_marts(
     draft: Draft, models: Models, only: Collection[str] = MARTS, strict: bool = False
 ) -> None:
-    """Build marts into a draft, and quarantine the raw rows that they leave out."""
+    """Build marts into a draft, and quarantine the raw rows that they leave out.
+
+    Building any of the revenue marts also rebuilds the stored ones, which would be out of step.
+    """
+    if set(only) & set(REVENUE_MARTS):
+        only = {*only, *(mart for mart in REVENUE_MARTS if mart in draft)}
 
     def store_facts() -> None:
         for fact in FACT_AMOUNTS:
@@ -86,11 +100,35 @@ def build(
     return draft
 
 
-def published_models(snapshot: Snapshot) -> dict[str, DataFrame]:
-    """The ten models. Staging is read off the marts, so it is cheap and never out of step."""
+def build_absent(warehouse: Warehouse, models: Models, wanted: Collection[str] = MARTS) -> Snapshot:
+    """Build those of the wanted marts that are not stored yet."""
+    stored = warehouse.snapshot()
+    return build(warehouse, models, [mart for mart in wanted if mart not in stored])
+
+
+def read_back(snapshot: Snapshot) -> dict[str, DataFrame]:
+    """The ten models, with staging read off the marts, which spares parsing the extracts."""
     stored = {mart: snapshot.read(mart) for mart in MARTS}
     as_of = date.fromisoformat(snapshot.progress["as_of"])
-    return {**StoredModels(snapshot, as_of).by_name(*STAGING), **stored}
+    staging = StoredModels(snapshot, as_of).by_name(*STAGING)
+    # A product that is listed twice repeats its lines in the order fact.
+    return {**staging, "stg_orders": staging["stg_orders"].distinct(), **stored}
+
+
+def published_models(snapshot: Snapshot) -> dict[str, DataFrame]:
+    """The ten models, with staging defined on the raw tables that the marts were built from.
+
+    Where that table is gone, or a refresh has moved its mart on, staging is read off the mart.
+    """
+    models, spark = read_back(snapshot), snapshot.spark
+    as_of = date.fromisoformat(snapshot.progress["as_of"])
+    for mart, table in RAW_TABLE_OF.items():
+        version, source = snapshot.progress.get(BUILT, {}).get(mart, (None, None))
+        at_hand = Folder(spark, source).has(f"{table}.parquet") if source else table in snapshot
+        if at_hand and version == snapshot.version(mart):
+            raw = partial(read_table, spark, source) if source else snapshot.read
+            models |= Models(raw, as_of).by_name(table.replace("raw_", "stg_"))
+    return models
 
 
 def publish_views(frames: Mapping[str, DataFrame]) -> None:
@@ -99,6 +137,18 @@ def publish_views(frames: Mapping[str, DataFrame]) -> None:
         rows.createOrReplaceTempView(name)
 
 
+def publish_names(warehouse: Warehouse) -> None:
+    """Let the session's SQL query the latest release: its tables, and the staging views.
+
+    Any session can do this from the folder alone. The names keep showing that release, whatever is
+    published later, until this is called again.
+    """
+    snapshot = warehouse.snapshot()
+    publish_views({table: snapshot.read(table) for table in snapshot.tables()})
+    if all(mart in snapshot for mart in MARTS):
+        publish_views(published_models(snapshot))
+
+
 def measure(models: Mapping[str, DataFrame]) -> DataFrame:
     """The ``row_count`` of each ``model`` and, for a fact, its ``mrr_total``."""
 

@@ -15,18 +15,22 @@ from runrate.operators import changes
 from runrate.operators.conversion import any_fault, offending_rows
 from runrate.plans.branches import side_by_side
 from runrate.plans.quarantine import quarantine_of
-from runrate.sources.warehouse import Draft
+from runrate.sources.warehouse import LAYOUTS, Draft, months_in
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A kind of change feed: the column that orders it and what makes a change unusable."""
+    """A kind of change feed: the column that orders it and what makes a change unusable.
+
+    If its changes have a ``month``, the log is stored by it and a delivery reads only its own.
+    """
 
     sequence: str
     faults: Callable[[], dict[str, Column]]
+    month: Callable[[], Column] | None = None
 
 
-ORDER_FEED = Feed("change_id", changes.order_change_faults)
+ORDER_FEED = Feed("change_id", changes.order_change_faults, changes.order_change_month)
 SUBSCRIPTION_FEED = Feed("update_id", changes.subscription_update_faults)
 PRODUCT_FEED = Feed("update_id", changes.product_update_faults)
 
@@ -38,20 +42,25 @@ def log_of(table: str) -> str:
 
 def record_changes(draft: Draft, table: str, feed: Feed, delivered: DataFrame) -> DataFrame | None:
     """Log or quarantine the changes that ``table`` has not seen; gives the usable ones, if any."""
-    log, quarantine = log_of(table), quarantine_of(log_of(table))
-    unseen = delivered.distinct()
-    for seen in (log, quarantine):
+
+    def append_unseen(seen: str, rows: DataFrame) -> DataFrame | None:
         if seen in draft:
-            unseen = unseen.join(draft.read(seen), feed.sequence, "left_anti")
-    faults = feed.faults()
-    usable, _ = side_by_side(
+            months = months_in(rows, LAYOUTS[seen].month) if seen in LAYOUTS else None
+            rows = rows.join(draft.read(seen, months), feed.sequence, "left_anti")
+        return draft.append(seen, rows.distinct())
+
+    log, faults = log_of(table), feed.faults()
+    usable = delivered.where(~any_fault(faults))
+    if feed.month:
+        usable = usable.withColumn(LAYOUTS[log].month, feed.month())
+    logged, _ = side_by_side(
         draft.spark,
         [
-            partial(draft.append, log, unseen.where(~any_fault(faults))),
-            partial(draft.append, quarantine, offending_rows(unseen, faults)),
+            partial(append_unseen, log, usable),
+            partial(append_unseen, quarantine_of(log), offending_rows(delivered, faults)),
         ],
     )
-    return usable
+    return logged
 
 
 def start_over(draft: Draft, table: str, rows: DataFrame) -> None:

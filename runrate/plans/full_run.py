@@ -6,9 +6,9 @@ from functools import partial
 from runrate.plans import quality
 from runrate.plans.branches import side_by_side
 from runrate.plans.build import published_models, write_marts
-from runrate.plans.models import Models
+from runrate.plans.models import MARTS, Models
 from runrate.sources.delimited import fingerprint, read_extract
-from runrate.sources.schemas import EXTRACTS
+from runrate.sources.schemas import EXTRACTS, RAW_TABLES
 from runrate.sources.warehouse import Draft, Warehouse
 
 
@@ -33,18 +33,20 @@ def full_run(warehouse: Warehouse, extracts: str, as_of: date, multiline: bool =
 
     ``extracts`` holds files or folders whose names start with ``orders``, ``customers``,
     ``products`` and ``subscriptions``. Each stage is published with a note of its input, so a
-    restart skips the stages that are finished for these files and this date.
+    restart skips the stages that are finished for these files and this date. A stage runs again if
+    another job has since changed a table that it read or wrote.
     """
     files = fingerprint(warehouse.spark, extracts)
+    built = (*RAW_TABLES, *MARTS)
     stages = (
-        ("load", files, partial(_load, extracts=extracts, multiline=multiline)),
-        ("build", f"{files} {as_of}", partial(_build, as_of=as_of)),
-        ("test", f"{files} {as_of}", _test),
+        ("load", files, RAW_TABLES, partial(_load, extracts=extracts, multiline=multiline)),
+        ("build", str(as_of), built, partial(_build, as_of=as_of)),
+        ("test", str(as_of), (*built, quality.REPORT), _test),
     )
-    for stage, stage_input, run in stages:
+    for stage, stage_input, tables, run in stages:
         with warehouse.publish() as draft:
             finished = draft.progress.setdefault("finished_stages", {})
-            if finished.get(stage) != stage_input:
+            if finished.get(stage) != [stage_input, draft.version(*tables)]:
                 run(draft)
-                finished[stage] = stage_input
+                finished[stage] = [stage_input, draft.version(*tables)]
     return draft.progress["tests_passed"]

@@ -18,14 +18,13 @@ def record_history(warehouse: Warehouse, subscriptions: DataFrame, updates: Data
     so one that arrives late still takes its proper place.
     """
     with warehouse.publish() as draft:
-        history = draft.read(HISTORY) if HISTORY in draft else first_versions(subscriptions)
+        if HISTORY not in draft:
+            draft.replace(HISTORY, first_versions(subscriptions))
         new = record_changes(draft, HISTORY, SUBSCRIPTION_FEED, updates)
-        if new is not None:
-            touched = materialize(new.select("subscription_id").distinct())
-            replayed = subscription_history(
-                history.where(F.isnull("valid_from")).join(touched, "subscription_id", "left_semi"),
-                draft.read(log_of(HISTORY)).join(touched, "subscription_id", "left_semi"),
-            )
-            history = history.join(touched, "subscription_id", "left_anti").unionByName(replayed)
-        if new is not None or HISTORY not in draft:
-            draft.replace(HISTORY, history)
+        if new is None:
+            return
+        touched = materialize(new.select("subscription_id").distinct())
+        firsts = draft.read(HISTORY).where(F.isnull("valid_from"))
+        logged = draft.read(log_of(HISTORY))
+        events = (rows.join(touched, "subscription_id", "left_semi") for rows in (firsts, logged))
+        draft.replace_rows(HISTORY, touched, subscription_history(*events))

@@ -6,7 +6,9 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from runrate.functions.dates import last_closed_month
 from runrate.operators import cleaning, lifecycle, marts
+from runrate.operators.deliveries import ORIGIN, last_delivered
 from runrate.rules import GRACE_DAYS
 from runrate.sources.tables import read_table
 from runrate.sources.warehouse import Snapshot
@@ -36,20 +38,28 @@ class Models:
     """The models as lazy DataFrames. ``raw`` gives a raw table by name and is only asked on need.
 
     ``as_of`` is the day on which subscriptions are classified. It never comes from the clock, so a
-    rerun gives the same tables.
+    rerun gives the same tables. ``through`` is the last month that has ended by then.
     """
 
-    def __init__(self, raw: Callable[[str], DataFrame], as_of: date, grace_days: int = GRACE_DAYS):
+    def __init__(
+        self,
+        raw: Callable[[str], DataFrame],
+        as_of: date,
+        grace_days: int = GRACE_DAYS,
+        source: str | None = None,
+    ):
         self.raw = raw
         self.as_of = as_of
         self.grace_days = grace_days
+        self.source = source
+        self.through = last_closed_month(as_of)
 
     @classmethod
     def from_source(
         cls, spark: SparkSession, source: str, as_of: date, grace_days: int = GRACE_DAYS
     ) -> "Models":
         """The models over the raw tables of a source folder."""
-        return cls(partial(read_table, spark, source), as_of, grace_days)
+        return cls(partial(read_table, spark, source), as_of, grace_days, source)
 
     def by_name(self, *names: str) -> dict[str, DataFrame]:
         """The named models."""
@@ -85,7 +95,7 @@ class Models:
 
     @cached_property
     def fct_orders(self) -> DataFrame:
-        return marts.fct_orders(self.stg_orders, self.stg_products)
+        return marts.fct_orders(self.stg_orders, self.dim_products)
 
     @cached_property
     def fct_mrr_monthly(self) -> DataFrame:
@@ -116,10 +126,34 @@ class Models:
     @cached_property
     def purchases(self) -> DataFrame:
         """Who bought which product and category in which month, from the valid ``order_rows``."""
-        facts = marts.fct_orders(self.order_rows, self.stg_products)
+        facts = marts.fct_orders(self.order_rows, self.dim_products)
         return marts.bookings(facts).select(*marts.MONTHLY_GRAIN, "product_id")
 
 
+class DeliveredModels(Models):
+    """The models over raw tables loaded from overlapping files.
+
+    Staging keeps every repeated or missing key, for the data tests to find. A dimension keeps the
+    last delivered row of each key, so a repeated product never multiplies order lines.
+    """
+
+    @cached_property
+    def dim_customers(self) -> DataFrame:
+        delivered = cleaning.clean_customers(self.raw("raw_customers"), keep=ORIGIN)
+        return marts.dim_customers(last_delivered(delivered, "client_id"))
+
+    @cached_property
+    def dim_products(self) -> DataFrame:
+        delivered = cleaning.clean_products(self.raw("raw_products"), keep=ORIGIN)
+        return marts.dim_products(last_delivered(delivered, "product_id"))
+
+    @cached_property
+    def dim_subscriptions(self) -> DataFrame:
+        delivered = cleaning.clean_subscriptions(self.raw("raw_subscriptions"), self.as_of, ORIGIN)
+        latest = last_delivered(delivered, "subscription_id")
+        return marts.dim_subscriptions(latest, self.as_of, self.grace_days)
+
+
 class StoredModels(Models):
     """The same models read off built marts, which spares parsing and removing duplicates again."""
 

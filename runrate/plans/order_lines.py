@@ -1,64 +1,65 @@
 """Stored tables of clean order lines, which arriving rows and corrections are merged into."""
 
-from dataclasses import dataclass
-from datetime import date
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runrate.functions.dates import is_in_months, month_start
-from runrate.functions.parsing import parse_date
+from runrate.functions.dates import month_start
 from runrate.operators import changes, cleaning
 from runrate.operators.conversion import rejected_rows
-from runrate.operators.frames import without
+from runrate.operators.frames import matching, without
 from runrate.plans.branches import side_by_side
 from runrate.plans.feeds import ORDER_FEED, log_of, record_changes
 from runrate.plans.quarantine import quarantine_of
 from runrate.sources.schemas import ORDER_LINE
+from runrate.sources.scratch import materialize, staged
 from runrate.sources.warehouse import Draft, Warehouse, months_in
 
 CLEAN_ORDERS = "clean_orders"
 
 
-@dataclass(frozen=True)
-class PendingChanges:
-    """The clients and months that new order changes touch, with the months' logged changes."""
+def _with_month(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("order_month", month_start("orderdate"))
 
-    touched: DataFrame
-    months: set[date | None]
-    changes: DataFrame
 
+def _resembling(stored: DataFrame, lines: DataFrame) -> DataFrame:
+    """Of very many stored lines, those that may equal one of a few others.
 
-def _touched_by(raw_rows: DataFrame) -> DataFrame:
-    month = month_start(parse_date(F.col("orderdate")))
-    return raw_rows.select("client_id", month.alias("order_month"))
-
-
-def _not_among(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    """A few lines without those among very many stored ones.
-
-    An anti join alone would shuffle all stored lines. Sifting them by the hashes of the few first
+    Joining on all columns would shuffle all stored lines. Sifting them by the hashes of the few
     leaves next to nothing, and is done during the scan if the hashes are small enough to broadcast.
     """
     digest = F.xxhash64(*ORDER_LINE).alias("digest")
-    alike = stored.select(*ORDER_LINE, digest).join(lines.select(digest), "digest", "left_semi")
-    return without(lines, alike, ORDER_LINE)
+    return stored.select(*ORDER_LINE, digest).join(lines.select(digest), "digest", "left_semi")
+
+
+def _known_lines(draft: Draft, table: str, batch: DataFrame) -> DataFrame:
+    """The lines that are stored or that a change has decided on, near those of a batch."""
+    months = months_in(batch, "order_month")
+    known = draft.read(table, months, private=True).select(*ORDER_LINE)
+    if log_of(table) in draft:
+        decided = cleaning.type_orders(draft.read(log_of(table), months))
+        known = known.unionByName(decided.select(*ORDER_LINE))
+    # Files are sorted by client, so this lets Parquet skip the bands that the batch lies outside.
+    lowest, highest = batch.agg(F.min("client_id"), F.max("client_id")).first()
+    return known.where(F.isnull("client_id") | F.col("client_id").between(lowest, highest))
 
 
 def land(draft: Draft, table: str, raw_rows: DataFrame, lines: DataFrame) -> DataFrame | None:
     """Append those ``lines`` of a batch of ``raw_rows`` that a table lacks, and give them, if any.
 
-    The table is the only memory, so a copy is recognised however late it comes. Only the batch's
-    own months are searched. Its unreadable rows are added to the table's quarantine.
+    The table and its log are the only memory, so a copy is recognised however late it comes, and a
+    withdrawn line stays withdrawn. Only the batch's own months are searched. Its unreadable rows
+    are added to the table's quarantine.
     """
 
     def append_new_lines() -> DataFrame | None:
-        new = lines.withColumn("order_month", month_start("orderdate"))
-        if table in draft:
-            months = months_in(_touched_by(raw_rows), "order_month")
-            new = _not_among(new, draft.read(table, months))
-        return draft.append(table, new)
+        if table not in draft:
+            return draft.append(table, _with_month(lines))
+        with staged(draft.spark, _with_month(lines)) as batch:
+            known = _resembling(_known_lines(draft, table, batch), batch)
+            return draft.append(table, without(batch, known, ORDER_LINE))
 
     rejected = rejected_rows(raw_rows, "raw_orders")
     append_rejected = partial(draft.append, quarantine_of(table), rejected)
@@ -71,22 +72,40 @@ def land_orders(draft: Draft, raw_rows: DataFrame) -> None:
     land(draft, CLEAN_ORDERS, raw_rows, cleaning.clean_orders(raw_rows))
 
 
-def record_order_changes(draft: Draft, table: str, delivered: DataFrame) -> PendingChanges | None:
-    """Log the order changes that ``table`` has not seen, and tell what is to be merged, if any."""
+def _flipped_by(draft: Draft, table: str, new: DataFrame) -> DataFrame:
+    """The lines that newly logged changes really add or withdraw, each with its ``op``."""
+    months = months_in(new, "order_month")
+    logged = cleaning.type_orders(draft.read(log_of(table), months))
+    rivals = matching(logged, cleaning.type_orders(new), ORDER_LINE)
+    winners = changes.deciding(rivals, ORDER_LINE, "change_id").join(new, "change_id", "left_semi")
+    with staged(draft.spark, winners.select(*ORDER_LINE, "op")) as decided:
+        present = _resembling(draft.read(table, months, private=True), decided)
+        added = without(decided.where(F.col("op") == changes.INSERT), present, ORDER_LINE)
+        withdrawn = matching(decided.where(F.col("op") == changes.DELETE), present, ORDER_LINE)
+        return materialize(_with_month(cleaning.flag_revenue_valid(added.union(withdrawn))))
+
+
+def apply_changes(
+    draft: Draft, table: str, delivered: DataFrame, as_stored: Callable[[DataFrame], DataFrame]
+) -> DataFrame | None:
+    """Merge order changes into a table, and give the lines that came or went, if any.
+
+    ``as_stored`` turns clean lines into rows of the table. A withdrawal that matches nothing and
+    an addition of a known line are logged, and touch no file of the table.
+    """
     new = record_changes(draft, table, ORDER_FEED, delivered)
     if new is None:
         return None
-    touched = _touched_by(new)
-    months = months_in(touched, "order_month")
-    logged = draft.read(log_of(table)).where(is_in_months(parse_date(F.col("orderdate")), months))
-    return PendingChanges(touched, months, logged)
+    flipped = _flipped_by(draft, table, new)
+    if not (months := months_in(flipped, "order_month")):
+        return None
+    withdrawn = flipped.where(F.col("op") == changes.DELETE).select(*ORDER_LINE)
+    added = flipped.where(F.col("op") == changes.INSERT).select(*cleaning.CLEAN_ORDER_COLUMNS)
+    draft.replace_rows(table, withdrawn, as_stored(added), months)
+    return flipped
 
 
 def merge_changes(warehouse: Warehouse, order_changes: DataFrame) -> None:
-    """Merge added and withdrawn lines into the clean orders, rewriting only the months named."""
+    """Merge added and withdrawn lines into the clean orders."""
     with warehouse.publish() as draft:
-        if pending := record_order_changes(draft, CLEAN_ORDERS, order_changes):
-            stored = draft.read(CLEAN_ORDERS, pending.months)
-            merged = changes.merge_order_changes(stored, pending.changes)
-            merged = merged.withColumn("order_month", month_start("orderdate"))
-            draft.replace_months(CLEAN_ORDERS, merged, pending.months)
+        apply_changes(draft, CLEAN_ORDERS, order_changes, _with_month)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runrate.operators import checks
-from runrate.operators.frames import union_all
+from runrate.operators.frames import stack, union_all
 from runrate.rules import LIFECYCLE_CLASSES
 from runrate.sources.warehouse import Draft
 
@@ -113,7 +113,16 @@ def evaluate(models: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(evaluate_model(model, models) for model in CHECKS)
 
 
-def store_report(draft: Draft, models: Mapping[str, DataFrame]) -> bool:
+def store_report(draft: Draft, models: Mapping[str, DataFrame], count_rows: bool = False) -> bool:
     """Run all checks, store the report and tell whether every one passed."""
-    draft.replace(REPORT, evaluate(models))
+    report = evaluate(models)
+    draft.replace(REPORT, with_rows_tested(report, models) if count_rows else report)
     return draft.read(REPORT).where(~F.col("passed")).isEmpty()
+
+
+def with_rows_tested(report: DataFrame, models: Mapping[str, DataFrame]) -> DataFrame:
+    """A report with the number of rows in each tested model."""
+    sizes = {model: models[model].agg(F.count("*").alias("rows_tested")) for model in CHECKS}
+    return report.join(stack(sizes, "model"), "model").select(
+        "model", "check_name", "column_name", "rows_tested", "failures", "passed"
+    )

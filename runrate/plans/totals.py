@@ -12,10 +12,11 @@ TOTALS = "mrr_totals"
 def store_totals(draft: Draft, changed_months: Months | None = None) -> None:
     """Store each month's total from the monthly fact, beside the total that it replaces.
 
-    Given ``changed_months``, only those are summed again.
+    Given ``changed_months``, only those are summed again. Totals stored for the first time have
+    not changed, and so replace themselves.
     """
     totals = total_mrr(draft.read("fct_mrr_monthly", changed_months))
-    previous = draft.read(TOTALS).select(totals.columns) if TOTALS in draft else totals.limit(0)
+    previous = draft.read(TOTALS).select(totals.columns) if TOTALS in draft else totals
     if changed_months is not None:
         totals = totals.unionByName(previous.where(~is_in_months("month_date", changed_months)))
     previous = previous.toDF("previous_month", "previous_total_mrr")

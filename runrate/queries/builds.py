@@ -9,11 +9,20 @@ from runrate.functions import money
 from runrate.operators.frames import stack
 from runrate.plans import checked_build as checked
 from runrate.plans import quality
-from runrate.plans.build import build, measure, publish_views, published_models
+from runrate.plans.build import (
+    build,
+    build_absent,
+    measure,
+    publish_names,
+    publish_views,
+    published_models,
+    read_back,
+)
+from runrate.plans.delivered_build import build_from_lines
 from runrate.plans.kpi_report import KPIS, publish_kpis
 from runrate.plans.models import FACT_AMOUNTS, MARTS, STAGING
 from runrate.queries.defaults import AS_OF, models_of, warehouse_at
-from runrate.sources.tables import check_raw_tables
+from runrate.sources.tables import check_raw_tables, read_table
 from runrate.sources.warehouse import LAYOUTS
 
 
@@ -27,10 +36,10 @@ def build_marts(
     """Store the six marts and register all ten models for SQL; gives the size of each."""
     check_raw_tables(spark, source)
     built = build(warehouse_at(spark, output), models_of(spark, source, as_of), strict=strict)
-    published = published_models(built)
-    publish_views(published)
+    publish_views(published_models(built))
     layer = F.when(F.col("model").isin(*STAGING), "staging").otherwise("mart")
-    return measure(published).select("model", layer.alias("layer"), "row_count", "mrr_total")
+    sizes = measure(read_back(built))
+    return sizes.select("model", layer.alias("layer"), "row_count", "mrr_total")
 
 
 def checked_build(
@@ -43,6 +52,16 @@ def checked_build(
     return warehouse.read(checked.STATUSES)
 
 
+def build_from_deliveries(
+    spark: SparkSession, source: str, output: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Build from overlapping delivered files; gives the data tests of staging and marts."""
+    warehouse = warehouse_at(spark, output)
+    build_from_lines(warehouse, read_table(spark, source, "extract_lines"), as_of)
+    publish_names(warehouse)
+    return warehouse.read(quality.REPORT)
+
+
 def quality_report(
     spark: SparkSession, source: str, output: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
@@ -55,10 +74,13 @@ def quality_report(
 def kpi_report(
     spark: SparkSession, source: str, output: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Store the marts that the KPIs need, then store and give all ten KPIs as one table."""
+    """Store and give all ten KPIs as one table, from the stored marts.
+
+    Stored marts are only read. Those that are absent are built first, as of ``as_of``.
+    """
     warehouse = warehouse_at(spark, output)
     needed = {mart for _, inputs in KPIS.values() for mart in inputs}
-    build(warehouse, models_of(spark, source, as_of), only=needed)
+    build_absent(warehouse, models_of(spark, source, as_of), needed)
     return publish_kpis(warehouse)
 
 

@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from runrate.operators import breakdowns, client_groups, cohorts, cross_sell, in_force
-from runrate.queries.defaults import AS_OF, THROUGH, models_of
+from runrate.queries.defaults import models_of
 
 
-def client_summary(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+def client_summary(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """One row per customer with order activity, revenue, breadth and subscription health."""
     models = models_of(spark, source, as_of)
     return breakdowns.client_summary(
@@ -16,27 +16,37 @@ def client_summary(spark: SparkSession, source: str, as_of: date = AS_OF) -> Dat
     )
 
 
-def cohort_retention_rates(spark: SparkSession, source: str, through: date = THROUGH) -> DataFrame:
+def cohort_retention_rates(
+    spark: SparkSession, source: str, through: date | None = None
+) -> DataFrame:
     """The percent of each month's new clients who order 3, 6 and 12 months later."""
     models = models_of(spark, source)
+    through = through or models.through
     return cohorts.retention_rates(models.dim_customers, models.purchases, through)
 
 
-def cohort_revenue_curve(spark: SparkSession, source: str, through: date = THROUGH) -> DataFrame:
+def cohort_revenue_curve(
+    spark: SparkSession, source: str, through: date | None = None
+) -> DataFrame:
     """Each cohort's paying clients and cumulative revenue per client, month by month."""
     models = models_of(spark, source)
+    through = through or models.through
     return cohorts.revenue_curve(models.dim_customers, models.valued_orders, through)
 
 
-def ltv_by_segment(spark: SparkSession, source: str, through: date = THROUGH) -> DataFrame:
+def ltv_by_segment(spark: SparkSession, source: str, through: date | None = None) -> DataFrame:
     """Lifetime value per customer segment on revenue in force, to guide acquisition spend."""
     models = models_of(spark, source)
+    through = through or models.through
     return in_force.ltv_by_segment(models.valued_orders, models.dim_customers, through)
 
 
-def arpu_by_category_count(spark: SparkSession, source: str, through: date = THROUGH) -> DataFrame:
+def arpu_by_category_count(
+    spark: SparkSession, source: str, through: date | None = None
+) -> DataFrame:
     """Monthly ARPU by the number of categories held, to see whether cross-selling pays."""
-    return in_force.arpu_by_category_count(models_of(spark, source).fct_orders, through)
+    models = models_of(spark, source)
+    return in_force.arpu_by_category_count(models.fct_orders, through or models.through)
 
 
 def cross_sell_pairs(spark: SparkSession, source: str, min_clients: int = 2) -> DataFrame:

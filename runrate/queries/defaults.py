@@ -2,25 +2,31 @@
 
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from runrate.functions.dates import last_closed_month
+from runrate.plans.history import HISTORY, record_history
 from runrate.plans.models import Models, StoredModels
 from runrate.rules import GRACE_DAYS
 from runrate.sources.scratch import scratch_folder
+from runrate.sources.tables import read_table
 from runrate.sources.warehouse import Warehouse
 
-# The day after the extracts were taken, their last whole month, and the day after the feeds end.
+# The day after the extracts were taken, and the day after the feeds end.
 AS_OF = date(2026, 7, 1)
-THROUGH = last_closed_month(AS_OF)
 REFRESHED_AS_OF = date(2026, 10, 1)
 
 
 def models_of(
-    spark: SparkSession, source: str, as_of: date = AS_OF, grace_days: int = GRACE_DAYS
+    spark: SparkSession, source: str, as_of: date | None = None, grace_days: int | None = None
 ) -> Models:
-    """The models over a folder, which holds either raw tables or marts that are already built."""
+    """The models over a folder, which holds either raw tables or marts that are already built.
+
+    Built marts bring their own date and grace days, which apply unless others are named.
+    """
     built = Warehouse(spark, source).snapshot()
+    as_of = as_of or date.fromisoformat(built.progress.get("as_of", str(AS_OF)))
+    if grace_days is None:
+        grace_days = built.progress.get("grace_days", GRACE_DAYS)
     if built.tables():
         return StoredModels(built, as_of, grace_days)
     return Models.from_source(spark, source, as_of, grace_days)
@@ -29,3 +35,11 @@ def models_of(
 def warehouse_at(spark: SparkSession, output: str | None) -> Warehouse:
     """The warehouse in ``output``, or else a new one that lasts as long as the application."""
     return Warehouse(spark, output or scratch_folder(spark).location)
+
+
+def history_of(spark: SparkSession, source: str, output: str | None) -> DataFrame:
+    """The stored subscription history, once the source's updates are in it."""
+    warehouse = warehouse_at(spark, output)
+    updates = read_table(spark, source, "subscription_updates")
+    record_history(warehouse, models_of(spark, source).stg_subscriptions, updates)
+    return warehouse.read(HISTORY)

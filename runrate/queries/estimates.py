@@ -10,7 +10,7 @@ from runrate.learning.next_category import recommend_categories
 from runrate.learning.renewal_risk import lapse_risk
 from runrate.operators import marts, sketches
 from runrate.operators.frames import stack
-from runrate.queries.defaults import AS_OF, THROUGH, models_of, warehouse_at
+from runrate.queries.defaults import models_of, warehouse_at
 from runrate.sources.tables import read_table
 
 _WATCHED_FOR_SPIKES = {"raw_orders": ("client_id", "product_id"), "raw_customers": ("join_date",)}
@@ -39,20 +39,23 @@ def approx_frequent_values(spark: SparkSession, source: str) -> DataFrame:
     return stack(frequent, "table_name")
 
 
-def renewal_risk_model(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+def renewal_risk_model(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """The lapse probability of recent and running terms, learned from terms over a year old."""
-    models = models_of(spark, source)
-    trained_on = shift_month(as_of, -12)
+    models = models_of(spark, source, as_of)
+    trained_on = shift_month(models.as_of, -12)
     inputs = (models.order_rows, models.dim_products, models.dim_customers)
-    return lapse_risk(*inputs, trained_on, as_of)
+    return lapse_risk(*inputs, trained_on, models.as_of)
 
 
-def mrr_forecast(spark: SparkSession, source: str, through: date = THROUGH) -> DataFrame:
+def mrr_forecast(spark: SparkSession, source: str, through: date | None = None) -> DataFrame:
     """MRR per category for the coming twelve months, with a backtest on the past twelve."""
-    revenue = marts.bookings(models_of(spark, source).fct_orders)
+    models = models_of(spark, source)
+    through = through or models.through
+    revenue = marts.bookings(models.fct_orders)
     return forecast_mrr(revenue, [shift_month(through, -12), shift_month(through, 0)], through)
 
 
-def next_category_model(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+def next_category_model(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """The category to offer each client next, as learned a year ago so that it can be checked."""
-    return recommend_categories(models_of(spark, source).purchases, shift_month(as_of, -12))
+    models = models_of(spark, source, as_of)
+    return recommend_categories(models.purchases, shift_month(models.as_of, -12))

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from runrate.operators import kpis
-from runrate.queries.defaults import AS_OF, models_of
+from runrate.queries.defaults import models_of
 
 
 def total_mrr(spark: SparkSession, source: str) -> DataFrame:
@@ -23,7 +23,7 @@ def new_mrr(spark: SparkSession, source: str) -> DataFrame:
     return kpis.new_mrr(models_of(spark, source).revenue).orderBy("month_date")
 
 
-def active_base(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+def active_base(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """The number of active subscriptions and of the clients who hold them."""
     models = models_of(spark, source, as_of)
     return kpis.active_base(models.dim_subscriptions, models.order_rows)
@@ -34,13 +34,13 @@ def arpu(spark: SparkSession, source: str) -> DataFrame:
     return kpis.arpu(models_of(spark, source).revenue).orderBy("month_date")
 
 
-def churned_subscriptions(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+def churned_subscriptions(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """The number of subscriptions lost in each month."""
     subscriptions = models_of(spark, source, as_of).dim_subscriptions
     return kpis.churned_subscriptions(subscriptions).orderBy("churn_month")
 
 
-def customer_churn_rate(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+def customer_churn_rate(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """Clients who lost a subscription, as a percent of each month's ordering clients."""
     models = models_of(spark, source, as_of)
     rates = kpis.customer_churn_rate(models.purchases, models.dim_subscriptions, models.order_rows)

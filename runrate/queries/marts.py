@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runrate.operators import marts
 from runrate.plans.quarantine import quarantine
-from runrate.queries.defaults import AS_OF, models_of, warehouse_at
-from runrate.rules import GRACE_DAYS
+from runrate.queries.defaults import models_of, warehouse_at
 from runrate.sources.tables import read_table
 
 
@@ -34,7 +33,7 @@ def clean_customers(spark: SparkSession, source: str) -> DataFrame:
     return models_of(spark, source).stg_customers
 
 
-def clean_subscriptions(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+def clean_subscriptions(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """Typed subscriptions with their lifecycle class and at-risk flag."""
     return models_of(spark, source, as_of).stg_subscriptions
 
@@ -59,8 +58,8 @@ def dim_subscriptions(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    as_of: date = AS_OF,
-    grace_days: int = GRACE_DAYS,
+    as_of: date | None = None,
+    grace_days: int | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """The subscription dimension, with class and churn flag; unreadable dates are quarantined."""

@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runrate.operators import audits, breakdowns, client_groups, in_force, marts
-from runrate.queries.defaults import THROUGH, models_of
+from runrate.operators import audits, breakdowns, client_groups, exchange, in_force, marts
+from runrate.queries.defaults import models_of
 from runrate.sources.schemas import HIERARCHY
 from runrate.sources.tables import read_table
 
@@ -15,31 +15,35 @@ def net_mrr(spark: SparkSession, source: str) -> DataFrame:
     return marts.net_mrr(models_of(spark, source).fct_orders)
 
 
-def term_spread_mrr(spark: SparkSession, source: str, through: date = THROUGH) -> DataFrame:
+def term_spread_mrr(spark: SparkSession, source: str, through: date | None = None) -> DataFrame:
     """MRR in force per client, month and category: each order spread over its term."""
-    return in_force.term_spread_mrr(models_of(spark, source).fct_orders, through)
+    models = models_of(spark, source)
+    return in_force.term_spread_mrr(models.fct_orders, through or models.through)
 
 
-def calendar_waterfall(spark: SparkSession, source: str, through: date = THROUGH) -> DataFrame:
+def calendar_waterfall(spark: SparkSession, source: str, through: date | None = None) -> DataFrame:
     """Movements between calendar months, which add up to the change in total MRR."""
-    return in_force.calendar_waterfall(models_of(spark, source).revenue, through)
+    models = models_of(spark, source)
+    return in_force.calendar_waterfall(models.revenue, through or models.through)
 
 
-def spread_waterfall(spark: SparkSession, source: str, through: date = THROUGH) -> DataFrame:
+def spread_waterfall(spark: SparkSession, source: str, through: date | None = None) -> DataFrame:
     """Movements of revenue in force, in which clients churn when their paid terms run out."""
-    return in_force.spread_waterfall(models_of(spark, source).valued_orders, through)
+    models = models_of(spark, source)
+    return in_force.spread_waterfall(models.valued_orders, through or models.through)
 
 
-def group_waterfall(spark: SparkSession, source: str, through: date = THROUGH) -> DataFrame:
+def group_waterfall(spark: SparkSession, source: str, through: date | None = None) -> DataFrame:
     """Movements of revenue in force with linked clients as one, so that transfers are not churn."""
     models = models_of(spark, source)
     facts = client_groups.as_groups(models.valued_orders, models.order_rows)
-    return in_force.spread_waterfall(facts, through)
+    return in_force.spread_waterfall(facts, through or models.through)
 
 
-def revenue_retention(spark: SparkSession, source: str, through: date = THROUGH) -> DataFrame:
+def revenue_retention(spark: SparkSession, source: str, through: date | None = None) -> DataFrame:
     """Net and gross retention of the MRR that was in force twelve months earlier."""
-    return in_force.revenue_retention(models_of(spark, source).valued_orders, through)
+    models = models_of(spark, source)
+    return in_force.revenue_retention(models.valued_orders, through or models.through)
 
 
 def mrr_by_segment_country(spark: SparkSession, source: str) -> DataFrame:
@@ -66,6 +70,12 @@ def mrr_by_currency(spark: SparkSession, source: str) -> DataFrame:
     return audits.mrr_by_currency(models_of(spark, source).stg_orders)
 
 
+def mrr_in_reporting_currency(spark: SparkSession, source: str) -> DataFrame:
+    """Monthly MRR in euros at each order date's rate, and the change that is due to the rates."""
+    quotes = read_table(spark, source, "exchange_rates")
+    return exchange.mrr_in_reporting_currency(models_of(spark, source).stg_orders, quotes)
+
+
 def mrr_exclusion_bridge(spark: SparkSession, source: str) -> DataFrame:
     """Every delivered order row by month: counted in MRR, or left out and why."""
     return audits.exclusion_bridge(read_table(spark, source, "raw_orders"))

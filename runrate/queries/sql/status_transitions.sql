@@ -1,14 +1,14 @@
--- uses: subscription_history, status_codes
+-- uses: subscription_versions, status_codes
 WITH labelled AS (
     SELECT *, if(status_raw IS NULL, 'NONE', coalesce(status, 'OTHER')) AS from_status
-    FROM subscription_history LEFT JOIN status_codes ON status = status_raw
+    FROM subscription_versions LEFT JOIN status_codes ON status = status_raw
 ), steps AS (
     SELECT
-        from_status, lead(from_status) OVER in_order AS to_status,
+        from_status, if(was_deleted, 'DELETED', lead(from_status) OVER in_order) AS to_status,
         epoch_us(valid_to) // 1000000 - epoch_us(valid_from) // 1000000 AS elapsed
     FROM labelled
     WINDOW in_order AS (PARTITION BY subscription_id ORDER BY version)
-    QUALIFY to_status <> from_status AND lead(valid_from) OVER in_order = valid_to
+    QUALIFY to_status <> from_status
 ), sums AS (
     SELECT
         from_status, to_status, count(*) AS moves,

@@ -16,7 +16,8 @@ SELECT
     month_date,
     count(*) FILTER (began < month_date) AS opening,
     count(*) FILTER (began = month_date) AS started,
-    count(*) FILTER (lost = month_date) AS churned,
+    if(last_day(month_date) + 30 < DATE '2026-07-01', count(*) FILTER (lost = month_date), NULL)
+        AS churned,
     opening + started - churned AS closing,
     ((20000 * churned + opening) // (2 * nullif(opening, 0)) * 0.01)::DECIMAL(18, 2)
         AS churn_rate_pct

@@ -1,53 +1,75 @@
 """Reports on subscriptions: risk, renewals and survival."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runrate.functions.dates import last_closed_month
-from runrate.operators import history, lifecycle, renewals
-from runrate.queries import refreshes
-from runrate.queries.defaults import AS_OF, models_of
+from runrate.operators import history, lifecycle, recovery, renewals
+from runrate.queries.defaults import AS_OF, REFRESHED_AS_OF, history_of, models_of
+from runrate.rules import GRACE_DAYS
 
 
-def documented_lifecycle(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+def documented_lifecycle(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """Active and churned by the business's written definitions, beside the class of the marts."""
-    return lifecycle.documented_lifecycle(models_of(spark, source, as_of).dim_subscriptions, as_of)
+    models = models_of(spark, source, as_of)
+    return lifecycle.documented_lifecycle(models.dim_subscriptions, models.as_of)
 
 
-def at_risk_segment(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+def at_risk_segment(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """The unpaid subscriptions that have not churned yet, with the clients to contact."""
     models = models_of(spark, source, as_of)
-    return lifecycle.at_risk_segment(models.dim_subscriptions, models.order_rows, as_of)
+    return lifecycle.at_risk_segment(models.dim_subscriptions, models.order_rows, models.as_of)
 
 
-def renewal_rate(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+def renewal_rate(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """The share of the terms ending each month that were renewed within the grace period."""
-    return renewals.renewal_rate(models_of(spark, source).order_rows, as_of)
+    models = models_of(spark, source, as_of)
+    return renewals.renewal_rate(models.order_rows, models.as_of)
 
 
-def grace_period_sensitivity(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+def grace_period_sensitivity(
+    spark: SparkSession, source: str, as_of: date | None = None
+) -> DataFrame:
     """The renewal rate under grace periods of 0 to 90 days, to test the choice of 30."""
-    return renewals.grace_sensitivity(models_of(spark, source).order_rows, as_of)
+    models = models_of(spark, source, as_of)
+    return renewals.grace_sensitivity(models.order_rows, models.as_of)
 
 
-def subscription_base(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+def subscription_base(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """The opening and closing subscription base of each month, and churn as a rate of it."""
-    subscriptions = models_of(spark, source, as_of).dim_subscriptions
-    return lifecycle.base_by_month(subscriptions, last_closed_month(as_of))
+    models = models_of(spark, source, as_of)
+    return lifecycle.base_by_month(models.dim_subscriptions, models.as_of, models.grace_days)
 
 
-def mrr_by_lifecycle(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+def mrr_by_lifecycle(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """How much of last month's MRR in force rests on active, cancelled or unpaid subscriptions."""
-    models, month = models_of(spark, source, as_of), last_closed_month(as_of)
-    return lifecycle.mrr_by_lifecycle(models.valued_orders, models.dim_subscriptions, month)
+    models = models_of(spark, source, as_of)
+    orders, subscriptions = models.valued_orders, models.dim_subscriptions
+    return lifecycle.mrr_by_lifecycle(orders, subscriptions, models.through)
 
 
-def subscription_survival(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+def subscription_survival(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """How long subscriptions last by start year, with those still running as censored."""
-    return lifecycle.survival(models_of(spark, source, as_of).dim_subscriptions, as_of)
+    models = models_of(spark, source, as_of)
+    return lifecycle.survival(models.dim_subscriptions, models.as_of)
 
 
 def status_transitions(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The moves between statuses in the stored history, such as from unpaid back to ordinary."""
-    return history.status_transitions(refreshes.subscription_history(spark, source, output))
+    return history.status_transitions(history_of(spark, source, output))
+
+
+def payment_recovery(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    since: date = AS_OF,
+    as_of: date = REFRESHED_AS_OF,
+    grace_days: int = GRACE_DAYS,
+) -> DataFrame:
+    """How each month's open payments ended, and the share recovered within the grace period.
+
+    The feed covers the days from ``since`` to the one before ``as_of``.
+    """
+    versions = history_of(spark, source, output)
+    return recovery.payment_recovery(versions, since, as_of - timedelta(days=1), grace_days)

@@ -9,7 +9,7 @@ UNKNOWN = "UNKNOWN"
 # The price that the billing system puts on bundled lines, which are not really charged.
 PLACEHOLDER_PRICE = Decimal("0.01")
 
-# The currency that amounts are taken to be in. Nothing is ever converted.
+# The currency that amounts are taken to be in, and that exchange rates are quoted in.
 REPORTING_CURRENCY = "EUR"
 
 # The days after expiry in which a late payment or renewal still saves a subscription.

@@ -62,6 +62,12 @@ TABLES: Mapping[str, Columns] = {
     "subscription_updates": {"update_id": "bigint", **_CHANGE, **EXTRACTS["subscriptions"]},
     "product_updates": {"update_id": "bigint", **_CHANGE, **EXTRACTS["products"]},
     "extract_lines": {"file_name": "string", "line_no": "bigint", "line_text": "string"},
+    "exchange_rates": {
+        "rate_id": "bigint",
+        "rate_date": "string",
+        "currency": "string",
+        "rate_to_eur": "decimal(18,6)",
+    },
 }
 
 RAW_TABLES = tuple(f"raw_{kind}" for kind in EXTRACTS)

@@ -9,7 +9,7 @@ from datetime import date, timedelta
 
 from runrate.rules import STATUS_CODES
 from runrate.sources.schemas import EXTRACTS
-from tests.support import at, change, customer, order, product, subscription
+from tests.support import at, change, customer, order, product, quote, subscription
 
 MISSING = [None, "", "NULL", " NULL ", "\t", "\N{EM SPACE}"]
 BAD_DATES = [
@@ -153,6 +153,16 @@ def _extract_lines(dice: _Dice, tables: dict[str, list[dict]]) -> list[dict]:
     ]
 
 
+def _quote(dice: _Dice, number: int) -> dict:
+    day = f"{dice.randrange(2023, 2027)}-{dice.randrange(1, 13):02}-15"
+    return quote(
+        number,
+        dice.choice([day, day, f" {day} ", "2024-02-30", None]),
+        dice.choice(["USD", " usd", "GBP", "EUR", "", None]),
+        dice.choice(["0.912345", "1.155555", "1.5", "0", "-1", None]),
+    )
+
+
 def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
     """Rows for every input table."""
     dice = _Dice(seed)
@@ -172,4 +182,5 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         "subscription_updates": _feed(dice, "UUUD", [_subscription(dice, n) for n in updated_ids]),
         "product_updates": _feed(dice, "UUD", updated_products),
         "extract_lines": _extract_lines(dice, tables),
+        "exchange_rates": [_quote(dice, number) for number in range(150)],
     }

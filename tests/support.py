@@ -21,6 +21,7 @@ _ARROW_TYPES = {
     "bigint": pa.int64(),
     "string": pa.string(),
     "decimal(18,4)": pa.decimal128(18, 4),
+    "decimal(18,6)": pa.decimal128(18, 6),
     "timestamp": pa.timestamp("us", "UTC"),
 }
 
@@ -69,6 +70,12 @@ def subscription(subscription_id: int, **values) -> dict:
     return {"subscription_id": subscription_id, **dates, "product_code": "P", **values}
 
 
+def quote(rate_id: int, day: str | None, currency: str | None, rate: str | None) -> dict:
+    """A row of the exchange rates."""
+    rate_to_eur = None if rate is None else Decimal(rate)
+    return {"rate_id": rate_id, "rate_date": day, "currency": currency, "rate_to_eur": rate_to_eur}
+
+
 def change(number: int, op: str, row: Mapping) -> dict:
     """A row of any of the change feeds."""
     changed_at = at("2026-07-01") + timedelta(minutes=number)

@@ -170,7 +170,7 @@ def test_history_is_the_same_in_pieces_and_across_ranges(spark, warehouse, odd_s
     updates = read_table(spark, odd_source, "subscription_updates")
     history.record_history(warehouse, subscriptions, updates.where("update_id % 3 = 0"))
     history.record_history(warehouse, subscriptions, updates)
-    assert_same(warehouse.read(history.HISTORY), stated(odd_source, "subscription_history"))
+    assert_same(warehouse.read(history.HISTORY), stated(odd_source, "subscription_versions"))
 
     settled = warehouse.snapshot()
     history.record_history(warehouse, subscriptions, updates)
