@@ -24,7 +24,7 @@ def at_risk_segment(spark: SparkSession, source: str, as_of: date | None = None)
 def renewal_rate(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """The share of the terms ending each month that were renewed within the grace period."""
     models = models_of(spark, source, as_of)
-    return renewals.renewal_rate(models.order_rows, models.as_of)
+    return renewals.renewal_rate(models.order_rows, models.as_of, models.grace_days)
 
 
 def grace_period_sensitivity(

@@ -5,9 +5,20 @@ from decimal import Decimal
 
 import pytest
 
-from runrate.queries import builds, kpis, revenue, subscriptions
+from runrate.queries import builds, customers, kpis, revenue, subscriptions
 from runrate.sources.schemas import EXTRACTS
-from tests.support import at, change, order, quote, rows_of, settings, subscription, write_source
+from tests.support import (
+    at,
+    change,
+    customer,
+    order,
+    product,
+    quote,
+    rows_of,
+    settings,
+    subscription,
+    write_source,
+)
 
 
 def update(number: int, op: str, day: str, subscription_id: int, **values) -> dict:
@@ -125,3 +136,60 @@ def test_an_absurd_quantity_names_its_order(spark, tmp_path, ansi):
         pytest.raises(Exception, match="order HUGE of client 1 is too large"),
     ):
         kpis.total_mrr(spark, source).collect()
+
+
+def test_a_term_is_renewed_on_day_30_and_not_on_day_31(spark, tmp_path):
+    renewed_on = {"1": "2025-02-09", "2": "2025-02-10"}
+    orders = [order(subscription_id=held) for held in "123"] + [
+        order(subscription_id=held, orderdate=day, expiredate="2026-06-01")
+        for held, day in renewed_on.items()
+    ]
+    rates = subscriptions.renewal_rate(spark, write_source(tmp_path, raw_orders=orders))
+    assert rows_of(rates) == [(date(2025, 1, 1), 3, 1, Decimal("33.33"))]
+
+
+def test_gross_retention_ignores_expansion_and_both_ignore_new_clients(spark, tmp_path):
+    paid = [(1, 2025, "10"), (2, 2025, "30"), (1, 2026, "25"), (3, 2026, "99")]
+    orders = [
+        order(client_id=client, orderdate=f"{year}-06-15", duration_months="1", productprice=price)
+        for client, year, price in paid
+    ]
+    retention = revenue.revenue_retention(spark, write_source(tmp_path, raw_orders=orders))
+    assert rows_of(retention) == [(date(2026, 6, 1), 2, 1, 40, 25, Decimal("62.5"), 25)]
+
+
+def test_survival_censors_running_subscriptions_and_those_in_grace(spark, tmp_path):
+    expiries = ["2026-02-01", "2026-06-01", "2030-01-01", "2030-01-01", "2026-01-30"]
+    rows = [subscription(n, start_date="2026-01-31", expire_date=d) for n, d in enumerate(expiries)]
+    source = write_source(tmp_path, raw_subscriptions=rows)
+    assert rows_of(subscriptions.subscription_survival(spark, source)) == [
+        (2026, 1, 4, 1, 0, pytest.approx(0.75)),
+        (2026, 5, 3, 0, 1, pytest.approx(0.75)),
+        (2026, 6, 2, 0, 2, pytest.approx(0.75)),
+    ]
+
+
+def test_a_cohort_counts_idle_members_and_no_revenue_from_before_joining(spark, tmp_path):
+    joined = [customer(1, join_date="2026-04-30"), customer(2, join_date="2026-04-01")]
+    source = write_source(
+        tmp_path,
+        raw_customers=[*joined, customer(3, join_date="2016-10-26")],
+        raw_orders=[order(orderdate="2026-03-10", duration_months="3", productprice="30")],
+    )
+    cohort = date(2026, 4, 1)
+    assert rows_of(customers.cohort_revenue_curve(spark, source)) == [
+        (cohort, 0, 2, 1, 10, 10, 5),
+        (cohort, 1, 2, 1, 10, 20, 10),
+        (cohort, 2, 2, 0, 0, 20, 10),
+    ]
+
+
+def test_the_rollup_keeps_an_unlisted_product_apart_from_the_total(spark, tmp_path):
+    orders = [order(), order(product_id=404, productprice="240", subscription_id=None)]
+    source = write_source(tmp_path, raw_orders=orders, raw_products=[product(10)])
+    top = revenue.mrr_hierarchy_rollup(spark, source).where("depth <= 1")
+    assert rows_of(top, "depth", "product_cat_desc", "mrr", "clients", "subscriptions") == [
+        (0, None, 30, 1, 1),
+        (1, None, 20, 1, 0),
+        (1, "Names", 10, 1, 1),
+    ]
