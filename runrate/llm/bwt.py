@@ -68,7 +68,7 @@ class _Transform:
 def common_prefixes(last_column: np.ndarray, limit: int) -> np.ndarray:
     """The length, up to ``limit``, that each sorted rotation shares with the one before it.
 
-    Round ``n`` holds the intervals of strings of ``n + 1`` symbols. One that ends where no shorter
+    Level ``n`` holds the intervals of strings of ``n + 1`` symbols. One that ends where no shorter
     string's did shows that the rotations on either side share exactly ``n``. Only those intervals
     are extended further, so each boundary is visited once.
     """
