@@ -4,9 +4,10 @@ Two documents that share a rare line overlap. Each is aligned with the earliest
 its rare lines, by patience diff, and loses the blocks that they have in common. Pairing with the
 earliest holder, and not with all, keeps the pairs fewer than the lines.
 
-In a large family of near copies no shared line is rare. So that those are not missed, a document
-that has a block's worth of common lines is also aligned with the earliest holder of the least
-common one. Only line hashes are shuffled until the deletions are applied.
+In a large family of near copies, or a passage that very many documents quote, no shared line is
+rare. So that those are not missed, a document is also aligned with every text that is the earliest
+holder of a block's worth of its common lines. Where such lines have different earliest holders,
+that of the least common one is tried. Only line hashes are shuffled until deletions are applied.
 """
 
 import pyarrow as pa
@@ -63,18 +64,26 @@ def _overlaps(outlines: DataFrame, max_holders: int, min_block_chars: int) -> Da
         .where("holders > 1")
     )
     rare = F.col("holders") <= max_holders
-    least_common = F.min(F.when(~rare, F.struct("holders", "line", "partner")))["partner"]
-    worth_a_block = F.sum(F.when(~rare, F.col("size"))) >= min_block_chars
-    partners = F.concat(
-        F.collect_set(F.when(rare, F.col("partner"))),
-        F.array_compact(F.array(F.when(worth_a_block, least_common))),
-    )
-    return (
+    by_partner = (
         held.select("doc.key", "line", "size")
         .join(stored(shared), ["line", "size"])
         .where(F.col("key") != F.col("partner"))
-        .groupBy("key")
-        .agg(partners.alias("partners"), F.collect_set(F.when(rare, F.col("line"))).alias("rare"))
+        # One shuffle serves both groupings, and a key has no more rows than its text has lines.
+        .repartition("key")
+        .groupBy("key", "partner")
+        .agg(
+            F.collect_list(F.when(rare, F.col("line"))).alias("rare"),
+            F.sum(F.when(~rare, F.col("size"))).alias("common_chars"),
+            F.min(F.when(~rare, F.struct("holders", "line", "partner"))).alias("least_common"),
+        )
+    )
+    overlapping = (F.size("rare") > 0) | (F.col("common_chars") >= min_block_chars)
+    nearest = F.when(F.sum("common_chars") >= min_block_chars, F.min("least_common")["partner"])
+    partners = F.array_union(
+        F.collect_list(F.when(overlapping, F.col("partner"))), F.array_compact(F.array(nearest))
+    )
+    return by_partner.groupBy("key").agg(
+        partners.alias("partners"), F.flatten(F.collect_list("rare")).alias("rare")
     )
 
 

@@ -68,6 +68,13 @@ def test_a_family_too_large_to_have_rare_lines_is_found(spark):
     assert by_id(result, "text") == [f"0\n{body}", *map(str, range(1, 300))]
 
 
+def test_every_widely_quoted_passage_of_a_document_goes(spark):
+    passages = ["\n".join(prose(10 * n + line, 12) for line in range(6)) for n in range(3)]
+    quoting = [f"\nown {n}\n".join(passages) for n in range(10)]
+    result = remove_copied_lines(documents(spark, [*passages, *quoting]), max_holders=4)
+    assert by_id(result, "text") == [*passages, *(f"own {n}\nown {n}" for n in range(10))]
+
+
 def test_random_documents_against_a_plain_version(spark):
     chance = random.Random(4)
     drawn = [tuple(chance.choices(range(150), k=chance.randint(1, 12))) for _ in range(80)]
