@@ -105,7 +105,7 @@ def _checked_build(spark: SparkSession, args: argparse.Namespace) -> bool:
 def _full_run(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Load four extract files, build the marts and test them; resumes after a stop."""
     warehouse = Warehouse(spark, args.output)
-    passed = full_run(warehouse, args.files, args.as_of, multiline=not args.single_line)
+    passed = full_run(warehouse, args.files, args.as_of)
     _show(warehouse.read(quality.REPORT))
     return passed
 
@@ -200,7 +200,6 @@ _OPTIONS = {
     "--last-delivered": {"action": "store_true", "help": "of repeated keys, keep the last loaded"},
     "--grace-days": {"type": int, "default": GRACE_DAYS, "help": "days from expiry to churn"},
     "--strict": {"action": "store_true", "help": "fail on an unreadable value"},
-    "--single-line": {"action": "store_true", "help": "no value spans lines, so split large files"},
     "--only": {"choices": list(kpi_report.KPIS), "help": "the KPI to show"},
     "--every": {"help": "keep a stream running and look for new files this often, e.g. '1 minute'"},
     "--save": {"help": "write the whole result to this new Parquet folder instead of showing it"},
@@ -212,7 +211,7 @@ _JOBS: dict[str, tuple[Job, str, str]] = {
     "build": (_build, "--output --as-of", "--source --last-delivered --grace-days --strict"),
     "test": (_test, "--output", ""),
     "checked-build": (_checked_build, "--output --as-of", "--source --last-delivered --grace-days"),
-    "full-run": (_full_run, "--files --output --as-of", "--single-line"),
+    "full-run": (_full_run, "--files --output --as-of", ""),
     "refresh": (_refresh, "--output --as-of", "--feeds"),
     "diff": (_diff, "--earlier --source --feeds --changed-at --numbered-after", "--save"),
     "stream": (_stream, "--source --output", "--every"),

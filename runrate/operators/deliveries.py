@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runrate.functions import text
+from runrate.functions.fields import field_value, split_fields
 from runrate.functions.money import MONEY
 from runrate.functions.parsing import parse_amount, parse_integer
 from runrate.operators.frames import evaluated_once
@@ -37,8 +38,6 @@ UNIQUE_KEYS = {
     "subscriptions": "subscription_id",
 }
 
-# A field is wholly quoted with inner quotes doubled, or has no quotes at all.
-_FIELD = '(?:"(?:[^"]++|"")*+"|[^";]*+)'
 _NUMBER_PARSERS = {"bigint": parse_integer, MONEY: parse_amount}
 
 
@@ -97,21 +96,6 @@ def repair_headers(headers: DataFrame) -> DataFrame:
     )
 
 
-def _split_fields(line: Column) -> Column:
-    """The fields of a line, still quoted; null if its quoting is broken."""
-    terminated = F.concat(line, F.lit(";"))
-    quoted_fields = F.regexp_extract_all(terminated, F.lit(f"({_FIELD});"))
-    return F.when(~line.contains('"'), F.split(line, ";")).when(
-        terminated.rlike(rf"\A(?:{_FIELD};)++\z"), quoted_fields
-    )
-
-
-def _field_value(field: Column) -> Column:
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    absent = field.isin("", '""', NULL_TEXT, f'"{NULL_TEXT}"')
-    return F.when(~absent, F.when(field.startswith('"'), inner).otherwise(field))
-
-
 def _first_bad_number(columns: Columns) -> Column:
     """The reason to reject a line for its first numeric field that is no number, if any."""
     reasons = []
@@ -130,7 +114,7 @@ def sift_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     and get a ``reason``. Empty lines and repeats of the header are skipped.
     """
     line, fields = F.col("line_text"), F.col("fields")
-    values = F.transform("positions", lambda position: _field_value(F.get(fields, position - 1)))
+    values = F.transform("positions", lambda position: field_value(F.get(fields, position - 1)))
     reason = (
         F.when(~F.col("header_ok"), "bad header")
         .when(fields.isNull(), "broken quoting")
@@ -148,7 +132,7 @@ def sift_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return (
         lines.join(headers, "file_name")
         .where(F.col("line_no") > F.col("header_no"))
-        .withColumn("fields", _split_fields(line))
+        .withColumn("fields", split_fields(line))
         .withColumn("values", values)
         .withColumn("reason", reason)
         .select("file_name", "line_no", "kind", verdict)

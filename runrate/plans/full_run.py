@@ -12,9 +12,9 @@ from runrate.sources.schemas import EXTRACTS, RAW_TABLES
 from runrate.sources.warehouse import Draft, Warehouse
 
 
-def _load(draft: Draft, extracts: str, multiline: bool) -> None:
+def _load(draft: Draft, extracts: str) -> None:
     def load(kind: str) -> None:
-        rows = read_extract(draft.spark, f"{extracts}/{kind}*", kind, multiline)
+        rows = read_extract(draft.spark, f"{extracts}/{kind}*", kind)
         draft.replace(f"raw_{kind}", rows)
 
     side_by_side(draft.spark, (partial(load, kind) for kind in EXTRACTS))
@@ -28,7 +28,7 @@ def _test(draft: Draft) -> None:
     draft.progress["tests_passed"] = quality.store_report(draft, published_models(draft))
 
 
-def full_run(warehouse: Warehouse, extracts: str, as_of: date, multiline: bool = True) -> bool:
+def full_run(warehouse: Warehouse, extracts: str, as_of: date) -> bool:
     """Load, build and test, and tell whether all tests passed. Failed tests do not stop the run.
 
     ``extracts`` holds files or folders whose names start with ``orders``, ``customers``,
@@ -39,7 +39,7 @@ def full_run(warehouse: Warehouse, extracts: str, as_of: date, multiline: bool =
     files = fingerprint(warehouse.spark, extracts)
     built = (*RAW_TABLES, *MARTS)
     stages = (
-        ("load", files, RAW_TABLES, partial(_load, extracts=extracts, multiline=multiline)),
+        ("load", files, RAW_TABLES, partial(_load, extracts=extracts)),
         ("build", str(as_of), built, partial(_build, as_of=as_of)),
         ("test", str(as_of), (*built, quality.REPORT), _test),
     )

@@ -1,13 +1,18 @@
-"""The billing system's semicolon-separated files."""
+"""The billing system's semicolon-separated files.
+
+Files are read in blocks, so that a large one is shared by many tasks. What a task needs to know of
+the blocks before its own, such as how many lines or quotes they hold, comes from one row per block.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from runrate.functions.fields import count_quotes, field_value, is_well_quoted, split_fields
 from runrate.functions.money import MONEY
 from runrate.functions.parsing import parse_amount
-from runrate.functions.text import strip_byte_order_mark
+from runrate.functions.text import strip_byte_order_mark, strip_trailing_commas
 from runrate.rules import NULL_TEXT
-from runrate.sources.schemas import EXTRACTS, require_columns
+from runrate.sources.schemas import EXTRACTS, SchemaError, require_columns
 from runrate.sources.scratch import materialize
 
 # The dialect of the extracts: padding belongs to the value, and inner quotes are doubled.
@@ -22,33 +27,124 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_BLOCK = ["file", "block"]
+
+
+def _placed_lines(scan: DataFrame, file: str, *extras: Column) -> DataFrame:
+    """The lines of a text scan, each with its block and a ``position`` that counts up in it."""
+    return materialize(
+        scan.select(
+            F.col(f"_metadata.{file}").alias("file", metadata={}),
+            F.col("_metadata.file_block_start").alias("block", metadata={}),
+            F.monotonically_increasing_id().alias("position"),
+            F.col("value").alias("line_text"),
+            *extras,
+        )
+    )
+
+
+def _in_earlier_blocks(of_block: Column) -> Column:
+    return F.sum(of_block).over(Window.partitionBy("file").orderBy("block")) - of_block
 
-def repair_headers(rows: DataFrame) -> DataFrame:
-    """Take byte order marks and trailing commas off the column names."""
-    names = (name.removeprefix("\N{BYTE ORDER MARK}").rstrip(",") for name in rows.columns)
-    return rows.toDF(*names)
+
+def _or_fail(is_sound: Column, value: Column, fault: str) -> Column:
+    message = F.format_string(f"{fault} in %s: %.200s", "file", "line_text")
+    return F.when(is_sound, value).otherwise(F.raise_error(message))
+
+
+def _without_return(line: str) -> Column:
+    return F.rtrim(line, F.lit("\r"))
+
+
+def _lines_with_flips(spark: SparkSession, path: str) -> DataFrame:
+    """Lines with ``flip``: 1 for an odd number of quotes, which opens or closes a broken value.
+
+    Each also has the flips ``in_block``, ``before_block`` and ``in_file``, and ``is_header``.
+    """
+    flip = (count_quotes(F.col("value")) % 2).alias("flip")
+    lines = _placed_lines(spark.read.text(path, lineSep="\n"), "file_path", flip)
+    blocks = lines.groupBy(*_BLOCK).agg(
+        F.min("position").alias("first"),
+        F.sum("flip").alias("in_block"),
+        _in_earlier_blocks(F.sum("flip")).alias("before_block"),
+        F.sum(F.sum("flip")).over(Window.partitionBy("file")).alias("in_file"),
+    )
+    is_header = (F.col("block") == 0) & (F.col("position") == F.col("first"))
+    return lines.join(materialize(blocks), _BLOCK).withColumn("is_header", is_header)
+
+
+def _rejoined(pieces: DataFrame) -> DataFrame:
+    """The records that span lines: the nth of a file runs from its flip 2n - 1 to its flip 2n.
+
+    Each line is checked before it is gathered, so a stray quote cannot pull a file into one row.
+    """
+    flips, line = F.col("flips"), F.col("line_text")
+    opening, closing = (F.repeat(F.lit('"'), n % 2) for n in (flips - F.col("flip"), flips))
+    is_sound = is_well_quoted(F.concat(opening, _without_return("line_text"), closing))
+    last_flip = flips + flips % 2
+    checked = _or_fail(is_sound & (last_flip <= F.col("in_file")), line, "broken quoting")
+    ordered = F.sort_array(F.collect_list(F.struct("block", "position", checked.alias("text"))))
+    return (
+        pieces.groupBy("file", last_flip)
+        .agg(F.array_join(ordered["text"], "\n").alias("line_text"))
+        .select("file", "line_text")
+    )
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """The ``line_text`` of each record. Only blocks that hold a broken value are shuffled."""
+    so_far = Window.partitionBy(*_BLOCK).orderBy("position")
+    before = F.col("before_block")
+    level = lines.where("in_block = 0").withColumn("flips", before)
+    rising = lines.where("in_block > 0").withColumn("flips", before + F.sum("flip").over(so_far))
+    counted = level.unionByName(rising)
+    is_whole = (F.col("flip") == 0) & (F.col("flips") % 2 == 0)
+    whole = counted.where(is_whole).select("file", "line_text")
+    return whole.unionByName(_rejoined(counted.where(~is_whole)))
+
+
+def _column_names(path: str, headers: DataFrame) -> list[str]:
+    """The names that all files agree on, less any byte order mark and trailing commas."""
+    header = strip_trailing_commas(strip_byte_order_mark(_without_return("line_text")))
+    fields = _or_fail(is_well_quoted(header) & ~header.contains("\r"), header, "bad header")
+    names = F.transform(split_fields(fields), lambda name: strip_trailing_commas(field_value(name)))
+    found = [row[0] for row in headers.select(names).distinct().take(2)]
+    if len(found) > 1:
+        raise SchemaError(f"{path} has files with different headers: {found[0]} and {found[1]}")
+    return found[0] if found else []
 
 
 def _typed(name: str, data_type: str) -> Column:
-    field = F.nullif(name, F.lit(""))
+    field = F.col(name)
     if data_type == "string":
-        return field.alias(name)
+        return field
     # A cast would round an amount with too many places instead of refusing it.
     number = parse_amount(field) if data_type == MONEY else field.try_cast(data_type)
     failure = F.raise_error(F.format_string(f"{name} is not a number: %s", field))
     return F.coalesce(number, F.when(field.isNotNull(), failure)).alias(name)
 
 
-def read_extract(spark: SparkSession, path: str, kind: str, multiline: bool = True) -> DataFrame:
+def read_extract(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """Read files that share one header into the declared columns of ``kind``, by name.
 
-    A malformed record fails the read; ``plans.load`` takes files that need sifting line by line.
-    Turn ``multiline`` off when no value holds a line break, and Spark can split large files.
+    Quoted values may hold line breaks, for which Spark's own reader would give each file to one
+    task. Blank lines are skipped. A malformed record, such as one with a quote in an unquoted
+    field, fails the read; ``plans.load`` takes files that need sifting line by line.
     """
-    strict = {"mode": "FAILFAST", "enforceSchema": False, "multiLine": multiline}
-    rows = repair_headers(spark.read.options(**_DIALECT, **strict).csv(path))
-    require_columns(path, dict(rows.dtypes), dict.fromkeys(EXTRACTS[kind], "string"))
-    return rows.select(*(_typed(name, data_type) for name, data_type in EXTRACTS[kind].items()))
+    lines, columns = _lines_with_flips(spark, path), EXTRACTS[kind]
+    names = _column_names(path, lines.where("is_header"))
+    unambiguous = {name: "string" for name in names if names.count(name) == 1}
+    require_columns(path, unambiguous, dict.fromkeys(columns, "string"))
+
+    record, fields = _without_return("line_text"), F.col("fields")
+    return (
+        _records(lines.where("not is_header"))
+        .where(F.trim(record) != "")
+        .withColumn("fields", split_fields(record))
+        .withColumn("fields", _or_fail(F.size(fields) == len(names), fields, "malformed record"))
+        .select(*(field_value(fields[names.index(name)]).alias(name) for name in columns))
+        .select(*(_typed(name, data_type) for name, data_type in columns.items()))
+    )
 
 
 def write_extract(rows: DataFrame, path: str) -> None:
@@ -57,25 +153,13 @@ def write_extract(rows: DataFrame, path: str) -> None:
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the files of a folder as ``file_name``, ``line_no`` and ``line_text``.
-
-    A large file is read in blocks by many tasks. Each numbers its own lines, and the sizes of the
-    blocks before it turn those into line numbers.
-    """
-    block = ["file_name", "file_block_start"]
-    lines = materialize(
-        spark.read.text(folder).select(
-            *(F.col(f"_metadata.{name}").alias(name, metadata={}) for name in block),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    size = F.count("*")
-    lines_before = F.sum(size).over(Window.partitionBy("file_name").orderBy(*block)) - size
-    offsets = lines.groupBy(*block).agg((lines_before + 1 - F.min("position")).alias("offset"))
-    return lines.join(materialize(offsets), block).select(
+    """Read the files of a folder as ``file_name``, ``line_no`` and ``line_text``."""
+    lines = _placed_lines(spark.read.text(folder), "file_name")
+    offset = _in_earlier_blocks(F.count("*")) + 1 - F.min("position")
+    offsets = lines.groupBy(*_BLOCK).agg(offset.alias("offset"))
+    return lines.join(materialize(offsets), _BLOCK).select(
         # File names come percent-encoded, and a plus in them is not a space.
-        F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))).alias("file_name"),
         (F.col("position") + F.col("offset")).alias("line_no"),
         # Spark drops the byte order mark of a header, so it has to go from its repeats as well.
         strip_byte_order_mark("line_text").alias("line_text"),

@@ -1,8 +1,11 @@
 """Semicolon-separated files. All damaged lines here are made up for the tests."""
 
+import csv
 import gzip
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from runrate.plans import load
 from runrate.sources.delimited import read_extract, read_lines, write_extract
@@ -36,12 +39,11 @@ def test_numbers_survive_a_round_trip_and_missing_text_becomes_null(spark, tmp_p
     assert_same(loaded, frame(spark, "raw_orders", expected).drop("loaded_at"))
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_fields_are_taken_by_repaired_name(spark, tmp_path, multiline):
+def test_fields_are_taken_by_repaired_name(spark, tmp_path):
     file = tmp_path / "customers.csv"
     header = "segment;remark;join_date;client_country;client_id,,"
     file.write_text(f"{header}\r\nHome;x;;NA;7\r\n", "utf-8-sig")
-    loaded = read_extract(spark, str(file), "customers", multiline)
+    loaded = read_extract(spark, str(file), "customers")
     assert rows_of(loaded) == [(7, "NA", None, "Home")]
 
 
@@ -50,7 +52,12 @@ def test_fields_are_taken_by_repaired_name(spark, tmp_path, multiline):
     [
         ("client_id;segment\n1;Home\n", SchemaError, "client_country"),
         (f"{HEADER}\n#REF;PT;;Home\n", Exception, "client_id is not a number: #REF"),
-        (f"{HEADER}\n1;PT\n", Exception, "FAILED_READ_FILE"),
+        (f"{HEADER};segment\n1;PT;;Home;Firm\n", SchemaError, "segment"),
+        (f"{HEADER};remark\r1;PT;;Home;\r", Exception, "bad header in .*customers.csv"),
+        (f"{HEADER}\n1;PT\n", Exception, "malformed record in .*customers.csv: 1;PT"),
+        (f'{HEADER}\n1;"P"T;;Home\n', Exception, "malformed record"),
+        (f'{HEADER}\n1;PT;;"Home\n2;PT;;Home\n', Exception, "broken quoting"),
+        (f'{HEADER}\n1;PT;;5" disk\n2;PT;;3" disk\n', Exception, "broken quoting"),
     ],
 )
 def test_a_damaged_extract_fails_the_read(spark, tmp_path, content, error, message):
@@ -59,6 +66,28 @@ def test_a_damaged_extract_fails_the_read(spark, tmp_path, content, error, messa
         read_extract(spark, str(tmp_path), "customers").collect()
 
 
+def test_files_with_different_headers_are_refused(spark, tmp_path):
+    (tmp_path / "one.csv").write_text(f"{HEADER}\n1;PT;;Home\n")
+    (tmp_path / "two.csv").write_text("client_id;segment;join_date;client_country\n2;Home;;PT\n")
+    with pytest.raises(SchemaError, match="different headers"):
+        read_extract(spark, str(tmp_path), "customers")
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_a_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, many_ranges, ending):
+    breaks = ["a\nb", '"\n"', "\n\n", "x\r\n9;PT;;Home\r\ny", "plain", 'say ";"']
+    over_many_blocks = "\n".join(f'{n};"";;' for n in range(900))
+    texts = [*breaks * 60, over_many_blocks, *["plain"] * 600, *breaks * 60]
+    rows = [(n, texts[-n], None, text) for n, text in enumerate(texts)]
+    with (tmp_path / "customers.csv").open("w", newline="") as file:
+        csv.writer(file, delimiter=";", lineterminator=ending).writerows([HEADER.split(";"), *rows])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3001"}):
+        loaded = read_extract(spark, str(tmp_path), "customers")
+        found = rows_of(loaded.withColumn("task", F.spark_partition_id()))
+    assert [row[:-1] for row in found] == rows
+    assert max(Counter(row[-1] for row in found).values()) < len(rows) / 2
+
+
 def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
     lines = [f"line {number}" if number % 7 else "" for number in range(1, 3001)]
     content = "".join(f"{line}\r\n" for line in lines).encode()
