@@ -14,9 +14,9 @@ from runrate.rules import PLACEHOLDER_PRICE
 from runrate.sources.schemas import ORDER_LINE
 
 
-def line_copies(raw_orders: DataFrame) -> DataFrame:
-    """Each converted line, readable or not, with the number of ``copies`` that were delivered."""
-    lines = convert(raw_orders, ORDER_PARSERS).groupBy(*ORDER_LINE, "is_readable")
+def line_copies(raw_orders: DataFrame, *keep: str) -> DataFrame:
+    """Each converted line, readable or not, with the ``copies`` delivered per value of ``keep``."""
+    lines = convert(raw_orders, ORDER_PARSERS).groupBy(*ORDER_LINE, "is_readable", *keep)
     return lines.agg(F.count("*").alias("copies"))
 
 

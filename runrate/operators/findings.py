@@ -71,15 +71,18 @@ def _order_findings(raw_orders: DataFrame) -> DataFrame:
         "negative_price": F.col("productprice") < 0,
         "zero_quantity": has_zero_quantity(),
         "one_time": F.col("flag_recurring") == 0,
-        "no_subscription": is_unlinked(),
+        "no_subscription": F.col("is_unlinked"),
     }
-    surplus_copies = F.when(F.col("is_readable"), F.col("copies") - 1)
-    duplicates = line_copies(raw_orders).agg(
-        F.lit("duplicate_line").alias("finding"),
-        F.zeroifnull(F.sum(surplus_copies)).alias("affected"),
-        F.zeroifnull(F.sum("copies")).alias("total"),
+    copies = F.col("copies")
+    affected = {name: F.when(met, copies) for name, met in conditions.items()}
+    affected["duplicate_line"] = F.when(F.col("is_readable"), copies - 1)
+    summed = {**affected, "total": copies}
+    return (
+        # After conversion, a missing id could not be told from an unreadable one.
+        line_copies(raw_orders.withColumn("is_unlinked", is_unlinked()), "is_unlinked")
+        .agg(*(F.zeroifnull(F.sum(rows)).alias(name) for name, rows in summed.items()))
+        .unpivot("total", list(affected), "finding", "affected")
     )
-    return condition_counts(raw_orders, conditions, "finding").unionByName(duplicates)
 
 
 def findings(
