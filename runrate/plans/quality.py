@@ -64,8 +64,6 @@ _ROW_CHECKS = {
 
 def _offenders(check: Check, rows: DataFrame, models: Mapping[str, DataFrame]) -> DataFrame:
     match check.name:
-        case "unique":
-            return checks.check_unique(rows, check.column)
         case "accepted_values":
             return checks.check_accepted_values(rows, check.column, LIFECYCLE_CLASSES)
         case "client_exists":
@@ -91,20 +89,35 @@ def _row_results(rows: DataFrame, row_checks: Sequence[Check], count_rows: bool)
     return rows.where(reduce(or_, failing.values())).agg(results.alias("results"))
 
 
+def _key_results(rows: DataFrame, key: str, count_rows: bool) -> DataFrame:
+    """Both checks of a key, from one count of its values."""
+    not_null, unique = _key(key)
+    occurrences = F.col("occurrences")
+    missing = F.zeroifnull(F.sum(F.when(F.isnull(key), occurrences)))
+    repeated = F.count_if(F.isnotnull(key) & (occurrences > 1))
+    results = F.array(_result(not_null, missing), _result(unique, repeated)).alias("results")
+    size = [F.zeroifnull(F.sum(occurrences)).alias("row_count")] if count_rows else []
+    return rows.groupBy(key).agg(F.count("*").alias("occurrences")).agg(results, *size)
+
+
 def evaluate_model(
     model: str, models: Mapping[str, DataFrame], count_rows: bool = False
 ) -> DataFrame:
-    """One row per check of a model. With ``count_rows``, the row checks carry ``row_count``.
+    """One row per check of a model. With ``count_rows``, row and key checks carry ``row_count``.
 
     ``client_exists`` is left out if ``models`` has no customer dimension to look in.
     """
     rows = models[model]
     runnable = [c for c in CHECKS[model] if c.name != "client_exists" or "dim_customers" in models]
-    report = _row_results(rows, [c for c in runnable if c.name in _ROW_CHECKS], count_rows)
-    for check in (c for c in runnable if c.name not in _ROW_CHECKS):
+    keys = [c.column for c in runnable if c.name == "unique"]
+    others = [c for c in runnable if not any(c in _key(key) for key in keys)]
+    parts = [_key_results(rows, key, count_rows) for key in keys]
+    if row_checks := [c for c in others if c.name in _ROW_CHECKS]:
+        parts.append(_row_results(rows, row_checks, count_rows))
+    for check in (c for c in others if c.name not in _ROW_CHECKS):
         result = F.array(_result(check, F.count("*"))).alias("results")
-        counted = _offenders(check, rows, models).agg(result)
-        report = report.unionByName(counted, allowMissingColumns=True)
+        parts.append(_offenders(check, rows, models).agg(result))
+    report = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return report.select(F.lit(model).alias("model"), F.inline("results"), "*").drop("results")
 
 

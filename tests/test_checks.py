@@ -2,11 +2,14 @@
 
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from runrate.operators import checks, profiling
 from runrate.operators.frames import from_records
-from tests.support import rows_of
+from runrate.plans import quality
+from runrate.sources.scratch import materialize
+from tests.support import executed_plan, rows_of
 
 
 def test_a_row_lacking_two_keys_is_listed_twice(spark):
@@ -45,3 +48,14 @@ def test_only_a_label_with_two_real_parents_breaks_the_hierarchy(spark):
     products = from_records(spark, filings, "upper string, lower string")
     found = checks.check_hierarchy(products, ["upper", "lower"])
     assert rows_of(found) == [("lower", "x", "A", 2), ("lower", "x", "B", 1)]
+
+
+@pytest.mark.parametrize(("size", "missing", "repeated"), [(7, 3, 1), (2, 0, 0), (0, 0, 0)])
+def test_both_checks_of_a_key_come_from_one_scan(spark, size, missing, repeated):
+    ids = list(enumerate([1, 2, 2, 2, None, None, None]))
+    rows = from_records(spark, ids, "line int, client_id bigint").where(F.col("line") < size)
+    models = {"dim_customers": materialize(rows)}
+    report = quality.evaluate_model("dim_customers", models, count_rows=True)
+    found = rows_of(report, "check_name", "failures", "row_count")
+    assert found == [("not_null", missing, size), ("unique", repeated, size)]
+    assert executed_plan(report).count("FileScan") <= 1
