@@ -81,11 +81,10 @@ def _rejoined(pieces: DataFrame) -> DataFrame:
     flips, line = F.col("flips"), F.col("line_text")
     opening, closing = (F.repeat(F.lit('"'), n % 2) for n in (flips - F.col("flip"), flips))
     is_sound = is_well_quoted(F.concat(opening, _without_return("line_text"), closing))
-    last_flip = flips + flips % 2
-    checked = _or_fail(is_sound & (last_flip <= F.col("in_file")), line, "broken quoting")
+    checked = _or_fail(is_sound, line, "broken quoting")
     ordered = F.sort_array(F.collect_list(F.struct("block", "position", checked.alias("text"))))
     return (
-        pieces.groupBy("file", last_flip)
+        pieces.groupBy("file", flips + flips % 2)
         .agg(F.array_join(ordered["text"], "\n").alias("line_text"))
         .select("file", "line_text")
     )
@@ -97,8 +96,11 @@ def _records(lines: DataFrame) -> DataFrame:
     before = F.col("before_block")
     level = lines.where("in_block = 0").withColumn("flips", before)
     rising = lines.where("in_block > 0").withColumn("flips", before + F.sum("flip").over(so_far))
-    counted = level.unionByName(rising)
-    is_whole = (F.col("flip") == 0) & (F.col("flips") % 2 == 0)
+    flips = F.col("flips")
+    # Checked before the lines part ways, so that both ways need the same columns and one shuffle.
+    checked = _or_fail(flips + flips % 2 <= F.col("in_file"), flips, "broken quoting")
+    counted = level.unionByName(rising).withColumn("flips", checked)
+    is_whole = (F.col("flip") == 0) & (flips % 2 == 0)
     whole = counted.where(is_whole).select("file", "line_text")
     return whole.unionByName(_rejoined(counted.where(~is_whole)))
 

@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import re
 from collections import Counter
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from runrate.plans import load
 from runrate.sources.delimited import read_extract, read_lines, write_extract
 from runrate.sources.schemas import SchemaError
-from tests.support import assert_same, frame, order, product, rows_of, settings
+from tests.support import assert_same, executed_plan, frame, order, product, rows_of, settings
 
 HEADER = "client_id;client_country;join_date;segment"
 AWKWARD_TEXTS = [
@@ -88,6 +89,12 @@ def test_a_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, m
     assert max(Counter(row[-1] for row in found).values()) < len(rows) / 2
 
 
+def test_a_block_with_a_quoted_line_break_is_shuffled_once(spark, tmp_path):
+    (tmp_path / "customers.csv").write_text(f'{HEADER}\n1;PT;;"Home\noffice"\n2;PT;;Firm\n')
+    plan = executed_plan(read_extract(spark, str(tmp_path), "customers"))
+    assert len(re.findall(r"- Exchange hashpartitioning\(file#\d+, block", plan)) == 1
+
+
 def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
     lines = [f"line {number}" if number % 7 else "" for number in range(1, 3001)]
     content = "".join(f"{line}\r\n" for line in lines).encode()
