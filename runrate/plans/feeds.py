@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from runrate.operators import changes
 from runrate.operators.conversion import any_fault, offending_rows
@@ -29,6 +30,14 @@ class Feed:
     faults: Callable[[], dict[str, Column]]
     month: Callable[[], Column] | None = None
 
+    def tail(self, log: DataFrame, delivered: DataFrame) -> DataFrame:
+        """The log from the lowest delivered number on: all that can repeat or outrank a delivery.
+
+        A log grows roughly in the order of its numbers, so Parquet skips its older row groups.
+        """
+        (lowest,) = delivered.agg(F.min(self.sequence)).first()
+        return log.where(F.col(self.sequence) >= F.lit(lowest))
+
 
 ORDER_FEED = Feed("change_id", changes.order_change_faults, changes.order_change_month)
 SUBSCRIPTION_FEED = Feed("update_id", changes.subscription_update_faults)
@@ -46,7 +55,8 @@ def record_changes(draft: Draft, table: str, feed: Feed, delivered: DataFrame) -
     def append_unseen(seen: str, rows: DataFrame) -> DataFrame | None:
         if seen in draft:
             months = months_in(rows, LAYOUTS[seen].month) if seen in LAYOUTS else None
-            rows = rows.join(draft.read(seen, months), feed.sequence, "left_anti")
+            known = feed.tail(draft.read(seen, months), delivered)
+            rows = rows.join(known, feed.sequence, "left_anti")
         return draft.append(seen, rows.distinct())
 
     log, faults = log_of(table), feed.faults()
