@@ -75,7 +75,7 @@ def land_orders(draft: Draft, raw_rows: DataFrame) -> None:
 def _flipped_by(draft: Draft, table: str, new: DataFrame) -> DataFrame:
     """The lines that newly logged changes really add or withdraw, each with its ``op``."""
     months = months_in(new, "order_month")
-    logged = cleaning.type_orders(draft.read(log_of(table), months))
+    logged = cleaning.type_orders(ORDER_FEED.tail(draft.read(log_of(table), months), new))
     rivals = matching(logged, cleaning.type_orders(new), ORDER_LINE)
     winners = changes.deciding(rivals, ORDER_LINE, "change_id").join(new, "change_id", "left_semi")
     with staged(draft.spark, winners.select(*ORDER_LINE, "op")) as decided:
