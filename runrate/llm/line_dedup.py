@@ -1,13 +1,8 @@
 """Removing copied lines by aligning the documents that overlap.
 
-Two documents that share a rare line overlap. Each is aligned with the earliest holder of each of
-its rare lines, by patience diff, and loses the blocks that they have in common. Pairing with the
-earliest holder, and not with all, keeps the pairs fewer than the lines.
-
-In a large family of near copies, or a passage that very many documents quote, no shared line is
-rare. So that those are not missed, a document is also aligned with every text that is the earliest
-holder of a block's worth of its common lines. Where such lines have different earliest holders,
-that of the least common one is tried. Only line hashes are shuffled until deletions are applied.
+Two documents that share a line overlap. Each is aligned with the earliest holder of each of its
+lines, by patience diff, and loses the blocks that they have in common. That is one pair for a line,
+however many hold it. Only line hashes are shuffled until deletions are applied.
 """
 
 import pyarrow as pa
@@ -16,7 +11,6 @@ from pyspark.sql import functions as F
 
 from runrate.llm.columns import (
     content_key,
-    let,
     or_empty,
     seniority,
     stored,
@@ -25,80 +19,42 @@ from runrate.llm.columns import (
 )
 from runrate.llm.patience import common_blocks
 
+BLANK = 0
+
 
 def _outlines(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
-    """Each distinct text under its earliest ``doc``, with the hashes and sizes of its lines."""
+    """Each distinct text under its earliest ``doc``, with the hashes of its lines."""
     key = content_key(or_empty(text))
     lines = F.transform(F.split(or_empty(text), "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
     split = docs.select(F.col(doc_id).alias("id"), key.alias("key"), lines.alias("lines"))
-    outlined = split.select(
-        "id",
-        "key",
-        F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"),
-        F.transform("lines", lambda line: F.length(line)).alias("sizes"),
-    )
+    hashes = F.transform("lines", lambda x: F.when(x == "", BLANK).otherwise(F.xxhash64(x)))
+    outlined = split.select("id", "key", hashes.alias("hashes"))
     return outlined.groupBy("key").agg(
         seniority(F.min("id"), F.col("key")).alias("doc"),
         F.first("hashes").alias("hashes"),
-        F.first("sizes").alias("sizes"),
         (F.count("*") > 1).alias("has_copies"),
     )
 
 
-def _distinct(items: Column) -> Column:
-    """``array_distinct`` by sorting. On structs, the built-in one compares all pairs."""
-
-    def firsts(ordered: Column) -> Column:
-        return F.filter(ordered, lambda item, n: ~F.equal_null(item, F.get(ordered, n - 1)))
-
-    return let(F.sort_array(items), firsts)
-
-
-def _overlaps(outlines: DataFrame, max_holders: int, min_block_chars: int) -> DataFrame:
-    """Each text's ``rare`` lines that an earlier one has, and the ``partners`` to align with."""
-    lines = _distinct(F.arrays_zip("hashes", "sizes"))
-    held = outlines.select("doc", F.inline(lines).alias("line", "size")).where("size > 0")
+def _overlaps(outlines: DataFrame) -> DataFrame:
+    """Each text's ``key`` with each ``partner`` that is the earliest holder of one of its lines."""
+    lines = F.array_remove(F.array_distinct("hashes"), BLANK)
+    held = outlines.select("doc", F.explode(lines).alias("line"))
     shared = (
-        held.groupBy("line", "size")
+        held.groupBy("line")
         .agg(F.count("*").alias("holders"), F.min("doc")["key"].alias("partner"))
         .where("holders > 1")
     )
-    rare = F.col("holders") <= max_holders
-    by_partner = (
-        held.select("doc.key", "line", "size")
-        .join(stored(shared), ["line", "size"])
-        .where(F.col("key") != F.col("partner"))
-        # One shuffle serves both groupings, and a key has no more rows than its text has lines.
-        .repartition("key")
-        .groupBy("key", "partner")
-        .agg(
-            F.collect_list(F.when(rare, F.col("line"))).alias("rare"),
-            F.sum(F.when(~rare, F.col("size"))).alias("common_chars"),
-            F.min(F.when(~rare, F.struct("holders", "line", "partner"))).alias("least_common"),
-        )
-    )
-    overlapping = (F.size("rare") > 0) | (F.col("common_chars") >= min_block_chars)
-    nearest = F.when(F.sum("common_chars") >= min_block_chars, F.min("least_common")["partner"])
-    partners = F.array_union(
-        F.collect_list(F.when(overlapping, F.col("partner"))), F.array_compact(F.array(nearest))
-    )
-    return by_partner.groupBy("key").agg(
-        partners.alias("partners"), F.flatten(F.collect_list("rare")).alias("rare")
-    )
+    pairs = held.join(stored(shared), "line").select("doc.key", "partner")
+    return pairs.where(F.col("key") != F.col("partner")).distinct()
 
 
-def _deletions(outlines: DataFrame, overlaps: DataFrame, min_block_chars: int) -> DataFrame:
+def _deletions(outlines: DataFrame, overlaps: DataFrame) -> DataFrame:
     """The ``place`` of each line that a text loses, once for each partner that it aligns with."""
 
-    def copied(earlier: list, later: list, sizes: list, rare: list) -> list[int]:
-        evidence = set(rare)
-        return [
-            place
-            for block in common_blocks(earlier, later)
-            if any(later[place] in evidence for place in block)
-            or sum(sizes[place] for place in block) >= min_block_chars
-            for place in block
-        ]
+    def copied(earlier: list, later: list) -> list[int]:
+        blocks = common_blocks(earlier, later)
+        return [n for block in blocks if any(later[n] != BLANK for n in block) for n in block]
 
     @F.arrow_udf("array<int>")
     def copied_lines(pairs: pa.Array) -> pa.Array:
@@ -107,29 +63,20 @@ def _deletions(outlines: DataFrame, overlaps: DataFrame, min_block_chars: int) -
         return pa.array(places, pa.list_(pa.int32()))
 
     earlier = outlines.select(F.col("key").alias("partner"), F.col("hashes").alias("earlier"))
-    later = outlines.select("key", "hashes", "sizes").join(overlaps.select("key", "rare"), "key")
-    places = copied_lines(F.struct("earlier", "hashes", "sizes", "rare"))
+    places = copied_lines(F.struct("earlier", "hashes"))
     return (
-        overlaps.select("key", F.explode("partners").alias("partner"))
-        .join(earlier, "partner")
-        .join(later, "key")
+        overlaps.join(earlier, "partner")
+        .join(outlines.select("key", "hashes"), "key")
         .select("key", F.explode(places).alias("place"))
     )
 
 
-def remove_copied_lines(
-    docs: DataFrame,
-    max_holders: int = 100,
-    min_block_chars: int = 200,
-    text: str = "text",
-    doc_id: str = "doc_id",
-) -> DataFrame:
+def remove_copied_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Delete from each text the blocks that align with an earlier one; add ``removed_lines``.
 
-    A line is rare if at most ``max_holders`` distinct texts hold it. An aligned block is deleted if
-    it has a rare line or ``min_block_chars`` characters, so a licence line on its own stays. Lines
-    are compared without the blanks at their ends, blank lines link nothing, and all texts are
-    judged as they came in. ``removed_lines`` are the line numbers, from 0.
+    An aligned block is deleted unless it is all blank, however short it is and however many texts
+    hold it. Lines are compared without the blanks at their ends, blank lines link nothing, and all
+    texts are judged as they came in. ``removed_lines`` are the line numbers, from 0.
 
     Earlier means a smaller id; null ids come last, and equal ids are ordered by a digest of the
     text. A later copy of a whole text loses every line, but rows equal in id and text are one
@@ -137,8 +84,8 @@ def remove_copied_lines(
     whole, and every row is returned.
     """
     outlines = stored(_outlines(docs, text, doc_id))
-    overlaps = stored(_overlaps(outlines, max_holders, min_block_chars))
-    deletions = _deletions(outlines, overlaps, min_block_chars).groupBy("key")
+    overlaps = stored(_overlaps(outlines))
+    deletions = _deletions(outlines, overlaps).groupBy("key")
     verdicts = (
         outlines.select("key", "doc.id", "has_copies", F.size("hashes").alias("n_lines"))
         .join(deletions.agg(F.sort_array(F.collect_set("place")).alias("places")), "key", "left")

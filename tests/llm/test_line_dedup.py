@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import pairwise
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -50,15 +51,33 @@ def test_the_later_document_loses_the_aligned_blocks(spark):
         "three\nbetween\none\ntwo",
         "other\nlicence",
     ]
-    result = remove_copied_lines(documents(spark, [*texts, "licence", "x\nlicence"]), max_holders=4)
-    assert by_id(result, "text", "removed_lines")[:7] == [
+    result = remove_copied_lines(documents(spark, [*texts, "licence", "x\nlicence"]))
+    assert by_id(result, "text", "removed_lines") == [
         (texts[0], []),
         ("new\nend", [1, 2, 3, 4]),
-        (texts[2], []),
+        ("other", [1]),
         ("more", [0, 1]),
         ("three\nbetween", [2, 3]),
         ("", [0, 1]),
-        ("licence", []),
+        ("", [0]),
+        ("x", [1]),
+    ]
+
+
+@pytest.mark.parametrize("n_holders", [20, 247])
+def test_a_short_line_goes_however_many_hold_it(spark, n_holders):
+    texts = [f"head {n}\nshort line\ntail {n}" for n in range(n_holders)]
+    found = by_id(remove_copied_lines(documents(spark, texts)), "removed_lines")
+    assert found == [[]] + [[1]] * (n_holders - 1)
+
+
+def test_blank_lines_go_only_with_a_copied_line(spark):
+    texts = ["a\n\nb\nc", "d\n\ne", "f\n\ng\nc", "h\n\nb"]
+    assert by_id(remove_copied_lines(documents(spark, texts)), "removed_lines") == [
+        [],
+        [],
+        [3],
+        [1, 2],
     ]
 
 
@@ -71,7 +90,7 @@ def test_a_family_too_large_to_have_rare_lines_is_found(spark):
 def test_every_widely_quoted_passage_of_a_document_goes(spark):
     passages = ["\n".join(prose(10 * n + line, 12) for line in range(6)) for n in range(3)]
     quoting = [f"\nown {n}\n".join(passages) for n in range(10)]
-    result = remove_copied_lines(documents(spark, [*passages, *quoting]), max_holders=4)
+    result = remove_copied_lines(documents(spark, [*passages, *quoting]))
     assert by_id(result, "text") == [*passages, *(f"own {n}\nown {n}" for n in range(10))]
 
 
@@ -85,12 +104,11 @@ def test_random_documents_against_a_plain_version(spark):
             holders[line].append(lines)
 
     def removed(lines: tuple[int, ...]) -> list[int]:
-        rare = {line for line in lines if len(holders[line]) <= 4 and holders[line][0] != lines}
-        blocks = [block for line in rare for block in common_blocks(holders[line][0], lines)]
-        return sorted({n for block in blocks if rare & {lines[n] for n in block} for n in block})
+        partners = {holders[line][0] for line in lines} - {lines}
+        return sorted({n for partner in partners for _, n in align(partner, lines)})
 
     docs = documents(spark, ["\n".join(map(str, lines)) for lines in distinct])
-    found = by_id(remove_copied_lines(docs, max_holders=4), "removed_lines")
+    found = by_id(remove_copied_lines(docs), "removed_lines")
     assert found == list(map(removed, distinct)) and any(found)
 
 
