@@ -1,25 +1,34 @@
 """Removing copied lines by aligning the documents that overlap.
 
-Two documents that share a line overlap. Each is aligned with the earliest holder of each of its
-lines, by patience diff, and loses the blocks that they have in common. That is one pair for a line,
-however many hold it. Only line hashes are shuffled until deletions are applied.
+Two documents that share a line overlap. Each loses the blocks that patience diff aligns with any
+earlier one that it overlaps. The result is that of aligning all such pairs, in two steps:
+
+1. A text is aligned with the earliest holder of each of its lines, and with the earliest that has
+   the line just once. That is two pairs for a line at most, however many hold it.
+2. Lines that this leaves unmatched, and that some partner could still match, are tried against all
+   their earlier holders. Those are dealt into tiles, so a common line does not crowd one task.
+
+Only line hashes are shuffled until deletions are applied.
 """
 
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from runrate.llm.columns import (
     content_key,
+    let,
     or_empty,
     seniority,
     stored,
     with_lookup,
     without_positions,
 )
-from runrate.llm.patience import common_blocks
-
-BLANK = 0
+from runrate.llm.skeletons import BLANK, EarlierTexts, copied, links, skeleton, within_reach
 
 
 def _outlines(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
@@ -36,43 +45,158 @@ def _outlines(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
     )
 
 
+def _per_row(compute: Callable, returns: str, *arrays: str) -> Column:
+    """``compute`` of each row's integer arrays, as lists. A null array counts as empty."""
+    result = DataType.fromDDL(returns)
+    arrow_type = to_arrow_type(result)
+
+    @F.arrow_udf(result)
+    def by_rows(batch: pa.Array) -> pa.Array:
+        rows = zip(*batch.flatten(), strict=True)
+        lists = ([x.values.to_numpy().tolist() if x.is_valid else [] for x in row] for row in rows)
+        return pa.array([compute(*row) for row in lists], arrow_type)
+
+    return by_rows(F.struct(*arrays))
+
+
+def _distinct_lines(ordered: Column) -> Column:
+    """Each ``line`` of a sorted array but the blank one, and whether it occurs just ``once``."""
+
+    def described(line: Column, n: Column) -> Column:
+        is_first, is_last = (~F.equal_null(line, F.get(ordered, n + step)) for step in (-1, 1))
+        entry = F.struct(line.alias("line"), is_last.alias("once"))
+        return F.when(is_first & (line != BLANK), entry)
+
+    return F.array_compact(F.transform(ordered, described))
+
+
 def _overlaps(outlines: DataFrame) -> DataFrame:
-    """Each text's ``key`` with each ``partner`` that is the earliest holder of one of its lines."""
-    lines = F.array_remove(F.array_distinct("hashes"), BLANK)
-    held = outlines.select("doc", F.explode(lines).alias("line"))
+    """Each text's ``shared`` lines, those ``inherited`` from earlier ones, and its ``partners``."""
+    held = outlines.select("doc", F.inline(let(F.sort_array("hashes"), _distinct_lines)))
     shared = (
         held.groupBy("line")
-        .agg(F.count("*").alias("holders"), F.min("doc")["key"].alias("partner"))
+        .agg(
+            F.count("*").alias("holders"),
+            F.min("doc").alias("first"),
+            F.min(F.when(F.col("once"), F.col("doc"))).alias("first_once"),
+        )
         .where("holders > 1")
     )
-    pairs = held.join(stored(shared), "line").select("doc.key", "partner")
-    return pairs.where(F.col("key") != F.col("partner")).distinct()
+    partners = (
+        F.collect_set(F.when(F.col(holder) < F.col("doc"), F.col(holder)["key"]))
+        for holder in ("first", "first_once")
+    )
+    inherited = F.when(F.col("first") < F.col("doc"), F.col("line"))
+    return (
+        held.join(stored(shared), "line")
+        .groupBy(F.col("doc.key").alias("key"))
+        .agg(
+            F.collect_list("line").alias("shared"),
+            F.collect_list(inherited).alias("inherited"),
+            F.array_union(*partners).alias("partners"),
+        )
+    )
 
 
 def _deletions(outlines: DataFrame, overlaps: DataFrame) -> DataFrame:
-    """The ``place`` of each line that a text loses, once for each partner that it aligns with."""
-
-    def copied(earlier: list, later: list) -> list[int]:
-        blocks = common_blocks(earlier, later)
-        return [n for block in blocks if any(later[n] != BLANK for n in block) for n in block]
-
-    @F.arrow_udf("array<int>")
-    def copied_lines(pairs: pa.Array) -> pa.Array:
-        rows = zip(*pairs.flatten(), strict=True)
-        places = [copied(*(cell.values.to_numpy().tolist() for cell in row)) for row in rows]
-        return pa.array(places, pa.list_(pa.int32()))
-
+    """The places of the lines that are ``removed`` from each text for aligning with a partner."""
     earlier = outlines.select(F.col("key").alias("partner"), F.col("hashes").alias("earlier"))
-    places = copied_lines(F.struct("earlier", "hashes"))
+    places = _per_row(copied, "array<int>", "earlier", "hashes")
     return (
-        overlaps.join(earlier, "partner")
+        overlaps.select("key", F.explode("partners").alias("partner"))
+        .join(earlier, "partner")
         .join(outlines.select("key", "hashes"), "key")
         .select("key", F.explode(places).alias("place"))
+        .groupBy("key")
+        .agg(F.collect_set("place").alias("removed"))
+    )
+
+
+def _remainders(outlines: DataFrame, overlaps: DataFrame) -> DataFrame:
+    """Each overlapping text's ``removed`` places, and its skeleton: ``lines`` from ``places``.
+
+    A further partner could take the ``unmatched`` entries of that, if it has a ``wanted`` line.
+    """
+
+    def remainder(hashes: list, shared: list, inherited: list, removed: list) -> tuple:
+        places, lines = skeleton(hashes, {BLANK, *shared})
+        gone = set(removed)
+        unmatched = [n for n in within_reach(lines, {BLANK, *inherited}) if places[n] not in gone]
+        return lines, places, unmatched, sorted(links(lines, unmatched))
+
+    returns = "lines array<long>, places array<int>, unmatched array<int>, wanted array<long>"
+    rest = _per_row(remainder, returns, "hashes", "shared", "inherited", "removed")
+    return (
+        outlines.join(overlaps, "key")
+        .join(_deletions(outlines, overlaps), "key", "left")
+        .select("key", "doc", "removed", rest.alias("rest"))
+        .select("key", "doc", "removed", "rest.*")
+    )
+
+
+def _tiled_holders(remainders: DataFrame, tile_lines: int) -> DataFrame:
+    """The earliest text of each skeleton with wanted lines: those ``offered``, and its ``tile``."""
+    wanted = stored(remainders.select(F.explode("wanted").alias("line")).distinct())
+    offers = (
+        remainders.groupBy("lines")
+        .agg(F.min("doc")["key"].alias("key"))
+        .select("key", F.explode(F.array_distinct("lines")).alias("line"))
+        .join(wanted, "line")
+        .groupBy("key")
+        .agg(F.collect_list("line").alias("offered"))
+    )
+    holders = stored(remainders.select("key", "doc", "lines").join(offers, "key"))
+    n_lines = holders.agg(F.sum(F.size("lines"))).first()[0] or 0
+    return holders.withColumn("tile", F.pmod(F.xxhash64("key"), F.lit(n_lines // tile_lines + 1)))
+
+
+def _further_deletions(remainders: DataFrame, tile_lines: int) -> DataFrame:
+    """The ``place`` of each unmatched line that aligns with any other of its earlier holders."""
+
+    def in_tile(rows: pa.Table) -> pa.Table:
+        earlier, keys, places = EarlierTexts(), [], []
+        # A text that is here in both roles is matched before it is added.
+        for row in sorted(rows.to_pylist(), key=lambda x: (*x["doc"].values(), not x["unmatched"])):
+            if row["unmatched"]:
+                found = earlier.match(row["lines"], row["unmatched"])
+                keys += [row["doc"]["key"]] * len(found)
+                places += [row["places"][n] for n in found]
+            else:
+                earlier.add(row["lines"])
+        return pa.table({"key": pa.array(keys, pa.binary()), "place": pa.array(places, pa.int32())})
+
+    holders = _tiled_holders(remainders, tile_lines)
+    offers = holders.select("tile", "doc", F.explode("offered").alias("line"))
+    size = F.size("lines").alias("size")
+    visits = stored(
+        remainders.select("key", "doc", size, F.explode("wanted").alias("line"))
+        .join(stored(offers.groupBy("line", "tile").agg(F.min("doc").alias("first"))), "line")
+        .where(F.col("first") < F.col("doc"))
+        .select("key", "size", "tile")
+        .distinct()
+    )
+    # The visitors of a tile come in parts of the tile's own size, and each part gets a copy of it.
+    parts = stored(visits.groupBy("tile").agg(F.ceil(F.sum("size") / tile_lines).alias("n_parts")))
+    own_part = F.pmod(F.xxhash64("tile", "key"), F.col("n_parts")).alias("part")
+    every_part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part")
+    copies = holders.join(parts, "tile").select("tile", every_part, "doc", "lines")
+    # The work per byte is high, so the partitions are not left to be merged by size.
+    partitions = int(remainders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        visits.join(parts, "tile")
+        .join(remainders.where(F.size("unmatched") > 0), "key")
+        .select("tile", own_part, "doc", "lines", "places", "unmatched")
+        .unionByName(copies, allowMissingColumns=True)
+        .repartition(partitions, "tile", "part")
+        .groupBy("tile", "part")
+        .applyInArrow(in_tile, "key binary, place int")
     )
 
 
-def remove_copied_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """Delete from each text the blocks that align with an earlier one; add ``removed_lines``.
+def remove_copied_lines(
+    docs: DataFrame, text: str = "text", doc_id: str = "doc_id", tile_lines: int = 50_000
+) -> DataFrame:
+    """Delete from each text the blocks that align with any earlier one; add ``removed_lines``.
 
     An aligned block is deleted unless it is all blank, however short it is and however many texts
     hold it. Lines are compared without the blanks at their ends, blank lines link nothing, and all
@@ -81,11 +205,13 @@ def remove_copied_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_
     Earlier means a smaller id; null ids come last, and equal ids are ordered by a digest of the
     text. A later copy of a whole text loses every line, but rows equal in id and text are one
     document and get the same result. Null and empty texts stay as they are, long ones are aligned
-    whole, and every row is returned.
+    whole, and every row is returned. ``tile_lines`` sizes the units of work and changes no result.
     """
     outlines = stored(_outlines(docs, text, doc_id))
     overlaps = stored(_overlaps(outlines))
-    deletions = _deletions(outlines, overlaps).groupBy("key")
+    remainders = stored(_remainders(outlines, overlaps))
+    removed = remainders.select("key", F.explode("removed").alias("place"))
+    deletions = removed.unionByName(_further_deletions(remainders, tile_lines)).groupBy("key")
     verdicts = (
         outlines.select("key", "doc.id", "has_copies", F.size("hashes").alias("n_lines"))
         .join(deletions.agg(F.sort_array(F.collect_set("place")).alias("places")), "key", "left")

@@ -1,7 +1,7 @@
 """Patience diff, and the removal of aligned blocks."""
 
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import pairwise
 
 import pytest
@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from runrate.llm.line_dedup import remove_copied_lines
 from runrate.llm.patience import align, common_blocks
+from runrate.llm.skeletons import BLANK, EarlierTexts, within_reach
 from tests.llm.corpora import assert_clashing_kept, by_id, documents, prose, with_clashing
 
 LINES = st.lists(st.integers(0, 12), max_size=14)
@@ -24,6 +25,11 @@ def longest_common(one: list[int], other: list[int]) -> int:
     return row[-1]
 
 
+def lost_to(earlier: list, lines: list[int]) -> set[int]:
+    blocks = (block for other in earlier for block in common_blocks(other, lines))
+    return {n for block in blocks if {lines[n] for n in block} != {BLANK} for n in block}
+
+
 @given(LINES, LINES)
 def test_an_alignment_pairs_equal_lines_in_order(earlier, later):
     matches = align(earlier, later)
@@ -57,7 +63,7 @@ def test_the_later_document_loses_the_aligned_blocks(spark):
         ("new\nend", [1, 2, 3, 4]),
         ("other", [1]),
         ("more", [0, 1]),
-        ("three\nbetween", [2, 3]),
+        ("between", [0, 2, 3]),
         ("", [0, 1]),
         ("", [0]),
         ("x", [1]),
@@ -94,22 +100,41 @@ def test_every_widely_quoted_passage_of_a_document_goes(spark):
     assert by_id(result, "text") == [*passages, *(f"own {n}\nown {n}" for n in range(10))]
 
 
-def test_random_documents_against_a_plain_version(spark):
+def test_a_line_that_crosses_every_alignment_stays(spark):
+    texts = ["one\ntwo\n\nthree", "three\nbetween\none\ntwo"]
+    result = remove_copied_lines(documents(spark, texts))
+    assert by_id(result, "text") == [texts[0], "three\nbetween"]
+
+
+def test_a_passage_goes_although_its_earliest_holder_has_it_twice(spark):
+    passage = "\n".join(prose(n, 20) for n in range(3))
+    texts = [f"a\n{passage}\nb\n{passage}\nc", *(f"{n}\n{passage}\nend {n}" for n in range(5))]
+    found = by_id(remove_copied_lines(documents(spark, texts)), "removed_lines")
+    assert found == [[], []] + [[1, 2, 3]] * 4
+
+
+@pytest.mark.parametrize(("n_lines", "tile_lines"), [(150, 50_000), (12, 50_000), (30, 100)])
+def test_random_documents_against_all_pairs(spark, n_lines, tile_lines):
     chance = random.Random(4)
-    drawn = [tuple(chance.choices(range(150), k=chance.randint(1, 12))) for _ in range(80)]
-    distinct = list(dict.fromkeys(drawn))
-    holders = defaultdict(list)
-    for lines in distinct:
-        for line in set(lines):
-            holders[line].append(lines)
-
-    def removed(lines: tuple[int, ...]) -> list[int]:
-        partners = {holders[line][0] for line in lines} - {lines}
-        return sorted({n for partner in partners for _, n in align(partner, lines)})
-
-    docs = documents(spark, ["\n".join(map(str, lines)) for lines in distinct])
-    found = by_id(remove_copied_lines(docs), "removed_lines")
-    assert found == list(map(removed, distinct)) and any(found)
+    pool = [*range(10, 10 + n_lines), *[BLANK] * 4]
+    drawn = [chance.choices(pool, k=chance.randint(1, 12)) for _ in range(120)]
+    for own_line, lines in enumerate(drawn[::2], start=1000):
+        lines.insert(chance.randint(0, len(lines)), own_line)
+    distinct = list(dict.fromkeys(map(tuple, drawn)))
+
+    docs = documents(spark, ["\n".join(str(line or "") for line in lines) for lines in distinct])
+    found = by_id(remove_copied_lines(docs, tile_lines=tile_lines), "removed_lines")
+    assert found == [sorted(lost_to(distinct[:n], lines)) for n, lines in enumerate(distinct)]
+    assert any(found)
+
+
+@given(st.lists(st.lists(st.sampled_from([BLANK, *range(10, 16)]), max_size=10), max_size=12))
+def test_skeletons_lose_no_match(texts):
+    earlier = EarlierTexts()
+    for n, lines in enumerate(texts):
+        reach = within_reach(lines, {line for other in texts[:n] for line in other})
+        assert earlier.match(lines, reach) == lost_to(texts[:n], lines)
+        earlier.add(lines)
 
 
 def test_nulls_ties_repeats_long_texts_and_extra_columns(spark):
