@@ -65,10 +65,17 @@ def orphan_keys(
     children: DataFrame, child_key: Column, parents: DataFrame, parent_key: Column
 ) -> DataFrame:
     """Each non-null ``key_value`` that children use and no parent has, with its ``occurrences``."""
-    # Counting first leaves one row per key to be joined, however popular the key is.
-    used = children.groupBy(child_key.alias("key_value")).agg(F.count("*").alias("occurrences"))
-    known = parents.select(parent_key.alias("key_value"))
-    return used.where(F.isnotnull("key_value")).join(known, "key_value", "left_anti")
+    # Not a join: Spark takes one key column of a compressed table for small, and would broadcast
+    # millions of keys through the driver.
+    used = children.select(child_key.alias("key_value"), F.lit(False).alias("is_known"))
+    known = parents.select(parent_key.alias("key_value"), F.lit(True).alias("is_known"))
+    return (
+        used.unionByName(known)
+        .groupBy("key_value")
+        .agg(F.count("key_value").alias("occurrences"), F.bool_or("is_known").alias("is_known"))
+        .where(~F.col("is_known") & (F.col("occurrences") > 0))
+        .drop("is_known")
+    )
 
 
 def check_hierarchy(products: DataFrame, levels: Sequence[str] = HIERARCHY) -> DataFrame:
