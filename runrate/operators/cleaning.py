@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from runrate import rules
 from runrate.functions import text
+from runrate.functions.dates import month_start
 from runrate.functions.orders import carries_revenue
-from runrate.functions.parsing import parse_product_id
+from runrate.functions.parsing import parse_date, parse_product_id
+from runrate.operators.bands import in_bands
 from runrate.operators.conversion import (
     CUSTOMER_PARSERS,
     ORDER_PARSERS,
@@ -28,13 +30,14 @@ def type_orders(raw: DataFrame) -> DataFrame:
     return rows.withColumn("product_id", F.col("product_id").cast("string"))
 
 
-def dedupe_orders(rows: DataFrame) -> DataFrame:
+def dedupe_orders(rows: DataFrame, *dealt_by: str) -> DataFrame:
     """One row per order line. Splits and repricings under one order code are different lines.
 
     The shuffle key is the whole line, so a large client spreads evenly, and each task collapses
-    its own copies of a line before anything is sent.
+    its own copies of a line before anything is sent. Rows that are already partitioned on some of
+    their columns stay in place; ``dealt_by`` names any derived ones among those.
     """
-    return rows.select(*ORDER_LINE).distinct()
+    return rows.select(*ORDER_LINE, *dealt_by).distinct().drop(*dealt_by)
 
 
 def flag_revenue_valid(
@@ -44,9 +47,17 @@ def flag_revenue_valid(
     return orders.withColumn("is_revenue_valid", carries_revenue(price_floor))
 
 
-def clean_orders(raw: DataFrame) -> DataFrame:
-    """The distinct, typed order lines, flagged for whether they carry recurring revenue."""
-    return flag_revenue_valid(dedupe_orders(type_orders(raw)))
+def clean_orders(raw: DataFrame, bands: int | None = None) -> DataFrame:
+    """The distinct, typed order lines, flagged for whether they carry recurring revenue.
+
+    With ``bands``, the shuffle that brings copies together also lays the lines out for storing.
+    """
+    if bands is None:
+        return flag_revenue_valid(dedupe_orders(type_orders(raw)))
+    # Spark runs what precedes a range shuffle twice, so most of the parsing comes after it.
+    dated = raw.withColumn("order_month", month_start(parse_date(F.col("orderdate"))))
+    banded = in_bands(dated, bands, "ordercode", "productprice")
+    return flag_revenue_valid(dedupe_orders(type_orders(banded), "order_month"))
 
 
 def clean_customers(

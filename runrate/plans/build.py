@@ -36,6 +36,9 @@ BUILT = "built_marts"
 # Each of these is made from the one before it, so they must all stem from the same input.
 REVENUE_MARTS = ("dim_products", *FACT_AMOUNTS)
 
+# The labels of up to this many products are sent to every task, so order lines stay in their bands.
+SMALL_CATALOGUE = 100_000
+
 
 def stored_order_fact(orders: DataFrame, products: DataFrame) -> DataFrame:
     """The order fact with the private columns that it is stored with."""
@@ -44,15 +47,21 @@ def stored_order_fact(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 def store_mart(draft: Draft, models: Models, mart: str) -> None:
     """Build one mart. The monthly facts are made from the stored fact before them."""
+    banded = mart == "fct_orders" and models.dim_products.count() <= SMALL_CATALOGUE
+
+    def order_fact() -> DataFrame:
+        products = F.broadcast(models.dim_products) if banded else models.dim_products
+        return stored_order_fact(models.banded_orders if banded else models.stg_orders, products)
+
     recipes: dict[str, Callable[[], DataFrame]] = {
         "dim_customers": lambda: models.dim_customers,
         "dim_products": lambda: models.dim_products,
         "dim_subscriptions": lambda: models.dim_subscriptions,
-        "fct_orders": lambda: stored_order_fact(models.stg_orders, models.dim_products),
+        "fct_orders": order_fact,
         "fct_mrr_monthly": lambda: marts.mrr_monthly(draft.read("fct_orders")),
         "fct_mrr_waterfall": lambda: marts.mrr_waterfall(draft.read("fct_mrr_monthly")),
     }
-    start_over(draft, mart, recipes[mart]())
+    start_over(draft, mart, recipes[mart](), recluster=not banded)
     draft.progress.get(OUTDATED, {}).pop(mart, None)
     draft.progress.setdefault(BUILT, {})[mart] = [draft.version(mart), models.source]
     if mart == "dim_subscriptions":

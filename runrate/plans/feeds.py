@@ -73,7 +73,7 @@ def record_changes(draft: Draft, table: str, feed: Feed, delivered: DataFrame) -
     return logged
 
 
-def start_over(draft: Draft, table: str, rows: DataFrame) -> None:
+def start_over(draft: Draft, table: str, rows: DataFrame, recluster: bool = True) -> None:
     """Replace a table with one built from an extract, to which no change has been applied."""
-    draft.replace(table, rows)
+    draft.replace(table, rows, recluster)
     draft.forget(log_of(table), quarantine_of(log_of(table)))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runrate.functions.dates import last_closed_month
 from runrate.operators import cleaning, lifecycle, marts
+from runrate.operators.bands import bands_for, in_bands
 from runrate.operators.deliveries import ORIGIN, last_delivered
 from runrate.rules import GRACE_DAYS
 from runrate.sources.tables import read_table
@@ -69,6 +70,12 @@ class Models:
     def stg_orders(self) -> DataFrame:
         return cleaning.clean_orders(self.raw("raw_orders"))
 
+    @cached_property
+    def banded_orders(self) -> DataFrame:
+        """The rows of ``stg_orders``, partitioned the way that the order fact is stored."""
+        raw = self.raw("raw_orders")
+        return cleaning.clean_orders(raw, bands_for(raw))
+
     @cached_property
     def stg_customers(self) -> DataFrame:
         return cleaning.clean_customers(self.raw("raw_customers"))
@@ -165,6 +172,11 @@ class StoredModels(Models):
     def stg_orders(self) -> DataFrame:
         return self._read("fct_orders", private=True).select(*cleaning.CLEAN_ORDER_COLUMNS)
 
+    @cached_property
+    def banded_orders(self) -> DataFrame:
+        facts = self._read("fct_orders", private=True)
+        return in_bands(facts, bands_for(facts), "ordercode").select(*cleaning.CLEAN_ORDER_COLUMNS)
+
     @cached_property
     def stg_customers(self) -> DataFrame:
         return self._read("dim_customers").drop("join_month")

@@ -157,9 +157,9 @@ class Draft(Snapshot):
         super().__init__(spark, root, release)
         self._loads = loads
 
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of a table."""
-        written = self._write(table, rows)
+    def replace(self, table: str, rows: DataFrame, recluster: bool = True) -> None:
+        """Make ``rows`` the whole content of a table. Rows in bands need no ``recluster``."""
+        written = self._write(table, rows, recluster)
         self._tables[table] = {"schema": rows.schema.jsonValue(), "folders": written}
 
     def replace_months(

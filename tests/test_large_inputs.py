@@ -1,9 +1,37 @@
 """What jobs send to the driver, shuffle and store, which decides how they cope with size."""
 
+from collections import defaultdict
+
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from runrate.operators import checks
-from tests.support import executed_plan, rows_of
+from runrate.operators import bands, checks
+from runrate.plans import build
+from runrate.plans.models import Models
+from runrate.queries.defaults import AS_OF
+from tests.support import assert_same, executed_plan, rows_of, stated
+
+
+@pytest.fixture
+def plans(monkeypatch) -> dict[str, list[str]]:
+    """The plan of each write by table, with bands so narrow that a few rows fill several."""
+    written, write = defaultdict(list), DataFrameWriter.parquet
+
+    def recording(writer, path, **options):
+        table, is_stored, _ = path.rpartition("/_loads/")
+        if is_stored:
+            plan = writer._df._jdf.queryExecution().executedPlan().toString()
+            written[table.rpartition("/")[2]].append(plan)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    monkeypatch.setattr(bands, "MIN_BAND_ROWS", 1)
+    return written
+
+
+def shuffles(plan: str) -> int:
+    return plan.count("- Exchange ")
 
 
 def test_orphans_are_found_without_broadcasting_the_parents(spark):
@@ -12,3 +40,19 @@ def test_orphans_are_found_without_broadcasting_the_parents(spark):
     orphans = checks.orphan_keys(children, F.col("id"), parents, F.col("id"))
     assert rows_of(orphans) == [(1, 2)]
     assert "Broadcast" not in executed_plan(orphans)
+
+
+def test_the_order_fact_is_stored_after_one_shuffle(spark, warehouse, odd_source, plans):
+    build.build(warehouse, Models.from_source(spark, odd_source, AS_OF), ["fct_orders"])
+    assert_same(warehouse.read("fct_orders"), stated(odd_source, "fct_orders"))
+    assert [shuffles(plan) for plan in plans["fct_orders"]] == [1]
+
+
+def test_lines_are_laid_out_after_the_join_to_a_large_catalogue(
+    spark, warehouse, odd_source, plans, monkeypatch
+):
+    monkeypatch.setattr(build, "SMALL_CATALOGUE", 0)
+    build.build(warehouse, Models.from_source(spark, odd_source, AS_OF), ["fct_orders"])
+    assert_same(warehouse.read("fct_orders"), stated(odd_source, "fct_orders"))
+    (plan,) = plans["fct_orders"]
+    assert plan.index("rangepartitioning") < plan.index("Join")
