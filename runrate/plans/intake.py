@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from runrate.functions.dates import utc_date
 from runrate.operators import cleaning, marts
+from runrate.operators.bands import bands_for
 from runrate.operators.frames import without
 from runrate.plans.cells import restate_cells
 from runrate.plans.order_lines import land
@@ -31,14 +32,17 @@ def take_in(draft: Draft, raw_rows: DataFrame, raw_products: DataFrame, run: int
     cells that a batch touches see its catalogue; ``refresh`` is the job that restates history.
     """
 
-    def summarize(lines: DataFrame) -> DataFrame:
+    def summarize(lines: DataFrame, bands: int | None = None) -> DataFrame:
         facts = marts.fct_orders(lines, cleaning.clean_products(raw_products), "first_run")
-        return marts.mrr_monthly(facts, F.max("first_run").alias("last_run"))
+        return marts.mrr_monthly(facts, F.max("first_run").alias("last_run"), bands=bands)
 
-    valid = cleaning.clean_orders(raw_rows).where("is_revenue_valid")
-    landed = land(draft, REVENUE_LINES, raw_rows, valid.withColumn("first_run", F.lit(run)))
+    def as_stored(lines: DataFrame) -> DataFrame:
+        return lines.where("is_revenue_valid").withColumn("first_run", F.lit(run))
+
+    landed = land(draft, REVENUE_LINES, raw_rows, as_stored)
     if MONTHLY not in draft:
-        draft.replace(MONTHLY, summarize(draft.read(REVENUE_LINES)))
+        stored = draft.read(REVENUE_LINES)
+        draft.replace(MONTHLY, summarize(stored, bands_for(stored)), recluster=False)
     elif landed is not None:
         restate_cells(draft, MONTHLY, REVENUE_LINES, landed, summarize)
 

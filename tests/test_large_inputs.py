@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from runrate.operators import bands, checks
 from runrate.plans import build
 from runrate.plans.models import Models
+from runrate.queries import streams
 from runrate.queries.defaults import AS_OF
 from tests.support import assert_same, executed_plan, rows_of, stated
 
@@ -56,3 +57,14 @@ def test_lines_are_laid_out_after_the_join_to_a_large_catalogue(
     assert_same(warehouse.read("fct_orders"), stated(odd_source, "fct_orders"))
     (plan,) = plans["fct_orders"]
     assert plan.index("rangepartitioning") < plan.index("Join")
+
+
+def test_a_first_batch_is_summarized_without_multiplying_its_lines(spark, odd_source, plans):
+    assert_same(streams.stream_mrr_monthly(spark, odd_source), stated(odd_source, "mrr_monthly"))
+    (plan,) = plans["mrr_monthly"]
+    assert shuffles(plan) == 1 and "Expand" not in plan
+
+
+def test_more_rows_make_more_bands_rather_than_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(bands, "MAX_BAND_ROWS", 10)
+    assert [bands.bands_for(spark.range(rows)) for rows in (0, 11, 1000)] == [1, 2, 100]
