@@ -1,17 +1,31 @@
 """What jobs send to the driver, shuffle and store, which decides how they cope with size."""
 
 from collections import defaultdict
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from runrate.operators import bands, checks
-from runrate.plans import build
+from runrate.plans import build, cells
 from runrate.plans.models import Models
+from runrate.plans.refresh import refresh
 from runrate.queries import streams
 from runrate.queries.defaults import AS_OF
-from tests.support import assert_same, executed_plan, rows_of, stated
+from tests.support import (
+    assert_same,
+    change,
+    executed_plan,
+    frame,
+    order,
+    product,
+    rows_of,
+    stated,
+    write_source,
+)
+
+JAN, MAR = date(2024, 1, 1), date(2024, 3, 1)
 
 
 @pytest.fixture
@@ -68,3 +82,24 @@ def test_a_first_batch_is_summarized_without_multiplying_its_lines(spark, odd_so
 def test_more_rows_make_more_bands_rather_than_larger_ones(spark, monkeypatch):
     monkeypatch.setattr(bands, "MAX_BAND_ROWS", 10)
     assert [bands.bands_for(spark.range(rows)) for rows in (0, 11, 1000)] == [1, 2, 100]
+
+
+def test_widespread_changes_rebuild_just_their_months_without_joins(
+    spark, warehouse, tmp_path, plans, monkeypatch
+):
+    monkeypatch.setattr(cells, "WIDESPREAD_CELLS", 2)
+    february = order(orderdate="2024-02-10")
+    orders = [order(), order(client_id=2), february, order(orderdate="2024-03-10")]
+    source = write_source(tmp_path / "source", raw_orders=orders, raw_products=[product(10)])
+    before = build.build(warehouse, Models.from_source(spark, source, AS_OF))
+    feed = [change(1, "D", february), change(2, "I", order(subscription_id="101"))]
+    after = refresh(warehouse, order_changes=frame(spark, "order_changes", feed))
+
+    table = "fct_mrr_monthly"
+    assert rows_of(after.read(table)) == [
+        (1, JAN, "Names", 20, 2, 1),
+        (1, MAR, "Names", 10, 1, 1),
+        (2, JAN, "Names", 10, 1, 1),
+    ]
+    assert after.folders(table, {MAR}) == before.folders(table, {MAR})
+    assert shuffles(plans[table][-1]) == 1 and "Join" not in plans[table][-1]
