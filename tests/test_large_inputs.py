@@ -11,7 +11,7 @@ from runrate.operators import bands, checks
 from runrate.plans import build, cells
 from runrate.plans.models import Models
 from runrate.plans.refresh import refresh
-from runrate.queries import streams
+from runrate.queries import refreshes, streams
 from runrate.queries.defaults import AS_OF
 from tests.support import (
     assert_same,
@@ -103,3 +103,11 @@ def test_widespread_changes_rebuild_just_their_months_without_joins(
     ]
     assert after.folders(table, {MAR}) == before.folders(table, {MAR})
     assert shuffles(plans[table][-1]) == 1 and "Join" not in plans[table][-1]
+
+
+def test_the_waterfall_shuffles_each_clients_cells_once(spark, odd_source, plans):
+    refreshed = refreshes.refresh_waterfall(spark, odd_source)
+    assert_same(refreshed, stated(odd_source, "refresh_waterfall"))
+    by_client = [plan.count("hashpartitioning(client_id") for plan in plans["fct_mrr_waterfall"]]
+    # A refresh shuffles the cells before and after it, each with the clients that it touched.
+    assert by_client == [1, 4]
