@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from runrate.operators import bands, checks
-from runrate.plans import build, cells
+from runrate.operators import bands, checks, cleaning
+from runrate.plans import build, cells, order_lines
 from runrate.plans.models import Models
 from runrate.plans.refresh import refresh
 from runrate.queries import refreshes, streams
@@ -111,3 +111,21 @@ def test_the_waterfall_shuffles_each_clients_cells_once(spark, odd_source, plans
     by_client = [plan.count("hashpartitioning(client_id") for plan in plans["fct_mrr_waterfall"]]
     # A refresh shuffles the cells before and after it, each with the clients that it touched.
     assert by_client == [1, 4]
+
+
+def test_copies_and_known_lines_go_in_one_shuffle(spark):
+    stored = [order(), order(ordercode="B", orderdate=None, subscription_id=None)]
+    arrived = [*stored, order(duration_months="12.0"), order(quantity=2), order(quantity=2)]
+    known = cleaning.type_orders(frame(spark, "raw_orders", [*stored, order(ordercode="C")]))
+    unseen = cleaning.unseen_orders(frame(spark, "raw_orders", arrived), known)
+    assert_same(unseen, cleaning.clean_orders(frame(spark, "raw_orders", [order(quantity=2)])))
+    assert shuffles(executed_plan(unseen)) == 1
+
+
+def test_a_large_redelivery_lands_only_its_new_lines(spark, warehouse, odd_source, monkeypatch):
+    monkeypatch.setattr(order_lines, "SMALL_BATCH", 0)
+    raw = Models.from_source(spark, odd_source, AS_OF).raw("raw_orders")
+    for batch in (raw.where(F.xxhash64("ordercode") % 2 == 0), raw):
+        with warehouse.publish() as draft:
+            order_lines.land_orders(draft, batch)
+    assert_same(warehouse.read("clean_orders"), stated(odd_source, "clean_orders"))
