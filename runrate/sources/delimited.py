@@ -13,7 +13,7 @@ from runrate.functions.parsing import parse_amount
 from runrate.functions.text import strip_byte_order_mark, strip_trailing_commas
 from runrate.rules import NULL_TEXT
 from runrate.sources.schemas import EXTRACTS, SchemaError, require_columns
-from runrate.sources.scratch import materialize
+from runrate.sources.scratch import COMPACT, materialize
 
 # The dialect of the extracts: padding belongs to the value, and inner quotes are doubled.
 _DIALECT = {
@@ -39,7 +39,8 @@ def _placed_lines(scan: DataFrame, file: str, *extras: Column) -> DataFrame:
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line_text"),
             *extras,
-        )
+        ),
+        **COMPACT,
     )
 
 

@@ -28,6 +28,7 @@ from pyspark.sql.types import StructType
 from runrate.operators.frames import matching, without
 from runrate.sources.folder import Folder, OwnFolder
 from runrate.sources.schemas import SchemaError
+from runrate.sources.scratch import COMPACT
 
 Months = Collection[date | None]
 
@@ -239,13 +240,14 @@ class Draft(Snapshot):
         self._loads.append(load)
         layout = LAYOUTS.get(table)
         if layout is None:
-            rows.write.parquet(load.location)
+            rows.write.options(**COMPACT).parquet(load.location)
             return [load.name]
 
         # Ranges give each file a narrow band of clients; the hash splits a client that fills many.
         order = (layout.month, *layout.cluster_by)
         banded = rows.repartitionByRange(*order, F.xxhash64(*rows.columns)) if recluster else rows
-        banded.sortWithinPartitions(*order).write.partitionBy(layout.month).parquet(load.location)
+        writer = banded.sortWithinPartitions(*order).write.options(**COMPACT)
+        writer.partitionBy(layout.month).parquet(load.location)
         months = (name for name in load.names() if name.startswith(f"{layout.month}="))
         return [f"{load.name}/{month}" for month in months]
 

@@ -3,6 +3,7 @@
 from collections import defaultdict
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from runrate.plans.models import Models
 from runrate.plans.refresh import refresh
 from runrate.queries import refreshes, streams
 from runrate.queries.defaults import AS_OF
+from runrate.sources.delimited import read_extract
 from tests.support import (
     assert_same,
     change,
@@ -129,3 +131,16 @@ def test_a_large_redelivery_lands_only_its_new_lines(spark, warehouse, odd_sourc
         with warehouse.publish() as draft:
             order_lines.land_orders(draft, batch)
     assert_same(warehouse.read("clean_orders"), stated(odd_source, "clean_orders"))
+
+
+def test_staged_lines_and_stored_tables_are_written_compactly(spark, warehouse, tmp_path):
+    def codecs(rows, column):
+        files = (pq.ParquetFile(file.removeprefix("file://")) for file in rows.inputFiles())
+        groups = (file.metadata.row_group(0) for file in files if column in file.schema.names)
+        return {group.column(0).compression for group in groups}
+
+    extract = tmp_path / "customers.csv"
+    extract.write_text("client_id;client_country;join_date;segment\n7;PT;;Home\n")
+    customers = read_extract(spark, str(extract), "customers")
+    assert codecs(customers, "line_text") == {"ZSTD"}
+    assert codecs(warehouse.store("raw_customers", customers), "client_id") == {"ZSTD"}
